@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.session import ensure_checkpoint_dir
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the in-partition position in the low 33 bits
 
 
@@ -33,6 +35,11 @@ def index_within_groups(
     group) pair -- at most tasks + groups rows, so it is broadcast -- gives
     each task the count of earlier rows of the group. Ties in ``order_cols``
     are numbered in any order.
+
+    The numbered rows are checkpointed to the shared checkpoint folder: range
+    bounds come from sampling, so the offset table and the rows must be read
+    from one materialized partitioning (this also spares recomputation when
+    an executor is lost).
     """
     n = _partitions(df, partitions)
     keys = [F.col(c) if isinstance(c, str) else c for c in list(group_cols) + list(order_cols)]
@@ -43,6 +50,8 @@ def index_within_groups(
         .withColumn("_sl_pos", F.col("_sl_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
         .drop("_sl_id")
     )
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     runs = tagged.groupBy("_sl_task", *group_cols).agg(
         F.min("_sl_pos").alias("_sl_first"), F.count(F.lit(1)).alias("_sl_rows")
     )

@@ -83,8 +83,11 @@ def pack_column_json(rows: DataFrame, group_cols: list[str], index_col: str, col
         F.count(F.lit(1)).cast("int").alias("rows"), F.array_sort(F.collect_list(cells)).alias("_sl_cells")
     )
     keys = F.transform("_sl_cells", lambda x: x["i"].cast("string"))
+    def field(k: int):
+        return lambda x: x[f"c{k}"]
+
     members = [
-        F.map_from_arrays(keys, F.transform("_sl_cells", lambda x, k=k: x[f"c{k}"])).alias(name)
+        F.map_from_arrays(keys, F.transform("_sl_cells", field(k))).alias(name)
         for k, (name, _) in enumerate(columns)
     ]
     return packed.select(*group_cols, "rows", F.to_json(F.struct(*members)).alias("value"))

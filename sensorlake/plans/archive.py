@@ -166,3 +166,34 @@ SELECT sensor_id, day, COUNT(*) AS readings,
        COUNT(h) AS hum_count, SUM(h) AS hum_sum, AVG(h) AS hum_mean
 FROM r GROUP BY sensor_id, day
 """
+
+
+def publish_record_messages(spark: SparkSession, data_dir: str, topic_dir: str | None = None, partitions: int = 4) -> DataFrame:
+    """Publish every archived reading as one JSON record message keyed by its sensor id.
+
+    Messages go to ``pmod(hash(key), partitions)`` with offsets numbered per
+    partition in reading-time order (a hot sensor's partition is numbered
+    by many tasks). Returns ``key, value`` of the published messages as text.
+    """
+    import datetime as dt
+
+    from sensorlake.operators.messages import record_json
+    from sensorlake.session import fresh_dir
+    from sensorlake.sources.topics import append_to_topic
+
+    topic_dir = topic_dir or f"{fresh_dir(spark, 'publish-records')}/topic"
+    published_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    readings = archive(spark, data_dir)
+    topic = append_to_topic(
+        readings,
+        topic_dir,
+        topic="sensor-records",
+        partitions=partitions,
+        value=record_json(),
+        key=F.col("sensor_id").cast("string"),
+        order_cols=["timestamp"],
+        published_at=published_at,
+    )
+    return topic.where(F.col("timestamp") == F.lit(published_at)).select(
+        F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
+    )

@@ -60,6 +60,7 @@ def append_to_topic(
     value: Column,
     key: Column | None = None,
     order_cols: list | None = None,
+    published_at=None,
 ) -> DataFrame:
     """Append messages to a topic folder, numbering offsets per partition after the existing ones.
 
@@ -67,7 +68,8 @@ def append_to_topic(
     messages stay in order in one partition; a keyless one is spread by a
     hash of its value. ``order_cols`` fix the offset order within a
     partition. The broker time of every message is the publish time. Returns
-    the written messages as a lazy read of the new rows' schema.
+    the whole topic folder as a lazy read. ``published_at`` sets the broker
+    time (default: the query's current time).
     """
     spark = messages.sparkSession
     key_bytes = key.cast("string").cast("binary") if key is not None else F.lit(None).cast("binary")
@@ -94,7 +96,7 @@ def append_to_topic(
         F.lit(topic).alias("topic"),
         "partition",
         (base + F.col("_sl_idx")).cast("bigint").alias("offset"),
-        F.current_timestamp().alias("timestamp"),
+        (F.lit(published_at) if published_at is not None else F.current_timestamp()).alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
     out.write.mode("append").parquet(topic_dir)
