@@ -15,7 +15,10 @@ _DECIMAL_TEXT = r"^\s*(-?[0-9]+)(?:\.[0-9]+)?\s*$"
 _WALL_CLOCK_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?$"
 _WALL_CLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSS]X"
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _try_int(digits: Column) -> Column:
@@ -57,18 +60,18 @@ def utc_day(c) -> Column:
 
 def epoch_millis_to_utc_wall_clock(c) -> Column:
     """Epoch milliseconds to the UTC wall clock as ``timestamp_ntz``."""
-    return F.timestamp_add("MILLISECOND", as_col(c).cast("bigint"), EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", as_col(c).cast("bigint"), _epoch_ntz())
 
 
 def wall_clock_to_epoch_millis(c) -> Column:
     """A UTC wall clock (``timestamp_ntz``) to epoch milliseconds, microseconds truncated."""
-    micros = F.timestamp_diff("MICROSECOND", EPOCH_NTZ, as_col(c))
+    micros = F.timestamp_diff("MICROSECOND", _epoch_ntz(), as_col(c))
     return F.floor(micros / F.lit(1000)).cast("bigint")
 
 
 def instant_to_utc_wall_clock(c) -> Column:
     """An instant (``timestamp``) to its UTC wall clock as ``timestamp_ntz``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(as_col(c)), EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(as_col(c)), _epoch_ntz())
 
 
 def iso_utc_micros(c) -> Column:

@@ -59,10 +59,20 @@ def index_within_groups(
         Window.unboundedPreceding, -1
     )
     runs = runs.withColumn("_sl_base", F.coalesce(F.sum("_sl_rows").over(earlier), F.lit(0))).drop("_sl_rows")
-    joined = tagged.join(F.broadcast(runs), on=["_sl_task", *group_cols], how="inner")
+    runs = runs.select(
+        F.col("_sl_task").alias("_sl_r_task"),
+        *[F.col(c).alias(f"_sl_r_{i}") for i, c in enumerate(group_cols)],
+        "_sl_first",
+        "_sl_base",
+    )
+    # Null-safe on the group columns: a null group is a group of its own.
+    cond = F.col("_sl_task") == F.col("_sl_r_task")
+    for i, c in enumerate(group_cols):
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_sl_r_{i}"))
+    joined = tagged.join(F.broadcast(runs), cond, "inner")
     return joined.withColumn(
         index_col, (F.col("_sl_base") + F.col("_sl_pos") - F.col("_sl_first")).cast("bigint")
-    ).drop("_sl_task", "_sl_pos", "_sl_first", "_sl_base")
+    ).drop("_sl_task", "_sl_pos", "_sl_first", "_sl_base", "_sl_r_task", *[f"_sl_r_{i}" for i in range(len(group_cols))])
 
 
 def replicate_rows(df: DataFrame, count_col: str, chunk: int = 4096, partitions: int | None = None) -> DataFrame:
