@@ -40,7 +40,10 @@ def is_json_document(text) -> Column:
 
 
 def is_json_object(text) -> Column:
-    """True when ``text`` is exactly one complete JSON object."""
+    """True when ``text`` is exactly one complete JSON object.
+
+    A complete JSON document whose first non-blank character is ``{`` is an
+    object, so one parse suffices.
+    """
     text = as_col(text)
-    as_map = F.from_json(text, "map<string,string>", STRICT_JSON)
-    return is_json_document(text) & F.coalesce(as_map.isNotNull(), F.lit(False))
+    return is_json_document(text) & F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import text as text_ops
 from sensorlake.operators.relational import repartition_rows
-from sensorlake.sources.tables import read_table
+from sensorlake.sources.tables import read_table, spread_narrow
 
 LINES = "text_lines"
 PHRASE = "There are"
@@ -19,7 +19,7 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs across all text lines."""
-    return text_ops.word_count(lines(spark, data_dir).select("value"))
+    return text_ops.word_count(spread_narrow(lines(spark, data_dir).select("value")))
 
 
 # Token = maximal run of characters outside the white-space set (see sensorlake.functions.text).
@@ -35,7 +35,7 @@ WORD_COUNTS_SQL = (
 
 def phrase_word_counts(spark: SparkSession, data_dir: str, phrase: str = PHRASE) -> DataFrame:
     """Words of the lines containing ``phrase``: count in those lines beside count in all lines."""
-    return text_ops.join_word_counts(lines(spark, data_dir).select("value"), phrase).select(
+    return text_ops.join_word_counts(spread_narrow(lines(spark, data_dir).select("value")), phrase).select(
         "word", "count", "phrase_count"
     )
 

@@ -18,7 +18,7 @@ from sensorlake.operators.messages import parse_records, unpack_column_json, wit
 from sensorlake.session import fresh_dir
 from sensorlake.sinks import write_daily_csv
 from sensorlake.schemas import PREPARED_CSV_SCHEMA, READING_COLUMNS
-from sensorlake.sources.tables import read_table
+from sensorlake.sources.tables import read_table, spread_narrow
 
 BATCHES = "batch_messages"
 RECORDS = "record_messages"
@@ -28,7 +28,7 @@ TIMESTAMP_MS = "yyyy-MM-dd HH:mm:ss.SSS"
 def batch_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-formed batch message reshaped into one typed reading per row index."""
     messages = read_table(spark, data_dir, BATCHES).select("partition", "offset", "value")
-    return unpack_column_json(messages)
+    return unpack_column_json(spread_narrow(messages))
 
 
 def daily_grade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def parsed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     not the message text, cross the shuffle.
     """
     messages = read_table(spark, data_dir, RECORDS).select("partition", "offset", "value")
-    return parse_records(messages).dropDuplicates(["partition", "offset"])
+    return parse_records(spread_narrow(messages)).dropDuplicates(["partition", "offset"])
 
 
 def message_validity(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
@@ -65,7 +65,7 @@ def message_validity(spark: SparkSession, data_dir: str, quarantine: str | None
     returned frame reads the identities back.
     """
     topics = read_table(spark, data_dir, BATCHES).unionByName(read_table(spark, data_dir, RECORDS))
-    flagged = with_validity(topics)
+    flagged = with_validity(spread_narrow(topics))
     kept = [F.when(~F.col("valid"), F.col(c)).alias(c) for c in ("key", "value", "timestamp", "timestampType")]
     out = flagged.select("topic", "partition", "offset", "valid", *kept).dropDuplicates(
         ["topic", "partition", "offset"]
@@ -121,7 +121,7 @@ def prepare_day_from_messages(messages: DataFrame, day: dt.date | str, root: str
     raw = messages.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
     if not raw.select("offset").head(1):
         raise ValueError(f"no raw batch message arrived on {day.isoformat()}")
-    readings = unpack_column_json(raw.select("partition", "offset", "value")).select(*READING_COLUMNS)
+    readings = unpack_column_json(spread_narrow(raw.select("partition", "offset", "value"))).select(*READING_COLUMNS)
     write_daily_csv(readings.withColumn("day", F.lit(day)), root)
     spark = messages.sparkSession
     return (

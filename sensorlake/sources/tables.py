@@ -12,3 +12,17 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread_narrow(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it arrives in fewer partitions than there are cores.
+
+    A small file stored as one row group is read by a single task; heavy
+    per-row work (JSON parsing, regular expressions) would then run on one
+    core. Large inputs already arrive in many splits and pass through
+    unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
