@@ -65,3 +65,14 @@ def line_stats(spark: SparkSession, data_dir: str, partitions: int = 10) -> Data
 LINE_STATS_SQL = """
 SELECT COUNT(*) AS lines, COUNT(*) FILTER (WHERE length(value) > 0) AS non_empty FROM text_lines
 """
+
+
+def phrase_line_word_counts(spark: SparkSession, data_dir: str, phrase: str = PHRASE) -> DataFrame:
+    """Word counts over only the lines containing ``phrase``; the filter runs before tokenizing."""
+    return text_ops.filtered_word_count(spread_narrow(lines(spark, data_dir).select("value")), phrase)
+
+
+PHRASE_LINE_WORD_COUNTS_SQL = (
+    "SELECT word, COUNT(*) AS count FROM (SELECT unnest(regexp_extract_all(value, '"
+    + _TOKEN_RE2 + "')) AS word FROM text_lines WHERE contains(value, 'There are')) GROUP BY word"
+)

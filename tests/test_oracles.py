@@ -33,6 +33,8 @@ CASES = [
     (text.word_counts, text.WORD_COUNTS_SQL),
     (text.phrase_word_counts, text.PHRASE_WORD_COUNTS_SQL),
     (text.line_stats, text.LINE_STATS_SQL),
+    (text.phrase_line_word_counts, text.PHRASE_LINE_WORD_COUNTS_SQL),
+    (prepared.grade_label_agreement, prepared.GRADE_LABEL_AGREEMENT_SQL),
 ]
 
 
