@@ -46,4 +46,4 @@ def is_json_object(text) -> Column:
     object, so one parse suffices.
     """
     text = as_col(text)
-    return is_json_document(text) & F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))
+    return is_json_document(text) & F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))

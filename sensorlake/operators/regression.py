@@ -31,6 +31,14 @@ def train_validation_split(df: DataFrame, seed: int = SPLIT_SEED, fraction: floa
     return hash_split(df, df.columns, seed, fraction)
 
 
+def split_sides(df: DataFrame, seed: int = SPLIT_SEED, fraction: float = TRAIN_FRACTION, out: str = "side") -> DataFrame:
+    """Tag every row with ``train`` or ``validation`` by the same seeded hash as ``train_validation_split``."""
+    from sensorlake.operators.sampling import hash_unit
+
+    u = hash_unit(df.columns, seed)
+    return df.withColumn(out, F.when(u < fraction, F.lit("train")).otherwise(F.lit("validation")))
+
+
 def assemble_features(df: DataFrame, features: list[str] = FEATURES, out: str = "features") -> DataFrame:
     """Gather the feature columns, in order, into one vector column."""
     return VectorAssembler(inputCols=features, outputCol=out).transform(df)

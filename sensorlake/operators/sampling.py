@@ -21,6 +21,11 @@ def sample_exact(df: DataFrame, n: int, seed: int) -> DataFrame:
     return df.withColumn("_sl_key", F.rand(seed)).orderBy("_sl_key").limit(n).drop("_sl_key")
 
 
+def hash_unit(columns: list[str], seed: int):
+    """A number in [0, 1) drawn from a seeded 64-bit hash of the given columns."""
+    return F.xxhash64(F.lit(seed), *[F.col(c) for c in columns]).bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53)
+
+
 def hash_split(df: DataFrame, columns: list[str], seed: int, fraction: float) -> tuple[DataFrame, DataFrame]:
     """Split rows into two disjoint, complete sides by a seeded hash of ``columns``.
 
@@ -29,8 +34,7 @@ def hash_split(df: DataFrame, columns: list[str], seed: int, fraction: float) ->
     lost partition puts every row on the same side again. Identical rows
     land on the same side.
     """
-    u = (F.xxhash64(F.lit(seed), *[F.col(c) for c in columns]).bitwiseAND(F.lit((1 << 53) - 1))) / float(1 << 53)
-    tagged = df.withColumn("_sl_u", u)
+    tagged = df.withColumn("_sl_u", hash_unit(columns, seed))
     first = tagged.where(F.col("_sl_u") < fraction).drop("_sl_u")
     second = tagged.where(F.col("_sl_u") >= fraction).drop("_sl_u")
     return first, second

@@ -32,17 +32,16 @@ class TrainedModel:
 def train_from_rows(rows: DataFrame, work: str, model_path: str | None = None, overwrite: bool = False) -> TrainedModel:
     """Clean, split, write both sides, fit on the written training rows and save the model.
 
-    Raises when no clean row remains. The sides are written before fitting,
-    so the reported training rows are exactly the rows the model saw.
+    Both sides are written by one pass, partitioned by side, so the reported
+    training rows are exactly the rows the model saw. Raises when no clean
+    row remains.
     """
     spark = rows.sparkSession
-    clean = clean_readings(rows)
-    if not clean.select("ts").head(1):
+    split = reg.split_sides(clean_readings(rows))
+    if not split.select("ts").head(1):
         raise ValueError("no clean prepared reading to train on")
-    train, validation = reg.train_validation_split(clean)
-    out = TrainedModel(model_path or f"{work}/model", f"{work}/train", f"{work}/validation")
-    train.write.parquet(out.train_path)
-    validation.write.parquet(out.validation_path)
+    split.write.partitionBy("side").parquet(f"{work}/split")
+    out = TrainedModel(model_path or f"{work}/model", f"{work}/split/side=train", f"{work}/split/side=validation")
     model = reg.fit_model(spark.read.parquet(out.train_path))
     reg.save_model(model, out.model_path, overwrite=overwrite)
     return out

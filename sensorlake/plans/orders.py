@@ -31,7 +31,8 @@ def _year_sides(spark: SparkSession, data_dir: str, left: str, right: str) -> Da
     side = F.when(bought.startswith(f"{left}-"), F.lit(sets.LEFT)).when(
         bought.startswith(f"{right}-"), F.lit(sets.RIGHT)
     )
-    return orders(spark, data_dir).select("customer_id", side.alias("_sl_side")).where(F.col("_sl_side").isNotNull())
+    either = bought.startswith(f"{left}-") | bought.startswith(f"{right}-")  # pushed into the scan
+    return orders(spark, data_dir).where(either).select("customer_id", side.alias("_sl_side"))
 
 
 def customers_of_both_years_all(spark: SparkSession, data_dir: str, left: str = "2024", right: str = "2025") -> DataFrame:
