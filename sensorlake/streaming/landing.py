@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorlake.functions.json_checks import is_json_document, message_text
 from sensorlake.functions.parsing import utc_day
 from sensorlake.operators.messages import parse_records
+from sensorlake.sources.tables import spread_narrow
 from sensorlake.sources.topics import stream_topic
 from sensorlake.streaming.sinks import append_new_rows
 
@@ -46,7 +47,7 @@ def land_raw_messages(
 
     def write_batch(batch: DataFrame, _epoch: int) -> None:
         text = message_text(F.col("value"))
-        flagged = batch.withColumn("_sl_valid", is_json_document(text)).persist()
+        flagged = spread_narrow(batch).withColumn("_sl_valid", is_json_document(text)).persist()
         try:
             valid = flagged.where("_sl_valid").select(
                 utc_day("timestamp").alias("day"), "partition", "offset", text.alias("value")
@@ -101,7 +102,7 @@ def archive_records(
     """
 
     def write_batch(batch: DataFrame, _epoch: int) -> None:
-        parsed = parse_records(batch.select("partition", "offset", "value")).drop("malformed")
+        parsed = parse_records(spread_narrow(batch.select("partition", "offset", "value"))).drop("malformed")
         append_new_rows(parsed, sink, ["partition", "offset"])
 
     return _start(stream_topic(spark, source, glob), checkpoint, write_batch, once)
