@@ -38,6 +38,22 @@ def stream_topic(
     return reader.parquet(path)
 
 
+def stream_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str, **options) -> DataFrame:
+    """A Kafka topic as a stream from its earliest offset, with the same columns as a topic folder.
+
+    Needs Spark's Kafka connector on the classpath; credentials and other
+    client settings pass through ``options`` (``kafka.``-prefixed keys).
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", "earliest")
+        .options(**options)
+    )
+    return reader.load().select(*TOPIC_SCHEMA.fieldNames())
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per ``(topic, partition, offset)``; copies of a message are identical."""
     return messages.dropDuplicates(MESSAGE_KEY)

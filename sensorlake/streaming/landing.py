@@ -22,6 +22,17 @@ from sensorlake.streaming.sinks import append_new_rows
 TOPIC_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
 
+def record_stream(spark: SparkSession, source: str, glob: str | None = None) -> DataFrame:
+    """Record messages of a topic folder as a stream of typed readings, from the earliest file.
+
+    Columns: the message identity (``topic, partition, offset, timestamp``)
+    and ``sensor_id, temperature, humidity, timestamp`` decoded with the
+    record schema, plus ``malformed``; the broker time is kept as ``broker_time``.
+    """
+    stream = stream_topic(spark, source, glob).withColumnRenamed("timestamp", "broker_time")
+    return parse_records(stream.select("topic", "partition", "offset", "broker_time", "value"))
+
+
 def _start(df: DataFrame, checkpoint: str, write_batch, once: bool, output_mode: str = "append") -> StreamingQuery:
     writer = df.writeStream.outputMode(output_mode).foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")

@@ -77,3 +77,14 @@ def test_archive_records_equals_batch_parse(spark, sf0001):
         return Counter(tuple(r) for r in out.collect())
 
     assert rows(spark.read.parquet(f"{work}/a")) == rows(parsed_records(spark, sf0001))
+
+
+def test_record_stream_is_typed(spark, sf0001):
+    stream = landing.record_stream(spark, sf0001, glob="record_messages.parquet")
+    assert stream.isStreaming
+    assert stream.columns == ["topic", "partition", "offset", "broker_time", "sensor_id", "temperature", "humidity", "timestamp", "malformed"]
+    work = tempfile.mkdtemp()
+    q = stream.writeStream.format("memory").queryName("record_stream_test").option("checkpointLocation", f"{work}/ck").trigger(availableNow=True).start()
+    q.awaitTermination()
+    n = spark.sql("SELECT COUNT(*) FROM record_stream_test").first()[0]
+    assert n == spark.read.parquet(f"{sf0001}/record_messages.parquet").count()
