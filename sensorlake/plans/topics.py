@@ -72,7 +72,8 @@ def message_validity(spark: SparkSession, data_dir: str, quarantine: str | None
     )
     root = quarantine or fresh_dir(spark, "message-validity")
     out.write.mode("overwrite").partitionBy("valid").parquet(root)
-    return spark.read.parquet(root).select("topic", "partition", "offset", "valid")
+    # Partition values are text in folder names; the schema reads them back as boolean.
+    return spark.read.schema(out.schema).parquet(root).select("topic", "partition", "offset", "valid")
 
 
 def _messages_per_day(spark: SparkSession, data_dir: str, table: str, out: str) -> DataFrame:
