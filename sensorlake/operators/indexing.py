@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.session import ensure_checkpoint_dir
+from sensorlake.session import fresh_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the in-partition position in the low 33 bits
 
@@ -36,10 +36,11 @@ def index_within_groups(
     each task the count of earlier rows of the group. Ties in ``order_cols``
     are numbered in any order.
 
-    The numbered rows are checkpointed to the shared checkpoint folder: range
-    bounds come from sampling, so the offset table and the rows must be read
-    from one materialized partitioning (this also spares recomputation when
-    an executor is lost).
+    The numbered rows are written once as Parquet to a fresh folder under
+    the shared checkpoint root and read back: range bounds come from
+    sampling, so the offset table and the rows must come from one
+    materialized numbering. The offset table then reads only three narrow
+    columns, and a lost executor recomputes nothing upstream.
     """
     n = _partitions(df, partitions)
     keys = [F.col(c) if isinstance(c, str) else c for c in list(group_cols) + list(order_cols)]
@@ -50,8 +51,10 @@ def index_within_groups(
         .withColumn("_sl_pos", F.col("_sl_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
         .drop("_sl_id")
     )
-    ensure_checkpoint_dir(df.sparkSession)
-    tagged = tagged.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = fresh_dir(spark, "row-index")
+    tagged.write.parquet(folder)
+    tagged = spark.read.parquet(folder)
     runs = tagged.groupBy("_sl_task", *group_cols).agg(
         F.min("_sl_pos").alias("_sl_first"), F.count(F.lit(1)).alias("_sl_rows")
     )

@@ -37,3 +37,17 @@ def test_latest_readings_match_python(spark, sf0001):
     want = sorted((r.us for r in rows if r.us is not None), reverse=True)[:10]
     got = sorted((r.us for r in archive.latest_readings(spark, sf0001).select(F.unix_micros("timestamp").alias("us")).collect()), reverse=True)
     assert got == want
+
+
+def test_word_counts_match_python_split(spark, sf001):
+    from collections import Counter
+
+    from sensorlake.plans import text
+
+    lines = [r.value for r in spark.read.parquet(f"{sf001}/text_lines.parquet").select("value").toLocalIterator()]
+    want = Counter(w for line in lines for w in line.split())
+    got = {r.word: r["count"] for r in text.word_counts(spark, sf001).collect()}
+    assert got == dict(want)
+    phrase = Counter(w for line in lines if "There are" in line for w in line.split())
+    joined = {r.word: (r["count"], r.phrase_count) for r in text.phrase_word_counts(spark, sf001).collect()}
+    assert joined == {w: (want[w], n) for w, n in phrase.items()}
