@@ -197,3 +197,32 @@ def publish_record_messages(spark: SparkSession, data_dir: str, topic_dir: str |
     return topic.where(F.col("timestamp") == F.lit(published_at)).select(
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
     )
+
+
+def sensor_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and UTC hour: readings, and count and mean of temperature (no NaN) and humidity.
+
+    The hour is the reading time truncated to the hour in UTC; readings
+    without a time form their own group. One aggregation, combined per task.
+    """
+    hour_us = F.lit(3_600_000_000)
+    hour = F.timestamp_micros(F.floor(F.unix_micros("timestamp") / hour_us) * hour_us)
+    temp = F.when(~F.isnan("temperature"), F.col("temperature"))
+    return archive(spark, data_dir).groupBy("sensor_id", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(temp).alias("temp_count"),
+        F.avg(temp).alias("temp_mean"),
+        F.count("humidity").alias("hum_count"),
+        F.avg("humidity").alias("hum_mean"),
+    )
+
+
+SENSOR_HOURLY_STATS_SQL = """
+WITH r AS (
+  SELECT sensor_id, date_trunc('hour', timezone('UTC', "timestamp")) AS hour,
+         CASE WHEN NOT isnan(temperature) THEN temperature END AS t, humidity AS h
+  FROM reading_archive)
+SELECT sensor_id, hour, COUNT(*) AS readings, COUNT(t) AS temp_count, AVG(t) AS temp_mean,
+       COUNT(h) AS hum_count, AVG(h) AS hum_mean
+FROM r GROUP BY sensor_id, hour
+"""

@@ -185,3 +185,37 @@ DAILY_GRADE_COUNTS_SQL = (
     "SELECT CAST(ts AS DATE) AS day, CAST(" + GRADE_CASE_SQL + " AS INTEGER) AS air_quality,\n"
     "       COUNT(*) AS readings\nFROM u GROUP BY 1, 2\n"
 )
+
+
+def late_batch_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day: batch messages with readings, those carrying readings of an earlier day, and those readings.
+
+    A message published hours after its readings can arrive on the next day;
+    such messages are filed under their arrival day by the landing stream.
+    This report shows how often that happens. One pass unpacks the messages
+    with their arrival day; a per-message count is then reduced per day.
+    """
+    messages = read_table(spark, data_dir, BATCHES).select(
+        utc_day("timestamp").alias("arrival_day"), "partition", "offset", "value"
+    )
+    readings = unpack_column_json(spread_narrow(messages), id_cols=("arrival_day", "partition", "offset"))
+    per_message = readings.groupBy("arrival_day", "partition", "offset").agg(
+        F.count_if(F.to_date("ts") < F.col("arrival_day")).alias("_sl_late")
+    )
+    return per_message.groupBy(F.col("arrival_day").alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("_sl_late") > 0).alias("late_messages"),
+        F.sum("_sl_late").alias("late_readings"),
+    )
+
+
+LATE_BATCH_MESSAGES_SQL = (
+    "WITH u AS (" + BATCH_READINGS_SQL + "),\n"
+    "a AS (SELECT DISTINCT partition, \"offset\", CAST(timezone('UTC', \"timestamp\") AS DATE) AS arrival_day\n"
+    "      FROM batch_messages),\n"
+    "m AS (SELECT a.arrival_day, u.partition, u.\"offset\",\n"
+    "             COUNT(*) FILTER (WHERE CAST(u.ts AS DATE) < a.arrival_day) AS late\n"
+    "      FROM u JOIN a ON u.partition = a.partition AND u.\"offset\" = a.\"offset\" GROUP BY 1, 2, 3)\n"
+    "SELECT arrival_day AS day, COUNT(*) AS messages, COUNT(*) FILTER (WHERE late > 0) AS late_messages,\n"
+    "       SUM(late) AS late_readings FROM m GROUP BY 1\n"
+)

@@ -35,6 +35,8 @@ CASES = [
     (text.line_stats, text.LINE_STATS_SQL),
     (text.phrase_line_word_counts, text.PHRASE_LINE_WORD_COUNTS_SQL),
     (prepared.grade_label_agreement, prepared.GRADE_LABEL_AGREEMENT_SQL),
+    (topics.late_batch_messages, topics.LATE_BATCH_MESSAGES_SQL),
+    (archive.sensor_hourly_stats, archive.SENSOR_HOURLY_STATS_SQL),
 ]
 
 
