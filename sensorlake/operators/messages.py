@@ -9,7 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.json_checks import STRICT_JSON, is_json_document, is_json_object, message_text
+from sensorlake.functions.json_checks import (
+    STRICT_JSON,
+    is_json_document,
+    is_json_object,
+    message_text,
+    parse_single_document,
+)
 from sensorlake.functions.parsing import epoch_millis_to_utc_wall_clock, iso_utc_micros
 from sensorlake.functions.util import as_col
 from sensorlake.schemas import BATCH_MESSAGE_COLUMNS, RECORD_SCHEMA
@@ -42,7 +48,7 @@ def unpack_column_json(messages: DataFrame, value: str = "value", id_cols=("part
     """
     ids = list(id_cols)
     text = message_text(F.col(value))
-    table = F.when(is_json_document(text), F.from_json(text, "map<string,map<string,string>>", STRICT_JSON))
+    table = parse_single_document(text, "map<string,map<string,string>>")
     members = messages.select(*ids, F.explode(table).alias("_sl_member", "_sl_cells"))
     cells = members.select(
         *ids,
