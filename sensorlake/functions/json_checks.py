@@ -49,16 +49,17 @@ def is_json_object(text) -> Column:
     return is_json_document(text) & F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
 
 
-def parse_single_document(text, schema: str) -> Column:
+def parse_single_document(text, schema: str, options: dict | None = None) -> Column:
     """Parse ``text`` with ``schema`` only when it is exactly one complete JSON document; else null.
 
     One parse does both jobs: the text is wrapped as the member ``m`` of an
     object that ends with an end marker, so a document followed by anything
-    never reaches the marker. ``schema`` is the Spark type of the document.
+    never reaches the marker. ``schema`` is the Spark type of the document;
+    ``options`` add JSON reader options such as ``timeZone``.
     """
     text = as_col(text)
     wrapped = F.concat(
         F.lit('{"m":'), text, F.lit(',"e":"' + _END_MARK.replace("\u0000", "\\u0000") + '"}')
     )
-    parsed = F.from_json(wrapped, f"struct<m: {schema}, e: string>", STRICT_JSON)
+    parsed = F.from_json(wrapped, f"struct<m: {schema}, e: string>", {**STRICT_JSON, **(options or {})})
     return F.when(text.isNotNull() & (parsed["e"] == F.lit(_END_MARK)), parsed["m"])

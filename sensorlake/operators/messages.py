@@ -10,9 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.json_checks import (
-    STRICT_JSON,
     is_json_document,
-    is_json_object,
     message_text,
     parse_single_document,
 )
@@ -110,11 +108,12 @@ def parse_records(messages: DataFrame, value: str = "value") -> DataFrame:
     columns of ``messages`` are kept in front.
     """
     text = message_text(F.col(value))
-    ok = is_json_object(text)
-    rec = F.from_json(text, RECORD_SCHEMA, {**STRICT_JSON, "timeZone": "UTC"})
+    # One parse: a struct schema only matches an object, and a partial match
+    # nulls just the mistyped members.
+    rec = parse_single_document(text, RECORD_SCHEMA.simpleString(), {"timeZone": "UTC"})
     keep = [c for c in messages.columns if c != value]
-    fields = [F.when(ok, rec[f.name]).alias(f.name) for f in RECORD_SCHEMA.fields]
-    return messages.select(*keep, *fields, (~ok).alias("malformed"))
+    fields = [rec[f.name].alias(f.name) for f in RECORD_SCHEMA.fields]
+    return messages.select(*keep, *fields, rec.isNull().alias("malformed"))
 
 
 def with_validity(messages: DataFrame, value: str = "value", out: str = "valid") -> DataFrame:

@@ -11,7 +11,6 @@ Spark's own file commit.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 VERSION_COL = "snapshot_version"
 
