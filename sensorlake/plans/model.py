@@ -17,7 +17,7 @@ from sensorlake.operators.readings import clean_readings
 from sensorlake.schemas import FEATURES, READING_COLUMNS
 from sensorlake.session import fresh_dir
 from sensorlake.sources.files import parse_libsvm
-from sensorlake.sources.tables import read_table
+from sensorlake.sources.tables import read_table, spread_narrow
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,8 @@ def train_from_rows(rows: DataFrame, work: str, model_path: str | None = None, o
 
 
 def train_model(spark: SparkSession, data_dir: str, model_path: str | None = None, overwrite: bool = False) -> TrainedModel:
-    return train_from_rows(read_table(spark, data_dir, "prepared_rows"), fresh_dir(spark, "air-quality-model"), model_path, overwrite)
+    rows = spread_narrow(read_table(spark, data_dir, "prepared_rows"))
+    return train_from_rows(rows, fresh_dir(spark, "air-quality-model"), model_path, overwrite)
 
 
 def train_air_quality_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def score_saved_model(spark: SparkSession, data_dir: str, model_path: str | None
     """Every clean prepared reading with the prediction of the saved model (trained first when no path is given)."""
     path = model_path or train_model(spark, data_dir).model_path
     model = reg.load_model(path)
-    clean = clean_readings(read_table(spark, data_dir, "prepared_rows")).select(*READING_COLUMNS)
+    clean = clean_readings(spread_narrow(read_table(spark, data_dir, "prepared_rows"))).select(*READING_COLUMNS)
     return reg.score(model, clean).select(*READING_COLUMNS, "prediction")
 
 
