@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.operators import text as text_ops
 from sensorlake.operators.relational import repartition_rows
@@ -50,12 +51,18 @@ PHRASE_WORD_COUNTS_SQL = (
 def line_stats(spark: SparkSession, data_dir: str, partitions: int = 10) -> DataFrame:
     """Spread the lines over ``partitions``, cache them, and count all and non-empty lines.
 
-    Both counts come from one aggregation over the cached scan; the cache is
-    released before returning. The counts do not depend on ``partitions``.
+    Each line is reduced to its emptiness flag before it is spread, so the
+    shuffle and the cache hold one byte per line, not the text; the number
+    of rows is unchanged. Both counts come from one aggregation over the
+    cached rows, and the cache is released before returning. The counts do
+    not depend on ``partitions``.
     """
-    spread = repartition_rows(lines(spark, data_dir).select("value"), partitions).cache()
+    flags = lines(spark, data_dir).select((F.length("value") > 0).alias("non_empty"))
+    spread = repartition_rows(flags, partitions).cache()
     try:
-        counts = text_ops.line_counts(spread).first()
+        counts = spread.agg(
+            F.count(F.lit(1)).alias("lines"), F.count_if("non_empty").alias("non_empty")
+        ).first()
     finally:
         spread.unpersist()
     return spark.createDataFrame([(counts.lines, counts.non_empty)], "lines bigint, non_empty bigint")

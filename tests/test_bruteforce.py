@@ -51,3 +51,12 @@ def test_word_counts_match_python_split(spark, sf001):
     phrase = Counter(w for line in lines if "There are" in line for w in line.split())
     joined = {r.word: (r["count"], r.phrase_count) for r in text.phrase_word_counts(spark, sf001).collect()}
     assert joined == {w: (want[w], n) for w, n in phrase.items()}
+
+
+def test_line_stats_do_not_depend_on_partitions(spark, sf001):
+    from sensorlake.plans import text
+
+    rows = {tuple(text.line_stats(spark, sf001, n).first()) for n in (1, 3, 10, 37)}
+    values = [r.value for r in spark.read.parquet(f"{sf001}/text_lines.parquet").select("value").collect()]
+    assert rows == {(len(values), sum(1 for v in values if len(v) > 0))}
+    assert not spark.sparkContext._jsc.getPersistentRDDs().values()
