@@ -47,6 +47,7 @@ def land_raw_messages(
     checkpoint: str,
     glob: str | None = None,
     once: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """File every valid message under its arrival day; set invalid ones aside unchanged.
 
@@ -69,11 +70,17 @@ def land_raw_messages(
         finally:
             flagged.unpersist()
 
-    return _start(stream_topic(spark, source, glob), checkpoint, write_batch, once)
+    return _start(stream_topic(spark, source, glob, max_files_per_trigger), checkpoint, write_batch, once)
 
 
 def keep_latest_per_day(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, glob: str | None = None, once: bool = True
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    glob: str | None = None,
+    once: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep, per arrival day, only the valid message with the greatest (time, partition, offset).
 
@@ -82,7 +89,7 @@ def keep_latest_per_day(
     folders are overwritten, the others stay. Out-of-order input and
     restarts give the same final result.
     """
-    stream = stream_topic(spark, source, glob)
+    stream = stream_topic(spark, source, glob, max_files_per_trigger)
     text = message_text(F.col("value"))
     valid = stream.where(is_json_document(text)).select(
         utc_day("timestamp").alias("day"),
@@ -103,7 +110,13 @@ def keep_latest_per_day(
 
 
 def archive_records(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, glob: str | None = None, once: bool = True
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    glob: str | None = None,
+    once: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Decode record messages with the record schema and append them to a Parquet archive.
 
@@ -116,4 +129,4 @@ def archive_records(
         parsed = parse_records(spread_narrow(batch.select("partition", "offset", "value"))).drop("malformed")
         append_new_rows(parsed, sink, ["partition", "offset"])
 
-    return _start(stream_topic(spark, source, glob), checkpoint, write_batch, once)
+    return _start(stream_topic(spark, source, glob, max_files_per_trigger), checkpoint, write_batch, once)

@@ -58,3 +58,23 @@ def test_pack_unpack_round_trip(spark, batches):
     )
     got = sorted(tuple(r) for r in back.collect())
     assert got == sorted(rows)
+
+
+@SETTINGS
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 20)), max_size=60),
+    partitions=st.integers(1, 9),
+)
+def test_index_within_groups_numbers_each_group(spark, rows, partitions):
+    from sensorlake.operators.indexing import index_within_groups
+
+    df = spark.createDataFrame(rows, "g string, k int")
+    out = index_within_groups(df, ["g"], ["k"], "i", partitions=partitions).collect()
+    groups: dict = {}
+    for r in out:
+        groups.setdefault(r.g, []).append((r.i, r.k))
+    assert Counter(r.g for r in out) == Counter(g for g, _ in rows)
+    for pairs in groups.values():
+        pairs.sort()
+        assert [i for i, _ in pairs] == list(range(len(pairs)))
+        assert [k for _, k in pairs] == sorted(k for _, k in pairs)

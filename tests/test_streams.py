@@ -88,3 +88,24 @@ def test_record_stream_is_typed(spark, sf0001):
     q.awaitTermination()
     n = spark.sql("SELECT COUNT(*) FROM record_stream_test").first()[0]
     assert n == spark.read.parquet(f"{sf0001}/record_messages.parquet").count()
+
+
+def test_land_raw_resumes_across_micro_batches(spark):
+    from sensorlake.sources.topics import stream_topic
+
+    work = tempfile.mkdtemp()
+    src = os.path.join(work, "topic")
+    for k in range(4):  # four files, one micro-batch each
+        _write_topic(spark, src, [_msg(10 * k + j, json.dumps({"n": {"0": j}}), 1 + k) for j in range(3)], str(k))
+    args = (spark, src, f"{work}/raw", f"{work}/quarantine", f"{work}/ck")
+    stream = stream_topic(spark, src, max_files_per_trigger=1)
+    assert stream.isStreaming
+    q = landing.land_raw_messages(*args, max_files_per_trigger=1)
+    _run(q)
+    assert q.lastProgress is not None and q.lastProgress["batchId"] >= 3
+    first = spark.read.parquet(f"{work}/raw").count()
+    _write_topic(spark, src, [_msg(99, "{}", 9), _msg(0, json.dumps({"n": {"0": 0}}), 1)], "late")
+    _run(landing.land_raw_messages(*args, max_files_per_trigger=1))
+    raw = spark.read.parquet(f"{work}/raw")
+    assert first == 12 and raw.count() == 13
+    assert raw.select("partition", "offset").distinct().count() == 13
