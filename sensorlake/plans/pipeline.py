@@ -33,7 +33,7 @@ def sensor_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole sensor pipeline from ``prepared_rows`` and return the scored readings."""
     work = fresh_dir(spark, "sensor-pipeline")
     publish_batch_messages(spark, data_dir, topic_dir=f"{work}/topic")
-    landed = land_raw(spark, f"{work}/topic", work=f"{work}/landing", glob=None)
+    landed = land_raw(spark, data_dir, work=f"{work}/landing", topic_dir=f"{work}/topic")
     prepare_landed_days(landed, f"{work}/prepared")
     prepared_text = read_csv_strings(spark, f"{work}/prepared")
     trained = train_from_rows(prepared_text, f"{work}/training")

@@ -6,46 +6,69 @@ returns the sink it wrote, read back as a batch table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlake.schemas import RECORD_SCHEMA
 from sensorlake.session import fresh_dir
+from sensorlake.sources.tables import table_path
 from sensorlake.streaming import landing
 
-BATCHES_FILE = "batch_messages.parquet"
-RECORDS_FILE = "record_messages.parquet"
 LANDED_SCHEMA = "day date, partition int, offset bigint, value string"
 LANDED_COLUMNS = ["day", "partition", "offset", "value"]
 
 
+def topic_source(data_dir: str, table: str) -> tuple[str, str | None]:
+    """Where to stream a table from: its folder, or the data folder filtered to its single file."""
+    path = table_path(data_dir, table)
+    if "://" in path or os.path.isdir(path):
+        return path, None
+    return data_dir, os.path.basename(path)
+
+
+def _read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as err:  # the run landed nothing, so the sink was never created
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def land_raw(spark: SparkSession, data_dir: str, work: str | None = None, glob: str | None = BATCHES_FILE) -> DataFrame:
+def land_raw(spark: SparkSession, data_dir: str, work: str | None = None, topic_dir: str | None = None) -> DataFrame:
     """Land every valid batch message under its arrival day; invalid ones go to a quarantine folder.
 
-    ``glob`` picks the topic's files inside ``data_dir`` (None: every file).
+    Streams the data folder's ``batch_messages`` table, or ``topic_dir`` (every file in it) when given.
     """
     work = work or fresh_dir(spark, "land-raw")
+    source, glob = (topic_dir, None) if topic_dir else topic_source(data_dir, "batch_messages")
     _run(
         landing.land_raw_messages(
-            spark, data_dir, f"{work}/raw", f"{work}/quarantine", f"{work}/checkpoint", glob=glob
+            spark, source, f"{work}/raw", f"{work}/quarantine", f"{work}/checkpoint", glob=glob
         )
     )
-    return spark.read.schema(LANDED_SCHEMA).parquet(f"{work}/raw").select(*LANDED_COLUMNS)
+    return _read_sink(spark, f"{work}/raw", LANDED_SCHEMA).select(*LANDED_COLUMNS)
 
 
 def latest_per_day(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The last valid batch message of each arrival day."""
     work = work or fresh_dir(spark, "latest-per-day")
-    _run(landing.keep_latest_per_day(spark, data_dir, f"{work}/latest", f"{work}/checkpoint", glob=BATCHES_FILE))
-    return spark.read.schema(LANDED_SCHEMA).parquet(f"{work}/latest").select(*LANDED_COLUMNS)
+    source, glob = topic_source(data_dir, "batch_messages")
+    _run(landing.keep_latest_per_day(spark, source, f"{work}/latest", f"{work}/checkpoint", glob=glob))
+    return _read_sink(spark, f"{work}/latest", LANDED_SCHEMA).select(*LANDED_COLUMNS)
 
 
 def records_to_parquet(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The record topic decoded and appended to a Parquet archive: ``sensor_id, temperature, humidity, timestamp``."""
     work = work or fresh_dir(spark, "record-archive")
-    _run(landing.archive_records(spark, data_dir, f"{work}/archive", f"{work}/checkpoint", glob=RECORDS_FILE))
-    return spark.read.parquet(f"{work}/archive").select("sensor_id", "temperature", "humidity", "timestamp")
+    source, glob = topic_source(data_dir, "record_messages")
+    _run(landing.archive_records(spark, source, f"{work}/archive", f"{work}/checkpoint", glob=glob))
+    archived = "partition int, offset bigint, " + RECORD_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " ")
+    return _read_sink(spark, f"{work}/archive", archived).select("sensor_id", "temperature", "humidity", "timestamp")
