@@ -10,10 +10,12 @@ from sensorlake.functions.util import as_col
 # Strict JSON: only double-quoted strings; NaN, Infinity and -Infinity are numbers.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
 
-# A closing element appended after the document. Spark's parser stops after the
-# first complete value, so a document followed by anything but this element
-# fails to parse as a two-element array.
+# An end marker placed after the document inside a wrapping object. Spark's
+# parser stops after the first complete value, so a document followed by
+# anything never reaches the marker. It starts with U+0000, which no document
+# of this project carries.
 _END_MARK = "\u0000sensorlake-end"
+_END_JSON = '"\\u0000sensorlake-end"'
 
 
 def message_text(value) -> Column:
@@ -22,21 +24,20 @@ def message_text(value) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def _wrapped(text: Column) -> Column:
+    return F.concat(F.lit('{"m":'), text, F.lit(',"e":' + _END_JSON + "}"))
+
+
 def is_json_document(text) -> Column:
     """True when ``text`` is exactly one complete JSON value, white space around it allowed.
 
     Any JSON type counts (object, array, string, number, true, false, null);
     NaN and Infinity count as numbers. Empty text, bare words, truncated or
-    trailing text are false, and so is a null.
+    trailing text are false, and so is a null. The document itself is only
+    tokenized, never built into a value.
     """
-    text = as_col(text)
-    probe = F.from_json(
-        F.concat(F.lit("["), text, F.lit(',"' + _END_MARK.replace("\u0000", "\\u0000") + '"]')),
-        "array<string>",
-        STRICT_JSON,
-    )
-    ok = (F.size(probe) == 2) & (F.element_at(probe, 2) == F.lit(_END_MARK))
-    return F.coalesce(text.isNotNull() & ok, F.lit(False))
+    probe = F.from_json(_wrapped(as_col(text)), "struct<e: string>", STRICT_JSON)
+    return F.coalesce(probe["e"] == F.lit(_END_MARK), F.lit(False))
 
 
 def is_json_object(text) -> Column:
@@ -49,17 +50,19 @@ def is_json_object(text) -> Column:
     return is_json_document(text) & F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
 
 
-def parse_single_document(text, schema: str, options: dict | None = None) -> Column:
-    """Parse ``text`` with ``schema`` only when it is exactly one complete JSON document; else null.
+def parse_wrapped_document(text, schema: str, options: dict | None = None) -> Column:
+    """Parse ``text`` with ``schema`` inside the end-marker wrapper: a struct of ``m`` and ``e``.
 
-    One parse does both jobs: the text is wrapped as the member ``m`` of an
-    object that ends with an end marker, so a document followed by anything
-    never reaches the marker. ``schema`` is the Spark type of the document;
+    Select this once as a column, then take ``document_value`` of it: Spark
+    does not share one parse between several conditional expressions.
     ``options`` add JSON reader options such as ``timeZone``.
     """
-    text = as_col(text)
-    wrapped = F.concat(
-        F.lit('{"m":'), text, F.lit(',"e":"' + _END_MARK.replace("\u0000", "\\u0000") + '"}')
+    return F.from_json(
+        _wrapped(as_col(text)), f"struct<m: {schema}, e: string>", {**STRICT_JSON, **(options or {})}
     )
-    parsed = F.from_json(wrapped, f"struct<m: {schema}, e: string>", {**STRICT_JSON, **(options or {})})
-    return F.when(text.isNotNull() & (parsed["e"] == F.lit(_END_MARK)), parsed["m"])
+
+
+def document_value(parsed) -> Column:
+    """The parsed document of ``parse_wrapped_document`` when it was exactly one complete document; else null."""
+    parsed = as_col(parsed)
+    return F.when(parsed["e"] == F.lit(_END_MARK), parsed["m"])

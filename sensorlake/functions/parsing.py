@@ -22,8 +22,8 @@ def _epoch_ntz() -> Column:
 
 
 def _try_int(digits: Column) -> Column:
-    # try_cast keeps out-of-range integers null instead of failing under ANSI mode.
-    return F.when(digits != "", digits.try_cast("int"))
+    # try_cast gives null for '' (no match) and for out-of-range integers, without failing under ANSI mode.
+    return digits.try_cast("int")
 
 
 def strict_int(c) -> Column:

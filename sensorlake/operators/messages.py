@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.json_checks import (
+    document_value,
     is_json_document,
     message_text,
-    parse_single_document,
+    parse_wrapped_document,
 )
 from sensorlake.functions.parsing import epoch_millis_to_utc_wall_clock, iso_utc_micros
 from sensorlake.functions.util import as_col
@@ -22,10 +23,19 @@ from sensorlake.schemas import BATCH_MESSAGE_COLUMNS, RECORD_SCHEMA
 _NUMBER_TEXT = r"^\s*-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
 
 
-def integral_cell(cell) -> Column:
-    """A cell's integer value (bigint) when it is a number or numeric text with an integral value."""
+def cell_number(cell) -> Column:
+    """A cell's value as a double when it is a number or numeric text; else null."""
     cell = as_col(cell)
-    d = F.when(cell.rlike(_NUMBER_TEXT), cell.try_cast("double"))
+    return F.when(cell.rlike(_NUMBER_TEXT), cell.try_cast("double"))
+
+
+def integral_value(number) -> Column:
+    """The bigint of a double with an integral value; else null.
+
+    Select ``cell_number`` once as a column before applying this, so the
+    text is matched and cast once.
+    """
+    d = as_col(number)
     return F.when((d % 1) == 0, d.try_cast("bigint"))
 
 
@@ -45,9 +55,10 @@ def unpack_column_json(messages: DataFrame, value: str = "value", id_cols=("part
     cross the network, spread by (message, row index).
     """
     ids = list(id_cols)
-    text = message_text(F.col(value))
-    table = parse_single_document(text, "map<string,map<string,string>>")
-    members = messages.select(*ids, F.explode(table).alias("_sl_member", "_sl_cells"))
+    parsed = messages.select(
+        *ids, parse_wrapped_document(message_text(F.col(value)), "map<string,map<string,string>>").alias("_sl_doc")
+    )
+    members = parsed.select(*ids, F.explode(document_value("_sl_doc")).alias("_sl_member", "_sl_cells"))
     cells = members.select(
         *ids,
         "_sl_member",
@@ -56,8 +67,8 @@ def unpack_column_json(messages: DataFrame, value: str = "value", id_cols=("part
         *ids,
         "_sl_member",
         F.col("_sl_index").try_cast("int").alias("row_index"),
-        integral_cell("_sl_cell").alias("_sl_value"),
-    )
+        cell_number("_sl_cell").alias("_sl_number"),
+    ).select(*ids, "_sl_member", "row_index", integral_value("_sl_number").alias("_sl_value"))
     aggs = [
         F.max(F.when(F.col("_sl_member") == F.lit(src), F.col("_sl_value"))).alias(dst)
         for src, dst in BATCH_MESSAGE_COLUMNS
@@ -107,13 +118,14 @@ def parse_records(messages: DataFrame, value: str = "value") -> DataFrame:
     not exactly one JSON object, and then all four fields are null. Other
     columns of ``messages`` are kept in front.
     """
-    text = message_text(F.col(value))
-    # One parse: a struct schema only matches an object, and a partial match
-    # nulls just the mistyped members.
-    rec = parse_single_document(text, RECORD_SCHEMA.simpleString(), {"timeZone": "UTC"})
     keep = [c for c in messages.columns if c != value]
+    # One parse, selected once: a struct schema only matches an object, and a
+    # partial match nulls just the mistyped members.
+    doc = parse_wrapped_document(message_text(F.col(value)), RECORD_SCHEMA.simpleString(), {"timeZone": "UTC"})
+    parsed = messages.select(*keep, doc.alias("_sl_doc"))
+    rec = document_value("_sl_doc")
     fields = [rec[f.name].alias(f.name) for f in RECORD_SCHEMA.fields]
-    return messages.select(*keep, *fields, rec.isNull().alias("malformed"))
+    return parsed.select(*keep, *fields, rec.isNull().alias("malformed"))
 
 
 def with_validity(messages: DataFrame, value: str = "value", out: str = "valid") -> DataFrame:
