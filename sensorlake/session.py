@@ -25,25 +25,34 @@ def checkpoint_root(spark: SparkSession) -> str:
     checkpoint directory; on a cluster an unset value is an error, because a
     machine-local folder would be invisible to the executors.
     """
-    root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-        if root:
+    root = spark.conf.get(CHECKPOINT_KEY, None)
+    context = _context(spark)
+    if not root and context is not None:
+        root = context.getConf().get(CHECKPOINT_KEY, None)
+        if not root and context.getCheckpointDir():
             # getCheckpointDir returns a per-application subfolder; its parent
-            # is the configured shared folder.
-            root = root.rsplit("/", 1)[0]
+            # is the shared folder that was set.
+            root = context.getCheckpointDir().rsplit("/", 1)[0]
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    master = spark.conf.get("spark.master", "")
+    if not master.startswith("local") or context is None:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; jobs that write need a shared folder on a cluster"
         )
     root = tempfile.mkdtemp(prefix="sensorlake-")
-    spark.sparkContext.setCheckpointDir(root)
+    context.setCheckpointDir(root)
     return root
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, not yet existing folder for one run of ``job`` under the shared root.
 
@@ -55,10 +64,3 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     if path.startswith("/"):
         os.makedirs(os.path.dirname(path), exist_ok=True)
     return path
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a reliable folder; return it."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return spark.sparkContext.getCheckpointDir()

@@ -22,7 +22,9 @@ def spread_narrow(df: DataFrame) -> DataFrame:
     core. Large inputs already arrive in many splits and pass through
     unchanged, with no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < cores
+    except Exception:  # a remote session exposes no partition count; leave the plan as it is
+        return df
+    return df.repartition(cores) if narrow else df
