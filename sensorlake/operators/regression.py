@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators.sampling import hash_split
+from sensorlake.operators.sampling import hash_split, hash_unit
 from sensorlake.schemas import FEATURES, LABEL
 
 SPLIT_SEED = 49
@@ -33,8 +33,6 @@ def train_validation_split(df: DataFrame, seed: int = SPLIT_SEED, fraction: floa
 
 def split_sides(df: DataFrame, seed: int = SPLIT_SEED, fraction: float = TRAIN_FRACTION, out: str = "side") -> DataFrame:
     """Tag every row with ``train`` or ``validation`` by the same seeded hash as ``train_validation_split``."""
-    from sensorlake.operators.sampling import hash_unit
-
     u = hash_unit(df.columns, seed)
     return df.withColumn(out, F.when(u < fraction, F.lit("train")).otherwise(F.lit("validation")))
 

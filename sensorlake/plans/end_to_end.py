@@ -1,4 +1,4 @@
-"""The sensor pipeline as one job: publish, land, prepare, train and score.
+"""The sensor jobs run as one: publish, land, prepare, train and score.
 
 1. Grade the prepared rows and publish them as batch messages to a topic folder.
 2. Stream the topic and land every valid message under its arrival day.
@@ -30,8 +30,8 @@ def prepare_landed_days(landed: DataFrame, root: str) -> None:
 
 
 def sensor_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole sensor pipeline from ``prepared_rows`` and return the scored readings."""
-    work = fresh_dir(spark, "sensor-pipeline")
+    """Run every sensor job in turn from ``prepared_rows`` and return the scored readings."""
+    work = fresh_dir(spark, "sensor-end-to-end")
     publish_batch_messages(spark, data_dir, topic_dir=f"{work}/topic")
     landed = land_raw(spark, data_dir, work=f"{work}/landing", topic_dir=f"{work}/topic")
     prepare_landed_days(landed, f"{work}/prepared")

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python versions on the small tables."""
+"""Jobs without expected-result SQL, checked against plain-Python versions on the small tables."""
 
 from __future__ import annotations
 
