@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
@@ -60,3 +61,27 @@ def test_line_stats_do_not_depend_on_partitions(spark, sf001):
     values = [r.value for r in spark.read.parquet(f"{sf001}/text_lines.parquet").select("value").collect()]
     assert rows == {(len(values), sum(1 for v in values if len(v) > 0))}
     assert not spark.sparkContext._jsc.getPersistentRDDs().values()
+
+
+def test_streams_match_batch_on_odd_tables(spark, odd):
+    from sensorlake.plans import streams, topics
+
+    landed = {(r.partition, r.offset): (str(r.day), r.value) for r in streams.land_raw(spark, odd).collect()}
+    batches = spark.read.parquet(f"{odd}/batch_messages.parquet").collect()
+    want = {}
+    for r in batches:
+        if _python_valid(r.value):
+            day = r.timestamp.astimezone(dt.timezone.utc).date().isoformat() if r.timestamp.tzinfo else r.timestamp.date().isoformat()
+            want[(r.partition, r.offset)] = (day, r.value.decode("utf-8"))
+    assert landed == want
+    latest = {str(r.day): (r.partition, r.offset) for r in streams.latest_per_day(spark, odd).collect()}
+    best: dict = {}
+    for r in batches:
+        if _python_valid(r.value):
+            day = want[(r.partition, r.offset)][0]
+            key = (r.timestamp, r.partition, r.offset)
+            if day not in best or key > best[day]:
+                best[day] = key
+    assert latest == {d: (k[1], k[2]) for d, k in best.items()}
+    validity = topics.message_validity(spark, odd).where("topic = 'sensor-batches' AND valid").count()
+    assert validity == len(want)
