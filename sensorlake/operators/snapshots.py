@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlake.sources.tables import read_if_exists
+
 VERSION_COL = "snapshot_version"
 
 
@@ -25,13 +27,10 @@ def version_path(root: str, version: int) -> str:
 
 def snapshot_versions(spark: SparkSession, root: str) -> list[int]:
     """Committed version numbers, ascending; empty when nothing was written."""
-    try:
-        rows = spark.read.parquet(_log(root)).select("version").distinct().collect()
-    except Exception as err:  # no log yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return []
-        raise
-    return sorted(r.version for r in rows)
+    log = read_if_exists(spark, _log(root), "version int")
+    if log is None:
+        return []
+    return sorted(r.version for r in log.select("version").distinct().collect())
 
 
 def write_snapshot(df: DataFrame, root: str, name: str | None = None) -> int:

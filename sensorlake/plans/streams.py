@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.schemas import RECORD_SCHEMA
 from sensorlake.session import fresh_dir
-from sensorlake.sources.tables import table_path
+from sensorlake.sources.tables import read_if_exists, table_path
 from sensorlake.streaming import landing
 
 LANDED_SCHEMA = "day date, partition int, offset bigint, value string"
@@ -28,12 +28,9 @@ def topic_source(data_dir: str, table: str) -> tuple[str, str | None]:
 
 
 def _read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as err:  # the run landed nothing, so the sink was never created
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
+    """The sink a run wrote, or an empty table when the run landed nothing."""
+    sink = read_if_exists(spark, path, schema)
+    return sink if sink is not None else spark.createDataFrame([], schema)
 
 
 def _run(query) -> None:

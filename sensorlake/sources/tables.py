@@ -28,3 +28,15 @@ def spread_narrow(df: DataFrame) -> DataFrame:
     except Exception:  # a remote session exposes no partition count; leave the plan as it is
         return df
     return df.repartition(cores) if narrow else df
+
+
+def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """Parquet files at ``path`` read with ``schema``, or None when nothing was written there yet."""
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.limit(1).collect()
+        return df
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators.indexing import index_within_groups
+from sensorlake.sources.tables import read_if_exists
 from sensorlake.schemas import TOPIC_SCHEMA
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -59,11 +60,21 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(MESSAGE_KEY)
 
 
-def _existing_next_offsets(spark: SparkSession, topic_dir: str) -> DataFrame | None:
-    try:
-        current = spark.read.schema(TOPIC_SCHEMA).parquet(topic_dir)
-        current.limit(1).collect()
-    except Exception:
+LOG_END = "_log_end"  # hidden from topic readers: Spark skips names starting with "_"
+
+
+def next_offsets(spark: SparkSession, topic_dir: str) -> DataFrame | None:
+    """The next free offset of every partition of a topic folder (``partition, _sl_next``); None when empty.
+
+    Publishing keeps a small log of each partition's end offset beside the
+    messages, so this reads a handful of rows, not the topic. A topic written
+    by other means is scanned once for its largest offsets.
+    """
+    log = read_if_exists(spark, f"{topic_dir.rstrip('/')}/{LOG_END}", "partition int, next_offset bigint")
+    if log is not None:
+        return log.groupBy("partition").agg(F.max("next_offset").alias("_sl_next"))
+    current = read_if_exists(spark, topic_dir, TOPIC_SCHEMA)
+    if current is None:
         return None
     return current.groupBy("partition").agg((F.max("offset") + 1).alias("_sl_next"))
 
@@ -100,7 +111,7 @@ def append_to_topic(
         spread = F.when(F.col("key").isNotNull(), F.xxhash64("key")).otherwise(F.xxhash64("value"))
     placed = placed.withColumn("partition", F.pmod(spread, F.lit(partitions)).cast("int"))
     ordered = index_within_groups(placed, ["partition"], list(order_cols or []) + ["value"], "_sl_idx")
-    nxt = _existing_next_offsets(spark, topic_dir)
+    nxt = next_offsets(spark, topic_dir)
     if nxt is not None:
         ordered = ordered.join(F.broadcast(nxt), "partition", "left")
         base = F.coalesce(F.col("_sl_next"), F.lit(0))
@@ -116,6 +127,12 @@ def append_to_topic(
         F.lit(0).alias("timestampType"),
     )
     out.write.mode("append").parquet(topic_dir)
+    ends = out.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
+    if nxt is not None:
+        ends = ends.unionByName(nxt.withColumnRenamed("_sl_next", "next_offset"))
+    ends.groupBy("partition").agg(F.max("next_offset").alias("next_offset")).write.mode("append").parquet(
+        f"{topic_dir.rstrip('/')}/{LOG_END}"
+    )
     return read_topic(spark, topic_dir)
 
 

@@ -11,19 +11,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _readable(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(1).collect()
-        return df
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
+from sensorlake.sources.tables import read_if_exists
 
 
 def append_new_rows(
@@ -38,7 +29,7 @@ def append_new_rows(
     spark = batch.sparkSession
     batch = batch.dropDuplicates(keys).persist()
     try:
-        existing = _readable(spark, sink, batch.schema)
+        existing = read_if_exists(spark, sink, batch.schema)
         if existing is not None:
             existing = existing.select(*keys, *(partition_by or []))
             if partition_by:

@@ -113,3 +113,24 @@ def test_publish_record_messages_round_trip(spark, sf0001):
     assert key_ok == 0
     norm = lambda df: df.select("sensor_id", F.coalesce(F.col("temperature").cast("string"), F.lit("null")), "humidity", F.unix_micros("timestamp"))
     assert norm(back).exceptAll(norm(src)).count() == 0 and norm(src).exceptAll(norm(back)).count() == 0
+
+
+def test_topic_offsets_continue_per_partition(spark):
+    from sensorlake.sources.topics import append_to_topic, next_offsets, read_topic
+
+    topic = os.path.join(tempfile.mkdtemp(), "topic")
+    # Made-up keyed messages: one hot key and a few others.
+    rows = spark.createDataFrame([("hot" if i % 3 else f"k{i}", f"v{i}") for i in range(60)], "k string, v string")
+    for _ in range(3):
+        append_to_topic(rows, topic, "t", 4, value=F.col("v"), key=F.col("k"))
+    msgs = read_topic(spark, topic).collect()
+    assert len(msgs) == 180
+    by_part: dict = {}
+    for m in msgs:
+        by_part.setdefault(m.partition, []).append(m.offset)
+    for offsets in by_part.values():
+        assert sorted(offsets) == list(range(len(offsets)))
+    ends = {r.partition: r._sl_next for r in next_offsets(spark, topic).collect()}
+    assert ends == {p: len(o) for p, o in by_part.items()}
+    hot = {m.partition for m in msgs if m.key == b"hot"}
+    assert len(hot) == 1
