@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import regression as reg
@@ -22,11 +23,12 @@ from sensorlake.sources.tables import read_table, spread_narrow
 
 @dataclass(frozen=True)
 class TrainedModel:
-    """Where one training run left its outputs."""
+    """Where one training run left its outputs, and the fitted model itself."""
 
     model_path: str
     train_path: str
     validation_path: str
+    model: PipelineModel
 
 
 def train_from_rows(rows: DataFrame, work: str, model_path: str | None = None, overwrite: bool = False) -> TrainedModel:
@@ -41,8 +43,9 @@ def train_from_rows(rows: DataFrame, work: str, model_path: str | None = None, o
     if not split.select("ts").head(1):
         raise ValueError("no clean prepared reading to train on")
     split.write.partitionBy("side").parquet(f"{work}/split")
-    out = TrainedModel(model_path or f"{work}/model", f"{work}/split/side=train", f"{work}/split/side=validation")
-    model = reg.fit_model(spark.read.parquet(out.train_path))
+    train_path, validation_path = f"{work}/split/side=train", f"{work}/split/side=validation"
+    model = reg.fit_model(spark.read.parquet(train_path))
+    out = TrainedModel(model_path or f"{work}/model", train_path, validation_path, model)
     reg.save_model(model, out.model_path, overwrite=overwrite)
     return out
 
@@ -55,14 +58,13 @@ def train_model(spark: SparkSession, data_dir: str, model_path: str | None = Non
 def train_air_quality_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the prepared rows and report one coefficient per term, intercept last."""
     trained = train_model(spark, data_dir)
-    return reg.coefficients(spark, reg.load_model(trained.model_path))
+    return reg.coefficients(spark, trained.model)
 
 
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE, MAE and R² of a freshly trained model on its own validation rows."""
     trained = train_model(spark, data_dir)
-    model = reg.load_model(trained.model_path)
-    return reg.evaluate(reg.score(model, spark.read.parquet(trained.validation_path)))
+    return reg.evaluate(reg.score(trained.model, spark.read.parquet(trained.validation_path)))
 
 
 def score_saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
