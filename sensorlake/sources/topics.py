@@ -111,7 +111,10 @@ def append_to_topic(
         spread = F.when(F.col("key").isNotNull(), F.xxhash64("key")).otherwise(F.xxhash64("value"))
     placed = placed.withColumn("partition", F.pmod(spread, F.lit(partitions)).cast("int"))
     ordered = index_within_groups(placed, ["partition"], list(order_cols or []) + ["value"], "_sl_idx")
-    nxt = next_offsets(spark, topic_dir)
+    # One row per partition: fixed before writing, so the write and the end-offset log agree.
+    current = next_offsets(spark, topic_dir)
+    known = [(r.partition, r._sl_next) for r in current.collect()] if current is not None else []
+    nxt = spark.createDataFrame(known, "partition int, _sl_next bigint") if known else None
     if nxt is not None:
         ordered = ordered.join(F.broadcast(nxt), "partition", "left")
         base = F.coalesce(F.col("_sl_next"), F.lit(0))
