@@ -51,3 +51,15 @@ def test_set_operations_scan_once(spark, sf0001):
     for job in (orders.customers_in_both_years, orders.customers_lost_after_year, orders.customers_of_both_years_all):
         p = plan(job(spark, sf0001))
         assert p.count("FileScan parquet") == 1 and "Join" not in p
+
+
+def test_prepare_day_pushes_the_day_range_into_the_scan(spark, sf001, tmp_path):
+    import datetime as dt
+
+    from sensorlake.operators.messages import unpack_column_json
+
+    msgs = spark.read.parquet(f"{sf001}/batch_messages.parquet")
+    start = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    raw = msgs.where((msgs.timestamp >= start) & (msgs.timestamp < start + dt.timedelta(days=1)))
+    p = plan(unpack_column_json(raw.select("partition", "offset", "value")))
+    assert "GreaterThanOrEqual(timestamp" in p and "LessThan(timestamp" in p
