@@ -2,23 +2,42 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.operators.indexing import index_within_groups
+
 
 def sample_fraction(df: DataFrame, fraction: float, seed: int, with_replacement: bool = False) -> DataFrame:
     """Keep each row independently with probability ``fraction`` (Bernoulli); seeded."""
     return df.sample(withReplacement=with_replacement, fraction=fraction, seed=seed)
 
 
-def sample_exact(df: DataFrame, n: int, seed: int) -> DataFrame:
+def sample_exact(df: DataFrame, n: int, seed: int, merge_limit: int = 100_000) -> DataFrame:
     """Exactly ``min(n, rows)`` rows drawn uniformly without replacement.
 
-    Every row draws a seeded uniform key and the ``n`` smallest keys win; each
-    task keeps only its own top ``n`` before the merge, so nothing is sorted
-    in full.
+    Every row draws a seeded uniform key and the ``n`` smallest keys win, so
+    every set of ``n`` rows is equally likely. Up to ``merge_limit`` rows, each
+    task keeps its own top ``n`` before one merge. Beyond it, no task gathers
+    ``n`` rows: a key threshold chosen from the row count keeps slightly more
+    than ``n`` candidates (widened until enough survive), and the candidates
+    are ranked by the range-partitioned numbering, keeping ranks below ``n``.
     """
-    return df.withColumn("_sl_key", F.rand(seed)).orderBy("_sl_key").limit(n).drop("_sl_key")
+    keyed = df.withColumn("_sl_key", F.rand(seed))
+    if n <= merge_limit:
+        return keyed.orderBy("_sl_key").limit(n).drop("_sl_key")
+    total = df.count()
+    if total <= n:
+        return df
+    cut = min(1.0, (n + 10.0 * math.sqrt(n) + 100.0) / total)
+    candidates = keyed.where(F.col("_sl_key") < cut)
+    while cut < 1.0 and candidates.count() < n:
+        cut = min(1.0, cut * 2)
+        candidates = keyed.where(F.col("_sl_key") < cut)
+    ranked = index_within_groups(candidates.withColumn("_sl_all", F.lit(0)), ["_sl_all"], ["_sl_key"], "_sl_rank")
+    return ranked.where(F.col("_sl_rank") < n).drop("_sl_key", "_sl_all", "_sl_rank")
 
 
 def hash_unit(columns: list[str], seed: int):

@@ -109,3 +109,14 @@ def test_sampling_properties(spark):
     assert first.count() + second.count() == n
     assert first.join(second, ["id", "v"]).count() == 0
     assert 0.65 < first.count() / n < 0.75
+
+
+def test_sample_exact_distributed_path(spark):
+    df = spark.range(5000).withColumn("v", F.col("id") % 13).repartition(6)
+    a = sample_exact(df, 700, 11, merge_limit=10)
+    rows = [tuple(r) for r in a.collect()]
+    assert len(rows) == 700 and len(set(rows)) == 700
+    assert a.join(df, ["id", "v"], "left_anti").count() == 0
+    assert sample_exact(df, 6000, 11, merge_limit=10).count() == 5000
+    small = sample_exact(df, 700, 11)
+    assert small.count() == 700
