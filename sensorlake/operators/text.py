@@ -35,8 +35,11 @@ def join_word_counts(lines: DataFrame, phrase: str, value: str = "value") -> Dat
     return counts.where(F.col("phrase_count") > 0)
 
 
-def line_counts(lines: DataFrame, value: str = "value") -> DataFrame:
-    """All lines and non-empty lines (length above zero) in one aggregation."""
-    return lines.agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(F.length(value) > 0).alias("non_empty")
-    )
+def line_flags(lines: DataFrame, value: str = "value") -> DataFrame:
+    """One row per line holding only whether the line is non-empty (length above zero)."""
+    return lines.select((F.length(value) > 0).alias("non_empty"))
+
+
+def count_lines(flags: DataFrame) -> DataFrame:
+    """All lines and non-empty lines of ``line_flags`` output, in one aggregation."""
+    return flags.agg(F.count(F.lit(1)).alias("lines"), F.count_if("non_empty").alias("non_empty"))

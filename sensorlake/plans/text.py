@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensorlake.operators import text as text_ops
 from sensorlake.operators.relational import repartition_rows
@@ -57,12 +56,9 @@ def line_stats(spark: SparkSession, data_dir: str, partitions: int = 10) -> Data
     cached rows, and the cache is released before returning. The counts do
     not depend on ``partitions``.
     """
-    flags = lines(spark, data_dir).select((F.length("value") > 0).alias("non_empty"))
-    spread = repartition_rows(flags, partitions).cache()
+    spread = repartition_rows(text_ops.line_flags(lines(spark, data_dir)), partitions).cache()
     try:
-        counts = spread.agg(
-            F.count(F.lit(1)).alias("lines"), F.count_if("non_empty").alias("non_empty")
-        ).first()
+        counts = text_ops.count_lines(spread).first()
     finally:
         spread.unpersist()
     return spark.createDataFrame([(counts.lines, counts.non_empty)], "lines bigint, non_empty bigint")

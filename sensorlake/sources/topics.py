@@ -16,7 +16,6 @@ from sensorlake.operators.indexing import index_within_groups
 from sensorlake.sources.tables import read_if_exists
 from sensorlake.schemas import TOPIC_SCHEMA
 
-MESSAGE_KEY = ["topic", "partition", "offset"]
 
 
 def read_topic(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
@@ -55,11 +54,6 @@ def stream_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
     return reader.load().select(*TOPIC_SCHEMA.fieldNames())
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per ``(topic, partition, offset)``; copies of a message are identical."""
-    return messages.dropDuplicates(MESSAGE_KEY)
-
-
 LOG_END = "_log_end"  # hidden from topic readers: Spark skips names starting with "_"
 
 
