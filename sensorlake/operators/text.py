@@ -26,9 +26,10 @@ def join_word_counts(lines: DataFrame, phrase: str, value: str = "value") -> Dat
     its line matches, and the two counts are a count and a conditional count
     of the same group. Only words with a phrase count above zero are kept.
     """
-    flagged = lines.select(
-        F.explode(tokens(value)).alias("word"), F.col(value).contains(phrase).alias("_sl_hit")
-    )
+    # The flag is computed once per line, before the explode, so long lines are
+    # searched once rather than once per token.
+    per_line = lines.select(tokens(value).alias("_sl_tokens"), F.col(value).contains(phrase).alias("_sl_hit"))
+    flagged = per_line.select(F.explode("_sl_tokens").alias("word"), "_sl_hit")
     counts = flagged.groupBy("word").agg(
         F.count(F.lit(1)).alias("count"), F.count_if("_sl_hit").alias("phrase_count")
     )
