@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.grading import air_quality_grade
@@ -28,15 +28,37 @@ def drop_incomplete(df: DataFrame, columns: list[str] | None = None) -> DataFram
     return df.na.drop(how="any", subset=columns)
 
 
+def select_complete(df: DataFrame, columns: dict[str, Column], required: list[str]) -> DataFrame:
+    """Select named expressions and keep only rows where every ``required`` one is non-null.
+
+    Each expression is evaluated once per row. A plain filter over the
+    projection would be pushed below it, repeating every parse in the filter
+    (and before any repartition); here the typed row is built once, kept by
+    a higher-order filter, and unpacked with an explode, which the filter
+    cannot be moved below.
+    """
+    row = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+
+    def complete(r: Column) -> Column:
+        cond = F.lit(True)
+        for name in required:
+            cond = cond & r[name].isNotNull()
+        return cond
+
+    kept = df.select(F.explode(F.filter(F.array(row), complete)).alias("_sl_row"))
+    return kept.select(*[F.col(f"_sl_row.{name}").alias(name) for name in columns])
+
+
 def clean_readings(df: DataFrame) -> DataFrame:
     """Prepared text rows to the typed training table: cast first, then drop incomplete rows.
 
     Casting first means a bad value removes its row instead of slipping
     through as text. Repeated rows stay.
     """
-    typed = cast_readings(df)
-    keep = [c for c in df.columns if c not in READING_COLUMNS] + READING_COLUMNS
-    return drop_incomplete(typed.select(*keep), READING_COLUMNS)
+    typed = {c: F.col(c) for c in df.columns if c not in READING_COLUMNS}
+    typed["ts"] = wall_clock_epoch_seconds(F.col("ts"))
+    typed.update({c: truncated_int(F.col(c)) for c in MEASUREMENTS + [LABEL]})
+    return select_complete(df, typed, READING_COLUMNS)
 
 
 def label_readings(df: DataFrame, out: str = "grade") -> DataFrame:
