@@ -62,6 +62,13 @@ def clean_readings(df: DataFrame) -> DataFrame:
 
 
 def label_readings(df: DataFrame, out: str = "grade") -> DataFrame:
-    """Add the air-quality grade computed from the text inputs, read as strict integers."""
-    inputs = {c: strict_int(F.col(c)) for c in MEASUREMENTS}
-    return df.withColumn(out, air_quality_grade(**inputs))
+    """Add the air-quality grade computed from the text inputs, read as strict integers.
+
+    The integers are selected as columns first: the grade rule uses some
+    inputs in two conditions, and each text should be parsed once.
+    """
+    staged = {f"_sl_int_{c}": strict_int(F.col(c)) for c in MEASUREMENTS}
+    graded = df.withColumns(staged).withColumn(
+        out, air_quality_grade(**{c: F.col(f"_sl_int_{c}") for c in MEASUREMENTS})
+    )
+    return graded.drop(*staged)

@@ -63,3 +63,16 @@ def test_prepare_day_pushes_the_day_range_into_the_scan(spark, sf001, tmp_path):
     raw = msgs.where((msgs.timestamp >= start) & (msgs.timestamp < start + dt.timedelta(days=1)))
     p = plan(unpack_column_json(raw.select("partition", "offset", "value")))
     assert "GreaterThanOrEqual(timestamp" in p and "LessThan(timestamp" in p
+
+
+def test_each_text_is_parsed_once(spark, sf0001):
+    # Seven columns to type in cleaning; six inputs to grade; six inputs and the label in the agreement check.
+    counts = {
+        prepared.clean_prepared_rows: 7,
+        prepared.graded_prepared_rows: 6,
+        prepared.grade_label_agreement: 7,
+    }
+    for job, want in counts.items():
+        assert plan(job(spark, sf0001)).count("regexp_extract(") == want, job.__name__
+    for job in (topics.batch_readings, topics.parsed_records):
+        assert plan(job(spark, sf0001)).count("from_json(") == 1, job.__name__
