@@ -78,3 +78,27 @@ def test_index_within_groups_numbers_each_group(spark, rows, partitions):
         pairs.sort()
         assert [i for i, _ in pairs] == list(range(len(pairs)))
         assert [k for _, k in pairs] == sorted(k for _, k in pairs)
+
+
+def test_keyed_results_do_not_depend_on_partitioning(spark, sf0001):
+    from sensorlake.operators.messages import unpack_column_json
+    from sensorlake.operators.text import join_word_counts, word_count
+
+    msgs = spark.read.parquet(f"{sf0001}/batch_messages.parquet").select("partition", "offset", "value")
+    lines = spark.read.parquet(f"{sf0001}/text_lines.parquet").select("value")
+    orders = spark.read.parquet(f"{sf0001}/order_rows.parquet").select("customer_id", "purchased_at")
+
+    def collected(df):
+        return Counter(tuple(r) for r in df.collect())
+
+    for build, source in (
+        (unpack_column_json, msgs),
+        (word_count, lines),
+        (lambda d: join_word_counts(d, "There are"), lines),
+        (lambda d: sets.subtract_rows(
+            d.where(F.col("purchased_at").startswith("2024-")).select("customer_id"),
+            d.where(F.col("purchased_at").startswith("2025-")).select("customer_id"),
+        ), orders),
+    ):
+        results = [collected(build(source.repartition(n))) for n in (1, 5)]
+        assert results[0] == results[1] == collected(build(source))
