@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.parsing import utc_day
 from sensorlake.operators import relational as rel
 from sensorlake.operators import sampling
+from sensorlake.operators.indexing import index_within_groups
 from sensorlake.operators.messages import record_json
 from sensorlake.session import fresh_dir
 from sensorlake.sources.tables import read_table
@@ -225,3 +226,40 @@ SELECT sensor_id, hour, COUNT(*) AS readings, COUNT(t) AS temp_count, AVG(t) AS
        COUNT(h) AS hum_count, AVG(h) AS hum_mean
 FROM r GROUP BY sensor_id, hour
 """
+
+
+def sensor_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor: timestamped readings, first and last reading time, and the longest silence in seconds.
+
+    A long silence flags a failing or disconnected sensor. Consecutive
+    readings are paired without a per-sensor window (which would hand a busy
+    sensor to one task): readings are numbered per sensor in time order by
+    the range-partitioned numbering, and each is joined to its predecessor on
+    (sensor, number), a key that spreads evenly. Replayed readings give a
+    silence of 0. Readings without a sensor or a time are left out.
+    """
+    readings = archive(spark, data_dir).where(F.col("sensor_id").isNotNull() & F.col("timestamp").isNotNull())
+    timed = readings.select("sensor_id", F.unix_micros("timestamp").alias("_sl_us"))
+    numbered = index_within_groups(timed, ["sensor_id"], ["_sl_us"], "_sl_n")
+    previous = numbered.select("sensor_id", (F.col("_sl_n") + 1).alias("_sl_n"), F.col("_sl_us").alias("_sl_prev"))
+    paired = numbered.join(previous, ["sensor_id", "_sl_n"], "left")
+    return paired.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.timestamp_micros(F.min("_sl_us")).alias("first_seen"),
+        F.timestamp_micros(F.max("_sl_us")).alias("last_seen"),
+        (F.max(F.col("_sl_us") - F.col("_sl_prev")) / 1_000_000.0).alias("longest_gap_seconds"),
+    )
+
+
+SENSOR_GAP_REPORT_SQL = """
+WITH r AS (
+  SELECT sensor_id, "timestamp" AS ts FROM reading_archive
+  WHERE sensor_id IS NOT NULL AND "timestamp" IS NOT NULL),
+g AS (
+  SELECT sensor_id, ts,
+         (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY sensor_id ORDER BY ts))) / 1000000.0 AS gap
+  FROM r)
+SELECT sensor_id, COUNT(*) AS readings, MIN(ts) AS first_seen, MAX(ts) AS last_seen,
+       MAX(gap) AS longest_gap_seconds
+FROM g GROUP BY sensor_id
+"""

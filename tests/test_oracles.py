@@ -37,6 +37,7 @@ CASES = [
     (prepared.grade_label_agreement, prepared.GRADE_LABEL_AGREEMENT_SQL),
     (topics.late_batch_messages, topics.LATE_BATCH_MESSAGES_SQL),
     (archive.sensor_hourly_stats, archive.SENSOR_HOURLY_STATS_SQL),
+    (archive.sensor_gap_report, archive.SENSOR_GAP_REPORT_SQL),
 ]
 
 
