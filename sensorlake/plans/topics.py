@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.grading import air_quality_grade
@@ -219,3 +219,20 @@ LATE_BATCH_MESSAGES_SQL = (
     "SELECT arrival_day AS day, COUNT(*) AS messages, COUNT(*) FILTER (WHERE late > 0) AS late_messages,\n"
     "       SUM(late) AS late_readings FROM m GROUP BY 1\n"
 )
+
+
+def grade_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reading day and grade: readings and their share of the day's readings.
+
+    Built on the daily grade counts; the day total is a window over that
+    small table (at most seven rows per day), never over the readings.
+    """
+    counts = daily_grade_counts(spark, data_dir)
+    day_total = F.sum("readings").over(Window.partitionBy("day"))
+    return counts.withColumn("share", F.col("readings") / day_total)
+
+
+GRADE_TREND_SQL = (
+    "WITH c AS (" + DAILY_GRADE_COUNTS_SQL + ")\n"
+    "SELECT day, air_quality, readings, readings / SUM(readings) OVER (PARTITION BY day) AS share FROM c\n"
+)

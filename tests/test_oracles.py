@@ -38,6 +38,7 @@ CASES = [
     (topics.late_batch_messages, topics.LATE_BATCH_MESSAGES_SQL),
     (archive.sensor_hourly_stats, archive.SENSOR_HOURLY_STATS_SQL),
     (archive.sensor_gap_report, archive.SENSOR_GAP_REPORT_SQL),
+    (topics.grade_trend, topics.GRADE_TREND_SQL),
 ]
 
 
