@@ -76,3 +76,10 @@ def test_each_text_is_parsed_once(spark, sf0001):
         assert plan(job(spark, sf0001)).count("regexp_extract(") == want, job.__name__
     for job in (topics.batch_readings, topics.parsed_records):
         assert plan(job(spark, sf0001)).count("from_json(") == 1, job.__name__
+
+
+def test_gap_report_pairs_readings_without_a_sensor_window(spark, sf0001):
+    p = plan(archive.sensor_gap_report(spark, sf0001))
+    assert "lag(" not in p
+    # The only window runs over the per-task numbering table, not over the readings.
+    assert p.count("Window [") <= 1
