@@ -81,5 +81,6 @@ def test_each_text_is_parsed_once(spark, sf0001):
 def test_gap_report_pairs_readings_without_a_sensor_window(spark, sf0001):
     p = plan(archive.sensor_gap_report(spark, sf0001))
     assert "lag(" not in p
-    # The only window runs over the per-task numbering table, not over the readings.
-    assert p.count("Window [") <= 1
+    # Windows appear only over the per-task numbering table (ordered by task), never over the readings.
+    windows = [line for line in p.splitlines() if "Window [" in line]
+    assert windows and all("_sl_task" in line for line in windows)
