@@ -263,3 +263,43 @@ SELECT sensor_id, COUNT(*) AS readings, MIN(ts) AS first_seen, MAX(ts) AS last_s
        MAX(gap) AS longest_gap_seconds
 FROM g GROUP BY sensor_id
 """
+
+
+def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and week: mean temperature beside the fleet's mean that week, and the difference.
+
+    A sensor whose readings drift away from the fleet is likely out of
+    calibration. Weeks start on Monday (UTC). Temperatures skip null and NaN;
+    readings without a sensor or a time are left out. One aggregation per
+    (sensor, week); the fleet means are summed from that table, not from a
+    second scan, and joined back by broadcast (one row per week).
+    """
+    readings = archive(spark, data_dir).where(F.col("sensor_id").isNotNull() & F.col("timestamp").isNotNull())
+    day = utc_day("timestamp")
+    week = F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+    temp = F.when(~F.isnan("temperature"), F.col("temperature"))
+    per_sensor = readings.groupBy("sensor_id", week.alias("week")).agg(
+        F.count(F.lit(1)).alias("readings"), F.count(temp).alias("_sl_n"), F.sum(temp).alias("_sl_sum")
+    )
+    fleet = per_sensor.groupBy("week").agg(
+        F.try_divide(F.sum("_sl_sum"), F.sum("_sl_n")).alias("fleet_mean")
+    )
+    joined = per_sensor.join(F.broadcast(fleet), "week")
+    mean = F.try_divide(F.col("_sl_sum"), F.col("_sl_n"))
+    return joined.select(
+        "sensor_id", "week", "readings", mean.alias("temp_mean"), "fleet_mean",
+        (mean - F.col("fleet_mean")).alias("drift"),
+    )
+
+
+SENSOR_DRIFT_SQL = """
+WITH r AS (
+  SELECT sensor_id, CAST(date_trunc('week', CAST(timezone('UTC', "timestamp") AS DATE)) AS DATE) AS week,
+         CASE WHEN NOT isnan(temperature) THEN temperature END AS t
+  FROM reading_archive WHERE sensor_id IS NOT NULL AND "timestamp" IS NOT NULL),
+s AS (SELECT sensor_id, week, COUNT(*) AS readings, COUNT(t) AS n, SUM(t) AS sm FROM r GROUP BY 1, 2),
+f AS (SELECT week, SUM(sm) / SUM(n) AS fleet_mean FROM s GROUP BY week)
+SELECT s.sensor_id, s.week, s.readings, s.sm / s.n AS temp_mean, f.fleet_mean,
+       s.sm / s.n - f.fleet_mean AS drift
+FROM s JOIN f ON s.week = f.week
+"""

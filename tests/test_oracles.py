@@ -39,6 +39,7 @@ CASES = [
     (archive.sensor_hourly_stats, archive.SENSOR_HOURLY_STATS_SQL),
     (archive.sensor_gap_report, archive.SENSOR_GAP_REPORT_SQL),
     (topics.grade_trend, topics.GRADE_TREND_SQL),
+    (archive.sensor_drift, archive.SENSOR_DRIFT_SQL),
 ]
 
 
