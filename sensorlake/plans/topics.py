@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.grading import air_quality_grade
-from sensorlake.functions.parsing import utc_day
+from sensorlake.functions.parsing import utc_day, wall_clock_to_epoch_millis
 from sensorlake.operators.messages import parse_records, unpack_column_json, with_validity
 from sensorlake.session import fresh_dir
 from sensorlake.sinks import write_daily_csv
@@ -236,3 +236,34 @@ GRADE_TREND_SQL = (
     "WITH c AS (" + DAILY_GRADE_COUNTS_SQL + ")\n"
     "SELECT day, air_quality, readings, readings / SUM(readings) OVER (PARTITION BY day) AS share FROM c\n"
 )
+
+
+def message_latency(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per arrival day: readings with a time, and the median, 95th percentile and maximum publish delay in seconds.
+
+    The delay of a reading is its message's broker time minus the reading's
+    time; it sizes how late data can arrive. Quantiles come from Spark's
+    mergeable quantile sketch (rank error about 1/``accuracy``): an exact
+    percentile would hold a whole day's delays in one task. The maximum is exact.
+    """
+    messages = read_table(spark, data_dir, BATCHES).select(
+        utc_day("timestamp").alias("arrival_day"),
+        F.unix_millis("timestamp").alias("broker_ms"),
+        "partition",
+        "offset",
+        "value",
+    )
+    readings = unpack_column_json(
+        spread_narrow(messages), id_cols=("arrival_day", "broker_ms", "partition", "offset")
+    )
+    delay = ((F.col("broker_ms") - wall_clock_to_epoch_millis("ts")) / 1000.0).alias("delay")
+    delays = readings.select("arrival_day", delay).where(F.col("delay").isNotNull())
+    quantiles = F.percentile_approx("delay", [0.5, 0.95], accuracy)
+    return (
+        delays.groupBy(F.col("arrival_day").alias("day"))
+        .agg(F.count(F.lit(1)).alias("readings"), quantiles.alias("_sl_q"), F.max("delay").alias("max_delay_s"))
+        .select(
+            "day", "readings",
+            F.col("_sl_q")[0].alias("median_delay_s"), F.col("_sl_q")[1].alias("p95_delay_s"), "max_delay_s",
+        )
+    )

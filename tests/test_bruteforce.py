@@ -85,3 +85,34 @@ def test_streams_match_batch_on_odd_tables(spark, odd):
     assert latest == {d: (k[1], k[2]) for d, k in best.items()}
     validity = topics.message_validity(spark, odd).where("topic = 'sensor-batches' AND valid").count()
     assert validity == len(want)
+
+
+def test_message_latency_against_exact_ranks(spark, sf001):
+    import numpy as np
+
+    from sensorlake.functions.parsing import utc_day, wall_clock_to_epoch_millis
+    from sensorlake.plans import topics
+
+    readings = topics.batch_readings(spark, sf001)
+    msgs = spark.read.parquet(f"{sf001}/batch_messages.parquet").select(
+        "partition", "offset", F.unix_millis("timestamp").alias("broker_ms")
+    ).dropDuplicates(["partition", "offset"])
+
+    days = spark.read.parquet(f"{sf001}/batch_messages.parquet").select(
+        "partition", "offset", utc_day("timestamp").alias("day")
+    ).dropDuplicates(["partition", "offset"])
+    joined = readings.join(msgs, ["partition", "offset"]).join(days, ["partition", "offset"])
+    rows = joined.select("day", ((F.col("broker_ms") - wall_clock_to_epoch_millis("ts")) / 1000.0).alias("d")).collect()
+    exact: dict = {}
+    for r in rows:
+        if r.d is not None:
+            exact.setdefault(r.day, []).append(r.d)
+    got = {r.day: r for r in topics.message_latency(spark, sf001).collect()}
+    assert set(got) == set(exact)
+    for day, values in exact.items():
+        v = np.sort(np.array(values))
+        row = got[day]
+        assert row.readings == len(v) and row.max_delay_s == v[-1]
+        for q, est in ((0.5, row.median_delay_s), (0.95, row.p95_delay_s)):
+            rank = np.searchsorted(v, est, side="right") / len(v)
+            assert est in set(v) and abs(rank - q) <= 0.01 + 1 / len(v)
