@@ -17,9 +17,9 @@ from sensorlake.functions.parsing import utc_day
 from sensorlake.operators import relational as rel
 from sensorlake.operators import sampling
 from sensorlake.operators.indexing import index_within_groups
-from sensorlake.operators.messages import record_json
+from sensorlake.operators.messages import parse_records, record_json
 from sensorlake.session import fresh_dir
-from sensorlake.sources.tables import read_table
+from sensorlake.sources.tables import read_table, spread_narrow
 from sensorlake.sources.topics import append_to_topic
 
 ARCHIVE = "reading_archive"
@@ -303,3 +303,34 @@ SELECT s.sensor_id, s.week, s.readings, s.sm / s.n AS temp_mean, f.fleet_mean,
        s.sm / s.n - f.fleet_mean AS drift
 FROM s JOIN f ON s.week = f.week
 """
+
+
+def record_sensor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: sensors that sent well-formed record messages but have no archived reading that day.
+
+    Catches readings lost between the record topic and the Parquet archive.
+    The day is that of the reading time when it is usable: present and at
+    most one day after the message's broker time (a reading cannot come from
+    the future). Other records are reported under a null day. Both sides are
+    first reduced to distinct (day, sensor) pairs, so the anti-join moves one
+    row per pair and no sensor is a hot key. ``records`` counts the sensor's
+    distinct messages that day.
+    """
+    messages = read_table(spark, data_dir, "record_messages").select(
+        "partition", "offset", F.col("timestamp").alias("_sl_broker"), "value"
+    )
+    records = (
+        parse_records(spread_narrow(messages))
+        .dropDuplicates(["partition", "offset"])
+        .where(~F.col("malformed") & F.col("sensor_id").isNotNull())
+    )
+    usable = F.col("timestamp") <= F.col("_sl_broker") + F.expr("INTERVAL 1 DAY")
+    day = F.when(usable, utc_day("timestamp"))
+    sent = records.groupBy(day.alias("day"), "sensor_id").agg(F.count(F.lit(1)).alias("records"))
+    archived = (
+        archive(spark, data_dir)
+        .where(F.col("sensor_id").isNotNull() & F.col("timestamp").isNotNull())
+        .select(utc_day("timestamp").alias("day"), "sensor_id")
+        .distinct()
+    )
+    return sent.join(archived, ["day", "sensor_id"], "left_anti").select("day", "sensor_id", "records")

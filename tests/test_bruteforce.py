@@ -116,3 +116,29 @@ def test_message_latency_against_exact_ranks(spark, sf001):
         for q, est in ((0.5, row.median_delay_s), (0.95, row.p95_delay_s)):
             rank = np.searchsorted(v, est, side="right") / len(v)
             assert est in set(v) and abs(rank - q) <= 0.01 + 1 / len(v)
+
+
+def test_record_sensor_coverage_matches_python(spark, odd):
+    from collections import Counter
+
+    from sensorlake.operators.messages import parse_records
+    from sensorlake.plans import archive
+
+    day_us = 86_400_000_000
+    msgs = spark.read.parquet(f"{odd}/record_messages.parquet").select(
+        "partition", "offset", F.unix_micros("timestamp").alias("broker"), "value"
+    )
+    recs = parse_records(msgs).select(
+        "partition", "offset", "broker", "sensor_id", F.unix_micros("timestamp").alias("us"), "malformed"
+    ).collect()
+    once = {(r.partition, r.offset): r for r in recs}.values()
+    sent = Counter(
+        ((r.us // day_us) if r.us is not None and r.us <= r.broker + day_us else None, r.sensor_id)
+        for r in once if not r.malformed and r.sensor_id is not None
+    )
+    arch = spark.read.parquet(f"{odd}/reading_archive.parquet").select("sensor_id", F.unix_micros("timestamp").alias("us")).collect()
+    have = {(r.us // day_us, r.sensor_id) for r in arch if r.sensor_id is not None and r.us is not None}
+    want = {k: n for k, n in sent.items() if k not in have}
+    out = archive.record_sensor_coverage(spark, odd).collect()
+    got = {((r.day - dt.date(1970, 1, 1)).days if r.day else None, r.sensor_id): r.records for r in out}
+    assert got == want and any(k[0] is None for k in got)
