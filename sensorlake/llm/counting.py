@@ -9,17 +9,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sensorlake.llm.arrays import Texts, blocks, texts
 
-SEGMENTS = 64
+SEGMENTS = 16
 
 
 def hashed_counts(
-    docs: DataFrame, codes: Callable[[Texts], np.ndarray], bits: int, column: str = "text"
+    rows: DataFrame, codes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int
 ) -> np.ndarray:
-    """How often the fingerprints of each bucket occur in all rows of ``docs``.
+    """How often the fingerprints of each bucket occur in all of ``rows``.
 
-    ``codes`` gives the fingerprints of a block of texts; a fingerprint's bucket
+    ``codes`` gives the fingerprints in a batch of rows, part by part; a fingerprint's bucket
     is its lowest ``bits`` bits. Every task counts its own rows, the counts are
     summed segment by segment on the executors, and only the table of
     ``2**bits`` numbers, whose size does not depend on the data, reaches the
@@ -37,9 +36,10 @@ def hashed_counts(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.uint32)
-        for batch in blocks(batches, column):
-            found, times = np.unique(codes(texts(batch.column(column))) & mask, return_counts=True)
-            total[found.astype(np.int64)] += times.astype(np.uint32)
+        for batch in batches:
+            for part in codes(batch):
+                found, times = np.unique(part & mask, return_counts=True)
+                total[found.astype(np.int64)] += times.astype(np.uint32)
         yield from packed((k, part) for k, part in enumerate(total.reshape(SEGMENTS, width)) if part.any())
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +51,7 @@ def hashed_counts(
         yield from packed(iter(sums.items()))
 
     schema = "segment int, counts binary"
-    sums = docs.select(column).mapInArrow(count, schema).repartition(SEGMENTS, "segment").mapInArrow(add, schema)
+    sums = rows.mapInArrow(count, schema).repartition(SEGMENTS, "segment").mapInArrow(add, schema)
     table = np.zeros((SEGMENTS, width), np.int64)
     for row in sums.collect():
         table[row.segment] = np.frombuffer(zlib.decompress(row.counts), np.int64)

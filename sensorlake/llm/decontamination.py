@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorlake.llm.arrays import ALPHANUMERIC, Texts, Words, blocks, texts, windows, words
+from sensorlake.llm.arrays import ALPHANUMERIC, Words, blocks, texts, windows, words
 from sensorlake.llm.counting import hashed_counts
 from sensorlake.sources.tables import read_table
 
@@ -42,8 +42,9 @@ class Windows(NamedTuple):
     items: list[list[str]]
 
 
-def _rarity(block: Texts) -> np.ndarray:
-    return windows(words(block, ALPHANUMERIC), SHINGLE, short=True)[1]
+def _shingles(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    for part in blocks(iter([batch]), "text"):
+        yield windows(words(texts(part.column("text")), ALPHANUMERIC), SHINGLE, short=True)[1]
 
 
 def item_windows(items: list[tuple[str, str]], counts: np.ndarray, size: int = WINDOW) -> list[Windows]:
@@ -130,7 +131,7 @@ def find_benchmark_passages(
     never found; an item without an id goes by the empty text; repeated rows and
     items are treated one by one; with no items, no document is hit.
     """
-    counts = hashed_counts(docs, _rarity, COUNT_BITS, column)
+    counts = hashed_counts(docs.select(F.col(column).alias("text")), _shingles, COUNT_BITS)
     result = docs.drop("n_words", HITS).withColumn(HITS, F.array().cast(HIT_TYPE))
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), F.coalesce("text", F.lit("")))
     part: list[tuple[str, str]] = []
