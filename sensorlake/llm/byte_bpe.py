@@ -28,7 +28,6 @@ from sensorlake.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 BUCKETS = 65_537
-BLOCK_BYTES = 4_000_000
 # A fold copies the piece at each step. Longer pieces, such as pages of one repeated sign, are merged with a heap.
 FOLDED_BYTES = 400
 
@@ -66,21 +65,32 @@ def rank_table(pairs: dict[tuple[int, int], tuple[int, int]]) -> Column:
 
 
 def fold_merges(symbols: Column, table: Column) -> Column:
-    """``symbols`` after all merges: each step joins the neighbours of lowest rank, the leftmost if several."""
+    """``symbols`` after all merges: each step joins the neighbours of lowest rank, the leftmost if several.
 
-    def step(ids: Column, _: Column) -> Column:
-        def rank(left: Column, at: Column) -> Column:
-            key = F.shiftleft(left, 20) + F.get(ids, at + 1)
-            return F.shiftleft(F.try_element_at(F.get(table, (key % BUCKETS).cast("int")), key), 20) + at
+    The folded state holds the symbols behind a null and, for each, the rank of
+    its merge with the next one, so that a step looks up only two new ranks.
+    """
+
+    def rank(left: Column, right: Column) -> Column:
+        key = F.shiftleft(left, 20) + right
+        return F.try_element_at(F.get(table, (key % BUCKETS).cast("int")), key)
+
+    def step(state: Column, _: Column) -> Column:
+        ids, ranks = state.getField("ids"), state.getField("ranks")
 
-        def joined(best: Column) -> Column:
-            at = best.bitwiseAND((1 << 20) - 1).cast("int")
-            new = F.concat(F.slice(ids, 1, at), F.array(F.shiftright(best, 20)), F.slice(ids, at + 3, F.size(ids)))
-            return F.when(best.isNull(), ids).otherwise(new)
+        def joined(at: Column) -> Column:
+            new = F.get(ranks, at - 1)
+            around = F.array(rank(F.get(ids, at - 2), new), rank(new, F.get(ids, at + 1)))
+            after = F.concat(F.slice(ids, 1, at - 1), F.array(new), F.slice(ids, at + 2, F.size(ids)))
+            ranked = F.concat(F.slice(ranks, 1, at - 2), around, F.slice(ranks, at + 2, F.size(ids)))
+            return F.when(at.isNull(), state).otherwise(F.struct(after.alias("ids"), ranked.alias("ranks")))
 
-        return F.get(F.transform(F.array(F.array_min(F.transform(ids, rank))), joined), 0)
+        return F.get(F.transform(F.array(F.array_position(ranks, F.array_min(ranks)).cast("int")), joined), 0)
 
-    return F.aggregate(symbols, symbols, step)
+    ids = F.concat(F.array(F.lit(None).cast("bigint")), symbols)
+    ranks = F.concat(F.array(F.lit(None).cast("bigint")), F.transform(symbols, lambda left, at: rank(left, F.get(symbols, at + 1))))
+    merged = F.aggregate(symbols, F.struct(ids.alias("ids"), ranks.alias("ranks")), step, lambda state: state.getField("ids"))
+    return F.slice(merged, 2, F.size(symbols))
 
 
 def _ragged(values: np.ndarray, ends: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,21 +100,30 @@ def _ragged(values: np.ndarray, ends: np.ndarray, chosen: np.ndarray) -> tuple[n
     return values[np.repeat(begin - to[:-1], size) + np.arange(to[-1])], to
 
 
-def encode(docs: DataFrame, path: str, column: str = "text") -> DataFrame:
+def _decoded(token_ids: pa.Array, pieces: list[bytes]) -> pa.Array:
+    """The pieces of each row's identifiers, end to end."""
+    ids = (np.frombuffer(x or b"", "<u4").tolist() for x in token_ids.to_pylist())
+    return pa.array([b"".join(map(pieces.__getitem__, x)) for x in ids], pa.binary())
+
+
+def encode(docs: DataFrame, path: str, column: str = "text", back: bool = False) -> DataFrame:
     """``docs`` with ``token_ids``: identifiers as little-endian unsigned 32-bit integers, without special tokens.
 
-    ``path`` names a vocabulary file that the driver can read. Null and empty
-    texts give an empty value. A column of ``docs`` named ``token_ids`` is replaced.
+    With ``back``, ``decoded`` holds the bytes that the identifiers stand for, as
+    ``decode`` gives them. ``path`` names a vocabulary file that the driver can
+    read. Null and empty texts give empty values. Columns of ``docs`` named like
+    the results are replaced.
     """
     with open(path, encoding="ascii") as file:
         vocabulary = file.read()
-    fields = [docs.schema[c] for c in docs.columns if c != "token_ids"]
+    added = ["token_ids", "decoded"][: 1 + back]
+    fields = [docs.schema[c] for c in docs.columns if c not in added]
     names = [f.name for f in fields]
     cut_schema = "rows binary, pieces array<int>, ends array<int>, fixed array<array<bigint>>, open array<array<bigint>>"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = read_ranks(vocabulary)
-        for batch in blocks(batches, column, BLOCK_BYTES):
+        for batch in blocks(batches, column):
             block = texts(batch.column(column))
             raw, start = block.data.tobytes(), piece_starts(block)
             end = np.append(start[1:], len(raw))[: len(start)]
@@ -144,13 +163,14 @@ def encode(docs: DataFrame, path: str, column: str = "text") -> DataFrame:
                 size = (to[value["ends"].values.to_numpy()] * 4).astype(np.int32)
                 tokens = pa.Array.from_buffers(pa.binary(), len(size) - 1, [None, pa.py_buffer(size), pa.py_buffer(ids)])
                 for rows in pa.ipc.open_stream(value["rows"].as_buffer()):
-                    yield pa.RecordBatch.from_arrays([*rows.columns, tokens], names=[*names, "token_ids"])
+                    values = [tokens, _decoded(tokens, read_ranks(vocabulary).pieces)] if back else [tokens]
+                    yield pa.RecordBatch.from_arrays([*rows.columns, *values], names=[*names, *added])
 
     table = rank_table(read_ranks(vocabulary).pairs)
-    merged = docs.mapInArrow(cut, cut_schema).select(
-        "rows", "pieces", "ends", "fixed", F.transform("open", lambda s: fold_merges(s, table)).alias("merged")
-    )
-    return merged.mapInArrow(join, T.StructType([*fields, T.StructField("token_ids", T.BinaryType())]))
+    # As a lambda's argument the table stands in the plan once, not at every use.
+    folded = F.get(F.transform(F.array(table), lambda ranks: F.transform("open", lambda s: fold_merges(s, ranks))), 0)
+    merged = docs.mapInArrow(cut, cut_schema).select("rows", "pieces", "ends", "fixed", folded.alias("merged"))
+    return merged.mapInArrow(join, T.StructType([*fields, *(T.StructField(c, T.BinaryType()) for c in added)]))
 
 
 def decode(docs: DataFrame, path: str) -> DataFrame:
@@ -165,8 +185,7 @@ def decode(docs: DataFrame, path: str) -> DataFrame:
     def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = read_ranks(vocabulary).pieces
         for batch in batches:
-            ids = (np.frombuffer(x or b"", "<u4").tolist() for x in batch.column("token_ids").to_pylist())
-            decoded = pa.array([b"".join(map(pieces.__getitem__, x)) for x in ids], pa.binary())
+            decoded = _decoded(batch.column("token_ids"), pieces)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), decoded], names=[*names, "decoded"])
 
     return docs.mapInArrow(concatenate, T.StructType([*(docs.schema[c] for c in names), T.StructField("decoded", T.BinaryType())]))
@@ -179,7 +198,7 @@ def document_round_trips(spark: SparkSession, data_dir: str, folder: str | None
     """
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return decode(encode(docs, path).drop("text"), path).select(
+    return encode(docs, path, back=True).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
