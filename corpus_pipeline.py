@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.byte_bpe import VOCABULARY, decode, encode
+from sensorlake.llm.byte_bpe import VOCABULARY, encode
 from sensorlake.llm.decontamination import without_benchmark_passages
 from sensorlake.llm.language_id import in_known_language, learn_languages
 from sensorlake.llm.ngram_join import one_of_each_group
@@ -47,7 +47,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     names = [c for c in docs.columns if c not in ("token_ids", "decoded", "n_tokens", "round_trip")]
     text = F.coalesce("text", F.lit("")).cast("binary")
-    return decode(encode(docs.select(names), path), path).select(
+    return encode(docs.select(names), path, back=True).select(
         *names, "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), (F.col("decoded") == text).alias("round_trip")
     )
 
