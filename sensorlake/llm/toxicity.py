@@ -57,25 +57,29 @@ def _letter_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple
     return mixed(code) >> np.uint64(64 - BITS), begin[:-1]
 
 
-def _evidence(rows: np.ndarray, codes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Log odds of toxicity given that a text has a code, shrunk towards none for rare codes."""
-    pairs = np.unique(rows.astype(np.int64) << BITS | codes.astype(np.int64))
-    hit = toxic[pairs >> BITS]
-    slot = pairs & ((1 << BITS) - 1)
-    bad, good = (np.bincount(slot[hit == k], minlength=1 << BITS) for k in (1, 0))
-    share = (toxic.sum() + 1) / (len(toxic) + 2)
-    return np.log((bad + PRIOR * share) / (good + PRIOR * (1 - share)) * (1 - share) / share).astype(np.float32)
-
-
 def _word_slots(code: np.ndarray) -> np.ndarray:
     return (code >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def learn_evidence(block: Texts, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found = words(block, ALPHANUMERIC)
-    codes, begin = _letter_codes(block.data, found.start, found.end)
-    size = np.diff(np.append(begin, len(codes)))
-    return _evidence(found.row, _word_slots(found.code), toxic), _evidence(np.repeat(found.row, size), codes, toxic)
+def _texts_with(rows: np.ndarray, codes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """How many good and how many toxic texts have each code."""
+    pairs = np.unique(rows.astype(np.int64) << BITS | codes.astype(np.int64))
+    return np.bincount(toxic[pairs >> BITS] << BITS | pairs & ((1 << BITS) - 1), minlength=2 << BITS).reshape(2, -1)
+
+
+def learn_evidence(sample: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Log odds of toxicity given a word and given a letter sequence, shrunk towards none for rare ones."""
+    counts = np.zeros((2, 2, 1 << BITS), np.int64)
+    for batch in blocks(iter([sample])):
+        block, toxic = texts(batch.column("text")), batch.column("label").to_numpy().astype(np.int64)
+        found = words(block, ALPHANUMERIC)
+        codes, begin = _letter_codes(block.data, found.start, found.end)
+        counts[0] += _texts_with(found.row, _word_slots(found.code), toxic)
+        counts[1] += _texts_with(np.repeat(found.row, np.diff(np.append(begin, len(codes)))), codes, toxic)
+    share = (sample.column("label").to_numpy().sum() + 1) / (len(sample) + 2)
+    odds = (counts[:, 1] + PRIOR * share) / (counts[:, 0] + PRIOR * (1 - share)) * (1 - share) / share
+    word, letters = np.log(odds).astype(np.float32)
+    return word, letters
 
 
 def inputs(block: Texts, found: Words, word: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -185,8 +189,8 @@ def worst_windows(model: Toxicity, column: pa.Array) -> np.ndarray:
     table, which = inputs(block, found, model.word, model.letters)
     row, first = text_windows(found.bounds)
     worst = np.full(len(block), -30.0)
-    for part in range(0, len(row), 8192):
-        chosen = slice(part, part + 8192)
+    for part in range(0, len(row), 4096):
+        chosen = slice(part, part + 4096)
         ids = window_words(first[chosen], row[chosen], found.bounds, which, len(table) - 1)
         np.maximum.at(worst, row[chosen], read(model.weights, table, ids))
     return worst
@@ -200,39 +204,40 @@ def fit_toxicity(sample: pa.Table) -> Toxicity:
     stands for it; of other texts, that window and a random one do. The scale
     turns a text's worst window into a probability.
     """
-    sample = sample.combine_chunks()
-    toxic = sample.column("label").to_numpy().astype(np.int64)
-    column = sample.column("text").combine_chunks()
-    half = np.arange(len(toxic)) % 2
+    rows = pa.RecordBatch.from_arrays([sample.column(c).combine_chunks() for c in ("text", "label")], names=["text", "label"])
+    half = np.zeros(len(rows), np.int64)
+    half[np.argsort(rows.column("label").to_numpy(), kind="stable")] = np.arange(len(rows)) % 2  # each class in both
     draw = np.random.default_rng(1)
-    tables, all_ids, all_toxic, padding = [], [], [], []
+    tables, windows, toxic, held = [np.zeros((0, INPUTS), np.float32)], [np.zeros((0, WINDOW), np.int64)], [np.zeros(0)], 0
     for k in (0, 1):
-        mine, others = np.flatnonzero(half == k), np.flatnonzero(half != k)
-        evidence = learn_evidence(texts(column.take(pa.array(others))), toxic[others])
-        block = texts(column.take(pa.array(mine)))
-        found = words(block, ALPHANUMERIC)
-        table, which = inputs(block, found, *evidence)
-        row, first = text_windows(found.bounds)
-        if not len(row):
-            continue
-        ids = window_words(first, row, found.bounds, which, len(table) - 1)
-        strength = table[ids, :2].max(axis=(1, 2))
-        last = np.append(row[1:] != row[:-1], True)
-        strongest = np.lexsort((strength, row))[last]
-        others = np.flatnonzero(toxic[mine][row] == 0)
-        chosen = np.concatenate([strongest, draw.choice(others, min(len(others), len(strongest)), replace=False)])
-        base = sum(len(t) for t in tables)
-        all_ids.append(np.where(ids[chosen] == len(table) - 1, -1, ids[chosen] + base))
-        tables.append(table)
-        all_toxic.append(toxic[mine][row[chosen]])
-    table = np.concatenate([*tables, np.zeros((1, INPUTS), np.float32)])
-    ids = np.concatenate([*all_ids, np.zeros((0, WINDOW), np.int64)])
-    net = train(table, np.where(ids < 0, len(table) - 1, ids), np.concatenate([*all_toxic, np.zeros(0)]))
-    model = Toxicity(*learn_evidence(texts(column), toxic), net, (1.0, 0.0))
-    if len(set(toxic.tolist())) < 2:
+        evidence = learn_evidence(rows.filter(pa.array(half != k)))
+        for batch in blocks(iter([rows.filter(pa.array(half == k))])):
+            block, label = texts(batch.column("text")), batch.column("label").to_numpy()
+            found = words(block, ALPHANUMERIC)
+            table, which = inputs(block, found, *evidence)
+            row, first = text_windows(found.bounds)
+            if not len(row):
+                continue
+            ids = window_words(first, row, found.bounds, which, len(table) - 1)
+            strength = table[ids, :2].max(axis=(1, 2))
+            strongest = np.lexsort((strength, row))[np.append(row[1:] != row[:-1], True)]
+            good = np.flatnonzero(label[row] == 0)
+            chosen = np.concatenate([strongest, draw.choice(good, min(len(good), len(strongest)), replace=False)])
+            # Only the words of chosen windows are kept.
+            used, ids = np.unique(ids[chosen], return_inverse=True)
+            tables.append(table[used])
+            windows.append(ids.reshape(-1, WINDOW) + held)
+            toxic.append(label[row[chosen]])
+            held += len(used)
+    table, ids = np.concatenate([*tables, np.zeros((1, INPUTS), np.float32)]), np.concatenate(windows)
+    # Every block has its own padding, all of it without input.
+    net = train(table, np.where(table[ids, 3] == 0, len(table) - 1, ids), np.concatenate(toxic))
+    model = Toxicity(*learn_evidence(rows), net, (1.0, 0.0))
+    label = rows.column("label").to_numpy()
+    if len(set(label.tolist())) < 2:
         return model._replace(scale=(0.0, -5.0))
-    worst = np.concatenate([worst_windows(model, b.column("text")) for b in blocks(iter(sample.select(["text"]).to_batches()))])
-    return model._replace(scale=_scale(worst, toxic))
+    worst = np.concatenate([worst_windows(model, b.column("text")) for b in blocks(iter([rows]))])
+    return model._replace(scale=_scale(worst, label))
 
 
 def _scale(worst: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
