@@ -33,11 +33,11 @@ def is_json_document(text) -> Column:
 
     Any JSON type counts (object, array, string, number, true, false, null);
     NaN and Infinity count as numbers. Empty text, bare words, truncated or
-    trailing text are false, and so is a null. The document itself is only
-    tokenized, never built into a value.
+    trailing text are false, and so is a null. The text is read as the first of
+    two array elements, so text that holds more than one value gives more.
     """
-    probe = F.from_json(_wrapped(as_col(text)), "struct<e: string>", STRICT_JSON)
-    return F.coalesce(probe["e"] == F.lit(_END_MARK), F.lit(False))
+    probe = F.from_json(F.concat(F.lit("["), as_col(text), F.lit("," + _END_JSON + "]")), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(probe) == 2) & (F.get(probe, 1) == F.lit(_END_MARK)), F.lit(False))
 
 
 def is_json_object(text) -> Column:

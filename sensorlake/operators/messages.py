@@ -58,7 +58,9 @@ def unpack_column_json(messages: DataFrame, value: str = "value", id_cols=("part
     parsed = messages.select(
         *ids, parse_wrapped_document(message_text(F.col(value)), "map<string,map<string,string>>").alias("_sl_doc")
     )
-    members = parsed.select(*ids, F.explode(document_value("_sl_doc")).alias("_sl_member", "_sl_cells"))
+    document = document_value("_sl_doc")
+    whole = F.when(F.forall(F.map_values(document), lambda cells: cells.isNotNull()), document)
+    members = parsed.select(*ids, F.explode(whole).alias("_sl_member", "_sl_cells"))
     cells = members.select(
         *ids,
         "_sl_member",

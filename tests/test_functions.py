@@ -93,3 +93,10 @@ def test_json_document_and_object(spark):
     got = {r.v: (r.d, r.o) for r in df.select("v", is_json_document("v").alias("d"), is_json_object("v").alias("o")).collect()}
     assert got.pop(None) == (False, False)
     assert got == cases
+
+
+def test_json_document_is_one_value(spark):
+    # Deliberately wrong documents, made up for the test: two values in one text.
+    cases = {'{"a":1},"b":2': False, '1,"x":2': False, "1,2": False, '{"a":1}': True, "[1, 2]": True, " 5 ": True, "null": True, "": False}
+    df = spark.createDataFrame([(t,) for t in cases], "t string").select("t", is_json_document("t").alias("v"))
+    assert {r.t: r.v for r in df.collect()} == cases

@@ -21,20 +21,19 @@ def col_values(df):
     return [r[0] for r in df.collect()]
 
 
-def test_literal_collection_maps(spark):
-    df = values(spark, [1, 2, 3, 3])
+def test_maps_and_folds_of_sensor_ids(spark):
+    df = values(spark, [40, -2, 17, 40, 0])
     x = F.col("x")
-    assert sorted(col_values(rel.filter_not_equal(df, "x", 1))) == [2, 3, 3]
-    assert sorted(col_values(rel.map_values(df, x + 1))) == [2, 3, 4, 4]
-    assert sorted(col_values(rel.map_to_array(df, [x, x + 5]))) == [[1, 6], [2, 7], [3, 8], [3, 8]]
-    assert sorted(col_values(rel.flat_map_values(df, [x, x + 5]))) == [1, 2, 3, 3, 6, 7, 8, 8]
-    assert rel.fold_sum(df, "x").first()[0] == 9
-    assert rel.reduce_sum(df, "x").first()[0] == 9
-    assert tuple(rel.sum_count_mean(df, "x").first()) == (9, 4, 2.25)
-    assert sorted(col_values(rel.take_ordered(df, 2, -x))) == [3, 3]
-    assert sorted(col_values(rel.top_k(df.select(x.cast("double").alias("x")), "x", 2))) == [3.0, 3.0]
-    assert dict(rel.count_by_value(df, "x").collect()) == {1: 1, 2: 1, 3: 2}
-    assert rel.count_rows(df).first()[0] == 4
+    assert sorted(col_values(rel.filter_not_equal(df, "x", 40))) == [-2, 0, 17]
+    assert sorted(col_values(rel.map_values(df, x * 2))) == [-4, 0, 34, 80, 80]
+    assert sorted(col_values(rel.map_to_array(df, [x, -x]))) == [[-2, 2], [0, 0], [17, -17], [40, -40], [40, -40]]
+    assert sorted(col_values(rel.flat_map_values(df.filter(x > 0), [x, -x]))) == [-40, -40, -17, 17, 40, 40]
+    assert rel.fold_sum(df, "x").first()[0] == rel.reduce_sum(df, "x").first()[0] == 95
+    assert tuple(rel.sum_count_mean(df, "x").first()) == (95, 5, 19.0)
+    assert sorted(col_values(rel.take_ordered(df, 2, x))) == [-2, 0]
+    assert sorted(col_values(rel.top_k(df.select(x.cast("double").alias("x")), "x", 3))) == [17.0, 40.0, 40.0]
+    assert dict(rel.count_by_value(df, "x").collect()) == {-2: 1, 0: 1, 17: 1, 40: 2}
+    assert rel.count_rows(df).first()[0] == 5
 
 
 def test_folds_on_empty_and_nulls(spark):
@@ -48,19 +47,20 @@ def test_folds_on_empty_and_nulls(spark):
 
 
 def test_set_operations_literal(spark):
-    a, b = values(spark, [1, 2, 3]), values(spark, [3, 4, 5])
-    assert sorted(col_values(sets.union_all(a, b))) == [1, 2, 3, 3, 4, 5]
-    assert col_values(sets.intersect_distinct(a, b)) == [3]
-    assert sorted(col_values(sets.subtract_rows(a, b))) == [1, 2]
+    a, b = values(spark, [12, 7, 7, 30]), values(spark, [30, 12, 12, 55])
+    assert sorted(col_values(sets.union_all(a, b))) == [7, 7, 12, 12, 12, 30, 30, 55]
+    assert sorted(col_values(sets.intersect_distinct(a, b))) == [12, 30]
+    assert sorted(col_values(sets.subtract_rows(a, b))) == [7, 7]
     left, right = values(spark, [1, 1, 2, 3, 3, None, None]), values(spark, [3, 4, None])
     assert sorted(col_values(sets.subtract_rows(left, right))) == [1, 1, 2]
     assert sorted(col_values(sets.distinct_rows(left)), key=str) == [1, 2, 3, None]
 
 
-def test_inner_join_literal(spark):
-    a = spark.createDataFrame([(1, "hello"), (2, "world"), (3, "x")], "key int, a string")
-    b = spark.createDataFrame([(1, "bar"), (2, "baz"), (4, "y")], "key int, b string")
-    assert sorted(tuple(r) for r in a.join(b, "key", "inner").collect()) == [(1, "hello", "bar"), (2, "world", "baz")]
+def test_inner_join_repeats_and_nulls(spark):
+    places = spark.createDataFrame([(7, "roof"), (7, "cellar"), (None, "lost"), (9, "yard")], "sensor int, place string")
+    grades = spark.createDataFrame([(7, 0), (7, 4), (None, 2), (11, 6)], "sensor int, grade int")
+    got = sorted(tuple(r) for r in places.join(grades, "sensor", "inner").collect())
+    assert got == [(7, "cellar", 0), (7, "cellar", 4), (7, "roof", 0), (7, "roof", 4)]
 
 
 def test_pair_with_values(spark):
