@@ -1,9 +1,9 @@
 """Encode texts to byte-level BPE identifiers and decode them again.
 
-Documents are taken in blocks. The distinct pieces of a block are merged once
-each by a Spark higher-order function that folds ranked merges over the piece's
-symbols, with the rank table as a literal. Every document's identifiers are then
-put together from its pieces, so nothing is shuffled.
+Documents are taken in blocks. The distinct pieces that a task has not met before
+are merged once each by a Spark higher-order function that folds ranked merges
+over the piece's symbols, with the rank table as a literal. Every document's
+identifiers are then put together from its pieces, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -30,29 +30,39 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 BUCKETS = 65_537
 # A fold copies the piece at each step. Longer pieces, such as pages of one repeated sign, are merged with a heap.
 FOLDED_BYTES = 400
+# A task forgets the pieces that it has met once they hold this many bytes, and merges them anew when they return.
+REMEMBERED_BYTES = 6_000_000
 
 
 class Ranks(NamedTuple):
-    """Byte strings by identifier, identifiers by byte string, and the mergeable pairs."""
+    """Identifiers by byte string, and the mergeable pairs."""
 
-    pieces: list[bytes]
     ids: dict[bytes, int]
     pairs: dict[tuple[int, int], tuple[int, int]]
 
 
+def _vocabulary_lines(vocabulary: str) -> Iterator[tuple[bytes, int]]:
+    return ((base64.b64decode(a), int(b)) for a, b in map(str.split, filter(None, vocabulary.splitlines())))
+
+
 @lru_cache(maxsize=1)
 def read_ranks(vocabulary: str) -> Ranks:
     """The vocabulary of lines ``base64 rank``; any pair whose joined bytes have a rank merges at that rank."""
-    ids = {base64.b64decode(a): int(b) for a, b in map(str.split, filter(None, vocabulary.splitlines()))}
-    pieces = [b""] * (max(ids.values()) + 1)
+    ids = dict(_vocabulary_lines(vocabulary))
     pairs = {}
     for piece, rank in ids.items():
-        pieces[rank] = piece
         for cut in range(1, len(piece)):
             left, right = ids.get(piece[:cut]), ids.get(piece[cut:])
             if left is not None and right is not None:
                 pairs[left, right] = (rank, rank)
-    return Ranks(pieces, ids, pairs)
+    return Ranks(ids, pairs)
+
+
+@lru_cache(maxsize=1)
+def read_pieces(vocabulary: str) -> list[bytes]:
+    """The byte string of every identifier, empty where an identifier is free."""
+    by_id = {rank: piece for piece, rank in _vocabulary_lines(vocabulary)}
+    return [by_id.get(i, b"") for i in range(max(by_id) + 1)]
 
 
 def rank_table(pairs: dict[tuple[int, int], tuple[int, int]]) -> Column:
@@ -106,70 +116,95 @@ def _decoded(token_ids: pa.Array, pieces: list[bytes]) -> pa.Array:
     return pa.array([b"".join(map(pieces.__getitem__, x)) for x in ids], pa.binary())
 
 
-def encode(docs: DataFrame, path: str, column: str = "text", back: bool = False) -> DataFrame:
+def _packed(batch: pa.RecordBatch) -> bytes:
+    """The batch as compressed bytes, small enough for many of them to wait in one Arrow batch."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(value: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(value.as_buffer()).read_next_batch()
+
+
+def encode(docs: DataFrame, path: str, column: str = "text", back: bool = False, keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``token_ids``: identifiers as little-endian unsigned 32-bit integers, without special tokens.
 
     With ``back``, ``decoded`` holds the bytes that the identifiers stand for, as
-    ``decode`` gives them. ``path`` names a vocabulary file that the driver can
+    ``decode`` gives them. ``keep`` names the columns of ``docs`` to return
+    (default: all). ``path`` names a vocabulary file that the driver can
     read. Null and empty texts give empty values. Columns of ``docs`` named like
     the results are replaced.
     """
     with open(path, encoding="ascii") as file:
         vocabulary = file.read()
     added = ["token_ids", "decoded"][: 1 + back]
-    fields = [docs.schema[c] for c in docs.columns if c not in added]
+    fields = [docs.schema[c] for c in keep or docs.columns if c not in added]
     names = [f.name for f in fields]
-    cut_schema = "rows binary, pieces array<int>, ends array<int>, fixed array<array<bigint>>, open array<array<bigint>>"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = read_ranks(vocabulary)
+        met: dict[int, int] = {}
+        held = 0
         for batch in blocks(batches, column):
+            if held > REMEMBERED_BYTES:
+                met.clear()
+                held = 0
             block = texts(batch.column(column))
             raw, start = block.data.tobytes(), piece_starts(block)
             end = np.append(start[1:], len(raw))[: len(start)]
-            _, example, which = np.unique(fingerprints(block.data, start, end), return_index=True, return_inverse=True)
-            fixed, left, place = [], [], np.zeros(len(example), np.int64)
-            for i, (a, b) in enumerate(zip(start[example].tolist(), end[example].tolist(), strict=True)):
-                piece = raw[a:b]
-                known = ranks.ids.get(piece)
-                if known is None and b - a <= FOLDED_BYTES:
-                    left.append([ranks.ids[raw[x : x + 1]] for x in range(a, b)])
-                    place[i] = -len(left)
-                    continue
+            code, example, which = np.unique(fingerprints(block.data, start, end), return_index=True, return_inverse=True)
+            place = np.fromiter((met.get(c, -1) for c in code.tolist()), np.int32, len(code))
+            new = np.flatnonzero(place < 0)
+            fixed, left, is_left = [], [], np.zeros(len(new), bool)
+            for i, (a, b) in enumerate(zip(start[example[new]].tolist(), end[example[new]].tolist(), strict=True)):
+                known = ranks.ids.get(raw[a:b])
                 symbols = [known] if known is not None else [ranks.ids[raw[x : x + 1]] for x in range(a, b)]
-                merge(symbols, ranks.pairs)
-                fixed.append([s for s in symbols if s is not None])
-                place[i] = len(fixed)
-            rows = batch.select(names)
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, rows.schema) as out:
-                out.write_batch(rows)
-            lists = pa.list_(pa.list_(pa.int64()))
+                is_left[i] = known is None and b - a <= FOLDED_BYTES
+                if is_left[i]:
+                    left.append(symbols)
+                else:
+                    merge(symbols, ranks.pairs)
+                    fixed.append([s for s in symbols if s is not None])
+            # Pieces are numbered in the order in which the other side gets them: first the finished ones, then the merged.
+            ordered = np.concatenate([new[~is_left], new[is_left]])
+            before = len(met)
+            place[ordered] = np.arange(before, before + len(ordered))
+            met.update(zip(code[ordered].tolist(), place[ordered].tolist(), strict=True))
+            held += int((end - start)[example[new]].sum())
+            work = pa.RecordBatch.from_arrays(
+                [pa.array([before]), pa.array([place[which]], pa.list_(pa.int32())),
+                 pa.array([np.searchsorted(start, block.offsets)], pa.list_(pa.int32())), pa.array([fixed], pa.list_(pa.list_(pa.int64())))],
+                names=["before", "pieces", "ends", "fixed"],
+            )
             yield pa.RecordBatch.from_arrays(
-                [pa.array([sink.getvalue().to_pybytes()], pa.binary()), pa.array([place[which]], pa.list_(pa.int32())),
-                 pa.array([np.searchsorted(start, block.offsets)], pa.list_(pa.int32())), pa.array([fixed], lists), pa.array([left], lists)],
-                names=["rows", "pieces", "ends", "fixed", "open"],
+                [pa.array([_packed(batch.select(names))], pa.binary()), pa.array([_packed(work)], pa.binary()), pa.array([left], pa.list_(pa.list_(pa.int64())))],
+                names=["rows", "work", "open"],
             )
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Identifiers of the pieces that the task has met, end to end. Blocks arrive in the order in which ``cut`` gave them.
+        ids, ends = np.zeros(0, "<u4"), np.zeros(1, np.int64)
         for batch in batches:
             for i in range(len(batch)):
-                value = {c: batch.column(c)[i] for c in batch.schema.names}
-                lists = pa.concat_arrays([value["fixed"].values, value["merged"].values])
-                ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
-                place = value["pieces"].values.to_numpy()
-                chosen = np.where(place > 0, place - 1, len(value["fixed"].values) - place - 1)
-                ids, to = _ragged(lists.flatten().to_numpy().astype("<u4"), ends, chosen)
-                size = (to[value["ends"].values.to_numpy()] * 4).astype(np.int32)
-                tokens = pa.Array.from_buffers(pa.binary(), len(size) - 1, [None, pa.py_buffer(size), pa.py_buffer(ids)])
-                for rows in pa.ipc.open_stream(value["rows"].as_buffer()):
-                    values = [tokens, _decoded(tokens, read_ranks(vocabulary).pieces)] if back else [tokens]
-                    yield pa.RecordBatch.from_arrays([*rows.columns, *values], names=[*names, *added])
+                rows, work = _unpacked(batch.column("rows")[i]), _unpacked(batch.column("work")[i])
+                before = work.column("before")[0].as_py()
+                ids, ends = ids[: ends[before]], ends[: before + 1]
+                for lists in (work.column("fixed")[0].values, batch.column("merged")[i].values):
+                    size = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+                    ends = np.concatenate([ends, ends[-1] + np.cumsum(size)])
+                    ids = np.concatenate([ids, lists.flatten().to_numpy().astype("<u4")])
+                found, to = _ragged(ids, ends, work.column("pieces")[0].values.to_numpy())
+                size = (to[work.column("ends")[0].values.to_numpy()] * 4).astype(np.int32)
+                tokens = pa.Array.from_buffers(pa.binary(), len(size) - 1, [None, pa.py_buffer(size), pa.py_buffer(found)])
+                values = [tokens, _decoded(tokens, read_pieces(vocabulary))] if back else [tokens]
+                yield pa.RecordBatch.from_arrays([*rows.columns, *values], names=[*names, *added])
 
     table = rank_table(read_ranks(vocabulary).pairs)
     # As a lambda's argument the table stands in the plan once, not at every use.
     folded = F.get(F.transform(F.array(table), lambda ranks: F.transform("open", lambda s: fold_merges(s, ranks))), 0)
-    merged = docs.mapInArrow(cut, cut_schema).select("rows", "pieces", "ends", "fixed", folded.alias("merged"))
+    merged = docs.mapInArrow(cut, "rows binary, work binary, open array<array<bigint>>").select("rows", "work", folded.alias("merged"))
     return merged.mapInArrow(join, T.StructType([*fields, *(T.StructField(c, T.BinaryType()) for c in added)]))
 
 
@@ -183,7 +218,7 @@ def decode(docs: DataFrame, path: str) -> DataFrame:
     names = [c for c in docs.columns if c != "decoded"]
 
     def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = read_ranks(vocabulary).pieces
+        pieces = read_pieces(vocabulary)
         for batch in batches:
             decoded = _decoded(batch.column("token_ids"), pieces)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), decoded], names=[*names, "decoded"])
@@ -198,7 +233,7 @@ def document_round_trips(spark: SparkSession, data_dir: str, folder: str | None
     """
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return encode(docs, path, back=True).select(
+    return encode(docs, path, back=True, keep=["doc_id"]).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
