@@ -14,6 +14,8 @@ _DECIMAL_TEXT = r"^\s*(-?[0-9]+)(?:\.[0-9]+)?\s*$"
 # The wall-clock text layout of prepared readings: seconds, optionally milliseconds.
 _WALL_CLOCK_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?$"
 _WALL_CLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSS]X"
+# Timestamps count microseconds in 64 bits.
+_MOST_MILLIS = (2**63 - 1) // 1000
 
 
 
@@ -59,8 +61,9 @@ def utc_day(c) -> Column:
 
 
 def epoch_millis_to_utc_wall_clock(c) -> Column:
-    """Epoch milliseconds to the UTC wall clock as ``timestamp_ntz``."""
-    return F.timestamp_add("MILLISECOND", as_col(c).cast("bigint"), _epoch_ntz())
+    """Epoch milliseconds to the UTC wall clock as ``timestamp_ntz``; null beyond the range of timestamps."""
+    millis = as_col(c).cast("bigint")
+    return F.when(millis.between(-_MOST_MILLIS, _MOST_MILLIS), F.timestamp_add("MILLISECOND", millis, _epoch_ntz()))
 
 
 def wall_clock_to_epoch_millis(c) -> Column:

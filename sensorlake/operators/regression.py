@@ -8,7 +8,7 @@ cross-products in one pass and the driver solves a 7x7 system.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from sensorlake.schemas import FEATURES, LABEL
 
 SPLIT_SEED = 49
 TRAIN_FRACTION = 0.7
+TIME = "ts"
+_SINCE = "_sl_since"
 
 
 def train_validation_split(df: DataFrame, seed: int = SPLIT_SEED, fraction: float = TRAIN_FRACTION) -> tuple[DataFrame, DataFrame]:
@@ -42,11 +44,16 @@ def assemble_features(df: DataFrame, features: list[str] = FEATURES, out: str =
     return VectorAssembler(inputCols=features, outputCol=out).transform(df)
 
 
-def regression_pipeline(features: list[str] = FEATURES, label: str = LABEL, max_iter: int = 10) -> Pipeline:
-    """Vector assembly followed by least-squares linear regression."""
+def regression_pipeline(features: list[str] = FEATURES, label: str = LABEL, max_iter: int = 10, origin: int = 0) -> Pipeline:
+    """Vector assembly followed by least-squares linear regression.
+
+    Times enter as seconds since ``origin``. Epoch seconds are so large beside
+    their spread over an hour or a day that their squares would lose it.
+    """
     return Pipeline(
         stages=[
-            VectorAssembler(inputCols=features, outputCol="features"),
+            SQLTransformer(statement=f"SELECT *, {TIME} - {origin} AS {_SINCE} FROM __THIS__"),
+            VectorAssembler(inputCols=[_SINCE if f == TIME else f for f in features], outputCol="features"),
             LinearRegression(
                 featuresCol="features",
                 labelCol=label,
@@ -65,7 +72,9 @@ def regression_pipeline(features: list[str] = FEATURES, label: str = LABEL, max_
 
 
 def fit_model(train: DataFrame, features: list[str] = FEATURES, label: str = LABEL) -> PipelineModel:
-    return regression_pipeline(features, label).fit(train)
+    """Fit on ``train``, with its mean time as the origin of times."""
+    origin = round(train.agg(F.avg(TIME)).first()[0] or 0)
+    return regression_pipeline(features, label, origin=origin).fit(train)
 
 
 def linear_stage(model: PipelineModel) -> LinearRegressionModel:
@@ -89,16 +98,20 @@ def load_model(path: str) -> PipelineModel:
 
 
 def coefficients(spark: SparkSession, model: PipelineModel, features: list[str] = FEATURES) -> DataFrame:
-    """One row per term (each feature, then ``intercept``) with its coefficient."""
+    """One row per term (each feature, then ``intercept``) with its coefficient.
+
+    The intercept is that of the formula over epoch seconds: the prediction where every feature is zero.
+    """
     lr = linear_stage(model)
     rows = [(f, float(c)) for f, c in zip(features, lr.coefficients.toArray())]
-    rows.append(("intercept", float(lr.intercept)))
+    zero = spark.createDataFrame([(0.0,) * len(features)], ", ".join(f"{f} double" for f in features))
+    rows.append(("intercept", score(model, zero).first().prediction))
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Append ``prediction``: the linear formula, neither rounded nor clamped."""
-    return model.transform(df).drop("features")
+    return model.transform(df).drop("features", _SINCE)
 
 
 def evaluate(scored: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:
@@ -120,5 +133,5 @@ def evaluate(scored: DataFrame, label: str = LABEL, prediction: str = "predictio
         "rows",
         F.sqrt("_sl_mse").alias("rmse"),
         F.col("_sl_mae").alias("mae"),
-        (F.lit(1.0) - F.col("_sl_sse") / F.col("_sl_sst")).alias("r2"),
+        (F.lit(1.0) - F.try_divide("_sl_sse", "_sl_sst")).alias("r2"),
     )

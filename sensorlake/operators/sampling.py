@@ -10,27 +10,37 @@ from pyspark.sql import functions as F
 from sensorlake.operators.indexing import index_within_groups
 
 
-def sample_fraction(df: DataFrame, fraction: float, seed: int, with_replacement: bool = False) -> DataFrame:
-    """Keep each row independently with probability ``fraction`` (Bernoulli); seeded."""
+# Names a row of a file for good, however the file is split into tasks.
+FILE_ROW = ["_metadata.file_name", "_metadata.row_index"]
+
+
+def sample_fraction(
+    df: DataFrame, fraction: float, seed: int, with_replacement: bool = False, identity: list[str] | None = None
+) -> DataFrame:
+    """Keep each row independently with probability ``fraction`` (Bernoulli); seeded.
+
+    With ``identity``, columns that tell rows apart (``FILE_ROW`` for rows read
+    from files), the same seed keeps the same rows whatever the partitioning.
+    Without it, or with replacement, the draw follows the partitions.
+    """
+    if identity and not with_replacement:
+        return df.where(hash_unit(identity, seed) < fraction)
     return df.sample(withReplacement=with_replacement, fraction=fraction, seed=seed)
 
 
-def sample_exact(df: DataFrame, n: int, seed: int, merge_limit: int = 100_000) -> DataFrame:
+def sample_exact(df: DataFrame, n: int, seed: int, identity: list[str] | None = None) -> DataFrame:
     """Exactly ``min(n, rows)`` rows drawn uniformly without replacement.
 
-    Every row draws a seeded uniform key and the ``n`` smallest keys win, so
-    every set of ``n`` rows is equally likely. Up to ``merge_limit`` rows, each
-    task keeps its own top ``n`` before one merge. Beyond it, no task gathers
-    ``n`` rows: a key threshold chosen from the row count keeps slightly more
-    than ``n`` candidates (widened until enough survive), and the candidates
-    are ranked by the range-partitioned numbering, keeping ranks below ``n``.
+    Every row draws a seeded uniform key, from ``identity`` as in
+    ``sample_fraction``, and the ``n`` smallest keys win. A key threshold chosen
+    from the row count keeps slightly more than ``n`` candidates (widened until
+    enough survive), which are ranked by the range-partitioned numbering, so no
+    task gathers ``n`` rows.
     """
-    keyed = df.withColumn("_sl_key", F.rand(seed))
-    if n <= merge_limit:
-        return keyed.orderBy("_sl_key").limit(n).drop("_sl_key")
     total = df.count()
     if total <= n:
         return df
+    keyed = df.withColumn("_sl_key", hash_unit(identity, seed) if identity else F.rand(seed))
     cut = min(1.0, (n + 10.0 * math.sqrt(n) + 100.0) / total)
     candidates = keyed.where(F.col("_sl_key") < cut)
     while cut < 1.0 and candidates.count() < n:

@@ -134,12 +134,12 @@ ORDER BY temperature DESC LIMIT 10
 
 def archive_sample(spark: SparkSession, data_dir: str, fraction: float = 0.5, seed: int = 49) -> DataFrame:
     """A seeded Bernoulli sample of the archived readings, without replacement."""
-    return sampling.sample_fraction(archive(spark, data_dir), fraction, seed)
+    return sampling.sample_fraction(archive(spark, data_dir), fraction, seed, identity=sampling.FILE_ROW)
 
 
 def archive_exact_sample(spark: SparkSession, data_dir: str, n: int = 1, seed: int = 49) -> DataFrame:
     """Exactly ``n`` archived readings drawn uniformly without replacement."""
-    return sampling.sample_exact(archive(spark, data_dir), n, seed)
+    return sampling.sample_exact(archive(spark, data_dir), n, seed, identity=sampling.FILE_ROW)
 
 
 def sensor_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,7 +324,7 @@ def record_sensor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropDuplicates(["partition", "offset"])
         .where(~F.col("malformed") & F.col("sensor_id").isNotNull())
     )
-    usable = F.col("timestamp") <= F.col("_sl_broker") + F.expr("INTERVAL 1 DAY")
+    usable = F.unix_micros("timestamp") <= F.unix_micros("_sl_broker") + 86_400_000_000
     day = F.when(usable, utc_day("timestamp"))
     sent = records.groupBy(day.alias("day"), "sensor_id").agg(F.count(F.lit(1)).alias("records"))
     archived = (

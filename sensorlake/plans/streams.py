@@ -6,25 +6,25 @@ returns the sink it wrote, read back as a batch table.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.schemas import RECORD_SCHEMA
 from sensorlake.session import fresh_dir
-from sensorlake.sources.tables import read_if_exists, table_path
+from sensorlake.sources.tables import read_if_exists, read_table, table_path
 from sensorlake.streaming import landing
 
 LANDED_SCHEMA = "day date, partition int, offset bigint, value string"
 LANDED_COLUMNS = ["day", "partition", "offset", "value"]
 
 
-def topic_source(data_dir: str, table: str) -> tuple[str, str | None]:
-    """Where to stream a table from: its folder, or the data folder filtered to its single file."""
+def topic_source(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A pattern that matches just the table's path: Spark streams it alike whether it is a file or a folder.
+
+    Raises when the table does not exist.
+    """
+    read_table(spark, data_dir, table)
     path = table_path(data_dir, table)
-    if "://" in path or os.path.isdir(path):
-        return path, None
-    return data_dir, os.path.basename(path)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def _read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -45,10 +45,10 @@ def land_raw(spark: SparkSession, data_dir: str, work: str | None = None, topic_
     Streams the data folder's ``batch_messages`` table, or ``topic_dir`` (every file in it) when given.
     """
     work = work or fresh_dir(spark, "land-raw")
-    source, glob = (topic_dir, None) if topic_dir else topic_source(data_dir, "batch_messages")
+    source = topic_dir or topic_source(spark, data_dir, "batch_messages")
     _run(
         landing.land_raw_messages(
-            spark, source, f"{work}/raw", f"{work}/quarantine", f"{work}/checkpoint", glob=glob
+            spark, source, f"{work}/raw", f"{work}/quarantine", f"{work}/checkpoint"
         )
     )
     return _read_sink(spark, f"{work}/raw", LANDED_SCHEMA).select(*LANDED_COLUMNS)
@@ -57,15 +57,15 @@ def land_raw(spark: SparkSession, data_dir: str, work: str | None = None, topic_
 def latest_per_day(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The last valid batch message of each arrival day."""
     work = work or fresh_dir(spark, "latest-per-day")
-    source, glob = topic_source(data_dir, "batch_messages")
-    _run(landing.keep_latest_per_day(spark, source, f"{work}/latest", f"{work}/checkpoint", glob=glob))
+    source = topic_source(spark, data_dir, "batch_messages")
+    _run(landing.keep_latest_per_day(spark, source, f"{work}/latest", f"{work}/checkpoint"))
     return _read_sink(spark, f"{work}/latest", LANDED_SCHEMA).select(*LANDED_COLUMNS)
 
 
 def records_to_parquet(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The record topic decoded and appended to a Parquet archive: ``sensor_id, temperature, humidity, timestamp``."""
     work = work or fresh_dir(spark, "record-archive")
-    source, glob = topic_source(data_dir, "record_messages")
-    _run(landing.archive_records(spark, source, f"{work}/archive", f"{work}/checkpoint", glob=glob))
+    source = topic_source(spark, data_dir, "record_messages")
+    _run(landing.archive_records(spark, source, f"{work}/archive", f"{work}/checkpoint"))
     archived = "partition int, offset bigint, " + RECORD_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " ")
     return _read_sink(spark, f"{work}/archive", archived).select("sensor_id", "temperature", "humidity", "timestamp")

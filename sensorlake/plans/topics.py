@@ -16,7 +16,7 @@ from sensorlake.functions.grading import air_quality_grade
 from sensorlake.functions.parsing import utc_day, wall_clock_to_epoch_millis
 from sensorlake.operators.messages import parse_records, unpack_column_json, with_validity
 from sensorlake.session import fresh_dir
-from sensorlake.sinks import write_daily_csv
+from sensorlake.sinks import write_day_csv
 from sensorlake.schemas import PREPARED_CSV_SCHEMA, READING_COLUMNS
 from sensorlake.sources.tables import read_table, spread_narrow
 
@@ -113,7 +113,8 @@ def prepare_day_from_messages(messages: DataFrame, day: dt.date | str, root: str
 
     Selects messages whose broker time falls on UTC ``day`` (a range filter
     pushed into the scan), unpacks them into typed readings, and writes them
-    as CSV with a header under ``root/day=<day>``, replacing that day only.
+    as CSV with a header under ``root/day=<day>``, replacing that day only, also when no message
+    gives a row.
     Raises when the day has no raw message. Returns the rows read back from
     the written CSV.
     """
@@ -123,13 +124,13 @@ def prepare_day_from_messages(messages: DataFrame, day: dt.date | str, root: str
     if not raw.select("offset").head(1):
         raise ValueError(f"no raw batch message arrived on {day.isoformat()}")
     readings = unpack_column_json(spread_narrow(raw.select("partition", "offset", "value"))).select(*READING_COLUMNS)
-    write_daily_csv(readings.withColumn("day", F.lit(day)), root)
+    folder = write_day_csv(readings, root, day.isoformat())
     spark = messages.sparkSession
     return (
         spark.read.schema(PREPARED_CSV_SCHEMA)
         .option("header", True)
         .option("timestampNTZFormat", TIMESTAMP_MS)
-        .csv(f"{root}/day={day.isoformat()}")
+        .csv(folder)
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,9 +35,9 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """Parquet files at ``path`` read with ``schema``, or None when nothing was written there yet."""
     try:
         df = spark.read.schema(schema).parquet(path)
-        df.limit(1).collect()
+        df.columns  # a remote session looks for the path only now
         return df
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise

@@ -88,7 +88,9 @@ def append_to_topic(
     A keyed message goes to ``pmod(hash(key), partitions)``, so one sensor's
     messages stay in order in one partition; a keyless one is spread by a
     hash of its value. ``order_cols`` fix the offset order within a
-    partition. The broker time of every message is the publish time. Returns
+    partition; ties follow a hash of the value, so sorting never samples message
+    text into the driver. The end offsets are logged before the messages are
+    written: a stopped publish leaves a gap, never an offset used twice. The broker time of every message is the publish time. Returns
     the whole topic folder as a lazy read. ``published_at`` sets the broker
     time (default: the query's current time).
     """
@@ -104,7 +106,7 @@ def append_to_topic(
     if key is not None:
         spread = F.when(F.col("key").isNotNull(), F.xxhash64("key")).otherwise(F.xxhash64("value"))
     placed = placed.withColumn("partition", F.pmod(spread, F.lit(partitions)).cast("int"))
-    ordered = index_within_groups(placed, ["partition"], list(order_cols or []) + ["value"], "_sl_idx")
+    ordered = index_within_groups(placed, ["partition"], [*(order_cols or []), F.xxhash64("value")], "_sl_idx")
     # One row per partition: fixed before writing, so the write and the end-offset log agree.
     current = next_offsets(spark, topic_dir)
     known = [(r.partition, r._sl_next) for r in current.collect()] if current is not None else []
@@ -123,13 +125,13 @@ def append_to_topic(
         (F.lit(published_at) if published_at is not None else F.current_timestamp()).alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
-    out.write.mode("append").parquet(topic_dir)
     ends = out.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
     if nxt is not None:
         ends = ends.unionByName(nxt.withColumnRenamed("_sl_next", "next_offset"))
     ends.groupBy("partition").agg(F.max("next_offset").alias("next_offset")).write.mode("append").parquet(
         f"{topic_dir.rstrip('/')}/{LOG_END}"
     )
+    out.write.mode("append").parquet(topic_dir)
     return read_topic(spark, topic_dir)
 
 

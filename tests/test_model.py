@@ -33,7 +33,8 @@ def test_coefficients_are_least_squares(spark, trained):
     lr = reg.linear_stage(reg.load_model(trained.model_path))
     got = lr.coefficients.toArray()
     assert np.allclose(got, sol[:-1], rtol=1e-6, atol=1e-12)
-    assert abs(lr.intercept - (sol[-1] - origin @ sol[:-1])) < 1e-4
+    terms = {r.term: r.coefficient for r in reg.coefficients(spark, trained.model).collect()}
+    assert abs(terms["intercept"] - (sol[-1] - origin @ sol[:-1])) < 1e-4
 
 
 def test_split_is_disjoint_and_complete(spark, sf001, trained):
@@ -50,12 +51,12 @@ def test_split_is_disjoint_and_complete(spark, sf001, trained):
 
 def test_reloaded_model_scores_identically(spark, trained):
     model = reg.load_model(trained.model_path)
-    lr = reg.linear_stage(model)
+    terms = {r.term: r.coefficient for r in reg.coefficients(spark, model).collect()}
     rows = spark.read.parquet(trained.validation_path)
     scored = reg.score(model, rows)
-    formula = F.lit(lr.intercept)
-    for f, c in zip(FEATURES, lr.coefficients.toArray()):
-        formula = formula + F.lit(float(c)) * F.col(f).cast("double")
+    formula = F.lit(terms["intercept"])
+    for f in FEATURES:
+        formula = formula + F.lit(terms[f]) * F.col(f).cast("double")
     diff = scored.select(F.max(F.abs(F.col("prediction") - formula))).first()[0]
     assert diff < 1e-6
 
@@ -107,3 +108,15 @@ def test_libsvm_scores_with_linear_formula(spark, sf001, trained):
     assert out.columns == ["label", "prediction"]
     assert out.count() == spark.read.parquet(f"{sf001}/libsvm_lines.parquet").where(F.trim("value") != "").count()
     assert isinstance(row.prediction, float) and lr.intercept is not None
+
+
+@pytest.mark.parametrize("span", [60, 3_600, 2_592_000])
+def test_time_coefficient_over_short_and_long_spans(spark, span):
+    rng = np.random.default_rng(span)
+    x = np.column_stack([1_770_000_000 + rng.integers(0, span, 400), rng.integers(0, 100, (400, len(FEATURES) - 1))])
+    y = np.round((x[:, 0] - 1_770_000_000) * 6 / span + rng.normal(0, 0.5, 400)).astype(int)
+    rows = [(*map(int, a), int(b)) for a, b in zip(x, y)]
+    df = spark.createDataFrame(rows, ", ".join(f"{f} bigint" for f in [*FEATURES, "air_quality"]))
+    sol, *_ = np.linalg.lstsq(np.column_stack([x - x.mean(axis=0), np.ones(400)]), y, rcond=None)
+    terms = {r.term: r.coefficient for r in reg.coefficients(spark, reg.fit_model(df)).collect()}
+    assert np.allclose([terms[f] for f in FEATURES], sol[:-1], rtol=1e-6, atol=1e-12)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sensorlake.operators import relational as rel
 from sensorlake.operators import sets
 from sensorlake.operators.indexing import index_within_groups, replicate_rows
-from sensorlake.operators.sampling import hash_split, sample_exact, sample_fraction
+from sensorlake.operators.sampling import FILE_ROW, hash_split, sample_exact, sample_fraction
 
 
 def values(spark, xs, t="bigint"):
@@ -113,10 +113,22 @@ def test_sampling_properties(spark):
 
 def test_sample_exact_distributed_path(spark):
     df = spark.range(5000).withColumn("v", F.col("id") % 13).repartition(6)
-    a = sample_exact(df, 700, 11, merge_limit=10)
+    a = sample_exact(df, 700, 11)
     rows = [tuple(r) for r in a.collect()]
     assert len(rows) == 700 and len(set(rows)) == 700
     assert a.join(df, ["id", "v"], "left_anti").count() == 0
-    assert sample_exact(df, 6000, 11, merge_limit=10).count() == 5000
-    small = sample_exact(df, 700, 11)
-    assert small.count() == 700
+    assert sample_exact(df, 6000, 11).count() == 5000
+
+
+def test_samples_do_not_depend_on_file_splits(spark, tmp_path):
+    spark.range(20_000).repartition(3).write.parquet(str(tmp_path / "rows"))
+    found = []
+    for size in ("8k", "64m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            df = spark.read.parquet(str(tmp_path / "rows"))
+            found.append([sorted(col_values(s)) for s in (sample_fraction(df, 0.1, 4, identity=FILE_ROW), sample_exact(df, 50, 4, FILE_ROW))])
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found[0] == found[1]
+    assert 1_700 < len(found[0][0]) < 2_300 and len(found[0][1]) == 50
