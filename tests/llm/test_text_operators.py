@@ -125,3 +125,14 @@ def test_toxicity_learns_an_insult():
     model = toxicity.fit_toxicity(pa.table({"text": texts, "label": [k % 2 for k in range(200)]}))
     odds = toxicity.worst_windows(model, pa.array(["w1 zork w2", "w1 w2 w3", None, "", "w1 " * 500 + "zorks"])) + model.scale[1]
     assert (odds > 0).tolist() == [True, False, False, False, True]
+
+
+@pytest.mark.parametrize("remembered", [100, 6_000_000])
+def test_encoding_over_many_blocks_of_one_task(spark, monkeypatch, remembered):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_BYTES", remembered)
+    path = tokenizer(byte_bpe.VOCABULARY)
+    rows = [(i, " ".join(f"zq{(i * 7 + j) % 90}xqvk{'w' * (j % 5)}" for j in range(50_000))) for i in range(3)]
+    docs = spark.createDataFrame([*rows, (3, rows[0][1])], "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r for r in byte_bpe.encode(docs, path, back=True, keep=["doc_id"]).collect()}
+    assert all(bytes(found[i].decoded).decode() == text for i, text in rows)
+    assert found[0].token_ids == found[3].token_ids
