@@ -32,8 +32,8 @@ def index_within_groups(
 
     Rows are range-partitioned on (group, order) so a hot group spreads over
     many tasks. Each task numbers its rows; a table with one row per (task,
-    group) pair -- at most tasks + groups rows, so it is broadcast -- gives
-    each task the count of earlier rows of the group. Ties in ``order_cols``
+    group) pair -- at most tasks + groups rows, broadcast by Spark only while small --
+    gives each task the count of earlier rows of the group. Ties in ``order_cols``
     are numbered in any order.
 
     The numbered rows are written once as Parquet to a fresh folder under
@@ -72,7 +72,7 @@ def index_within_groups(
     cond = F.col("_sl_task") == F.col("_sl_r_task")
     for i, c in enumerate(group_cols):
         cond = cond & F.col(c).eqNullSafe(F.col(f"_sl_r_{i}"))
-    joined = tagged.join(F.broadcast(runs), cond, "inner")
+    joined = tagged.join(runs, cond, "inner")
     return joined.withColumn(
         index_col, (F.col("_sl_base") + F.col("_sl_pos") - F.col("_sl_first")).cast("bigint")
     ).drop("_sl_task", "_sl_pos", "_sl_first", "_sl_base", "_sl_r_task", *[f"_sl_r_{i}" for i in range(len(group_cols))])

@@ -39,7 +39,7 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
 
 def test_top_k_avoids_full_sort(spark, sf0001):
     assert "TakeOrderedAndProject" in plan(archive.hottest_temperatures(spark, sf0001))
-    assert "TakeOrderedAndProject" in plan(archive.archive_exact_sample(spark, sf0001))
+    assert "SinglePartition" not in plan(archive.archive_exact_sample(spark, sf0001))
 
 
 def test_day_grade_frame_has_no_join(spark, sf0001):
