@@ -28,6 +28,8 @@ from sensorlake.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 BUCKETS = 65_537
+# Added to identifiers in lists that also hold ranks; larger than any rank.
+SYMBOL = 1 << 20
 # A fold copies the piece at each step. Longer pieces, such as pages of one repeated sign, are merged with a heap.
 FOLDED_BYTES = 400
 # A task forgets the pieces that it has met once they hold this many bytes, and merges them anew when they return.
@@ -65,42 +67,61 @@ def read_pieces(vocabulary: str) -> list[bytes]:
     return [by_id.get(i, b"") for i in range(max(by_id) + 1)]
 
 
+@lru_cache(maxsize=1)
+def byte_ranks(vocabulary: str) -> tuple[np.ndarray, np.ndarray]:
+    """The identifier of every single byte, and the rank of every pair of bytes (-1: they don't merge)."""
+    ids, pairs = read_ranks(vocabulary)
+    single = np.array([ids[bytes([i])] for i in range(256)])
+    return single, np.array([[pairs.get((a, b), (-1,))[0] for b in single.tolist()] for a in single.tolist()])
+
+
 def rank_table(pairs: dict[tuple[int, int], tuple[int, int]]) -> Column:
     """The mergeable pairs as a literal: buckets of short maps, because Spark reads a map from end to end."""
     buckets: list[dict[int, int]] = [{} for _ in range(BUCKETS)]
     for (left, right), (rank, _) in pairs.items():
-        key = (left << 20) + right
+        key = ((left + SYMBOL) << 21) + right + SYMBOL
         buckets[key % BUCKETS][key] = rank
     return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,bigint>>").cast("array<map<bigint,bigint>>")
 
 
-def fold_merges(symbols: Column, table: Column) -> Column:
-    """``symbols`` after all merges: each step joins the neighbours of lowest rank, the leftmost if several.
+def chains(data: np.ndarray, start: np.ndarray, end: np.ndarray, single: np.ndarray, pair: np.ndarray) -> pa.Array:
+    """Each byte string as a list: null, then every symbol plus ``SYMBOL`` and the rank of its merge with the next one."""
+    size = end - start
+    first = np.cumsum(size) - size
+    byte = data[np.repeat(start - first, size) + np.arange(size.sum())]
+    place = 2 * np.arange(len(byte)) + np.repeat(np.arange(len(size)), size) + 1
+    value = np.full(2 * len(byte) + len(size), -1)
+    value[place] = single[byte] + SYMBOL
+    value[place[:-1] + 1] = pair[byte[:-1], byte[1:]]
+    value[(place + 1)[first + size - 1]] = -1
+    ends = np.append(0, np.cumsum(2 * size + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, pa.array(value, mask=value < 0))
+
 
-    The folded state holds the symbols behind a null and, for each, the rank of
-    its merge with the next one, so that a step looks up only two new ranks.
+def fold_merges(chain: Column, table: Column) -> Column:
+    """The symbols of ``chain`` after all merges: each step joins the neighbours of lowest rank, the leftmost if several.
+
+    Symbols are larger than any rank, so the smallest value of the list is the
+    next merge, or a symbol once nothing merges. A step looks up only the ranks
+    of the new symbol with its two neighbours.
     """
 
     def rank(left: Column, right: Column) -> Column:
-        key = F.shiftleft(left, 20) + right
+        key = F.shiftleft(left, 21) + right
         return F.try_element_at(F.get(table, (key % BUCKETS).cast("int")), key)
 
     def step(state: Column, _: Column) -> Column:
-        ids, ranks = state.getField("ids"), state.getField("ranks")
-
         def joined(at: Column) -> Column:
-            new = F.get(ranks, at - 1)
-            around = F.array(rank(F.get(ids, at - 2), new), rank(new, F.get(ids, at + 1)))
-            after = F.concat(F.slice(ids, 1, at - 1), F.array(new), F.slice(ids, at + 2, F.size(ids)))
-            ranked = F.concat(F.slice(ranks, 1, at - 2), around, F.slice(ranks, at + 2, F.size(ids)))
-            return F.when(at.isNull(), state).otherwise(F.struct(after.alias("ids"), ranked.alias("ranks")))
+            lowest = F.get(state, at - 1)
+            new = lowest + SYMBOL
+            between = F.array(rank(F.get(state, at - 4), new), new, rank(new, F.get(state, at + 2)))
+            merged = F.concat(F.slice(state, 1, at - 3), between, F.slice(state, at + 3, F.lit(2 * FOLDED_BYTES)))
+            return F.when(lowest < SYMBOL, merged).otherwise(state)
 
-        return F.get(F.transform(F.array(F.array_position(ranks, F.array_min(ranks)).cast("int")), joined), 0)
+        return F.get(F.transform(F.array(F.array_position(state, F.array_min(state)).cast("int")), joined), 0)
 
-    ids = F.concat(F.array(F.lit(None).cast("bigint")), symbols)
-    ranks = F.concat(F.array(F.lit(None).cast("bigint")), F.transform(symbols, lambda left, at: rank(left, F.get(symbols, at + 1))))
-    merged = F.aggregate(symbols, F.struct(ids.alias("ids"), ranks.alias("ranks")), step, lambda state: state.getField("ids"))
-    return F.slice(merged, 2, F.size(symbols))
+    merges = F.slice(chain, 1, F.shiftright(F.size(chain), 1) - 1)
+    return F.aggregate(merges, chain, step, lambda state: F.transform(F.filter(state, lambda x: x >= SYMBOL), lambda x: x - SYMBOL))
 
 
 def _ragged(values: np.ndarray, ends: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,16 +178,18 @@ def encode(docs: DataFrame, path: str, column: str = "text", back: bool = False,
             code, example, which = np.unique(fingerprints(block.data, start, end), return_index=True, return_inverse=True)
             place = np.fromiter((met.get(c, -1) for c in code.tolist()), np.int32, len(code))
             new = np.flatnonzero(place < 0)
-            fixed, left, is_left = [], [], np.zeros(len(new), bool)
+            fixed, is_left = [], np.zeros(len(new), bool)
             for i, (a, b) in enumerate(zip(start[example[new]].tolist(), end[example[new]].tolist(), strict=True)):
                 known = ranks.ids.get(raw[a:b])
-                symbols = [known] if known is not None else [ranks.ids[raw[x : x + 1]] for x in range(a, b)]
-                is_left[i] = known is None and b - a <= FOLDED_BYTES
-                if is_left[i]:
-                    left.append(symbols)
-                else:
+                if known is not None:
+                    fixed.append([known])
+                elif b - a > FOLDED_BYTES:
+                    symbols = [ranks.ids[raw[x : x + 1]] for x in range(a, b)]
                     merge(symbols, ranks.pairs)
                     fixed.append([s for s in symbols if s is not None])
+                else:
+                    is_left[i] = True
+            left = chains(block.data, start[example[new[is_left]]], end[example[new[is_left]]], *byte_ranks(vocabulary))
             # Pieces are numbered in the order in which the other side gets them: first the finished ones, then the merged.
             ordered = np.concatenate([new[~is_left], new[is_left]])
             before = len(met)
@@ -179,7 +202,7 @@ def encode(docs: DataFrame, path: str, column: str = "text", back: bool = False,
                 names=["before", "pieces", "ends", "fixed"],
             )
             yield pa.RecordBatch.from_arrays(
-                [pa.array([_packed(batch.select(names))], pa.binary()), pa.array([_packed(work)], pa.binary()), pa.array([left], pa.list_(pa.list_(pa.int64())))],
+                [pa.array([_packed(batch.select(names))], pa.binary()), pa.array([_packed(work)], pa.binary()), pa.ListArray.from_arrays([0, len(left)], left)],
                 names=["rows", "work", "open"],
             )
 
