@@ -66,6 +66,12 @@ def epoch_millis_to_utc_wall_clock(c) -> Column:
     return F.when(millis.between(-_MOST_MILLIS, _MOST_MILLIS), F.timestamp_add("MILLISECOND", millis, _epoch_ntz()))
 
 
+def epoch_millis_to_instant(c) -> Column:
+    """Epoch milliseconds to an instant (``timestamp``); null beyond the range of timestamps."""
+    millis = as_col(c).cast("bigint")
+    return F.when(millis.between(-_MOST_MILLIS, _MOST_MILLIS), F.timestamp_millis(millis))
+
+
 def wall_clock_to_epoch_millis(c) -> Column:
     """A UTC wall clock (``timestamp_ntz``) to epoch milliseconds, microseconds truncated."""
     micros = F.timestamp_diff("MICROSECOND", _epoch_ntz(), as_col(c))

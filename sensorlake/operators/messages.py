@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.json_checks import (
+    STRICT_JSON,
     document_value,
     is_json_document,
     message_text,
     parse_wrapped_document,
 )
-from sensorlake.functions.parsing import epoch_millis_to_utc_wall_clock, iso_utc_micros
+from sensorlake.functions.parsing import epoch_millis_to_instant, epoch_millis_to_utc_wall_clock, iso_utc_micros
 from sensorlake.functions.util import as_col
 from sensorlake.schemas import BATCH_MESSAGE_COLUMNS, RECORD_SCHEMA
 
@@ -110,24 +111,44 @@ def pack_column_json(rows: DataFrame, group_cols: list[str], index_col: str, col
     return packed.select(*group_cols, "rows", F.to_json(F.struct(*members)).alias("value"))
 
 
-def parse_records(messages: DataFrame, value: str = "value") -> DataFrame:
+def _one_object(text: Column) -> Column:
+    """``text`` when it can be read as one JSON object; null when it starts otherwise or more follows an object."""
+    followed = text.rlike(r"\}\s*,")
+    return F.when(text.rlike(r"^\s*\{") & (~followed | is_json_document(text)), text)
+
+
+def _unquoted(number: Column, name: str, text: Column) -> Column:
+    """``number`` unless it is a NaN or infinity that the message holds as quoted text."""
+    special = F.isnan(number) | (F.abs(number) == float("inf"))
+    return F.when(~(special & text.rlike(f'"{name}"\\s*:\\s*"')), number)
+
+
+def parse_records(messages: DataFrame, value: str = "value", millis: bool = False) -> DataFrame:
     """Decode record messages into ``sensor_id, temperature, humidity, timestamp`` and ``malformed``.
 
     A member that is missing, null or of the wrong JSON type is null; NaN
     stays NaN; unknown members are ignored. Timestamp text with ``Z`` or an
     offset is that instant and text without a zone is UTC; a JSON number is
-    epoch seconds. ``malformed`` is true when the value is null, not UTF-8 or
+    epoch seconds, or milliseconds with ``millis``. ``malformed`` is true when the value is null, not UTF-8 or
     not exactly one JSON object, and then all four fields are null. Other
     columns of ``messages`` are kept in front.
     """
     keep = [c for c in messages.columns if c != value]
     # One parse, selected once: a struct schema only matches an object, and a
     # partial match nulls just the mistyped members.
-    doc = parse_wrapped_document(message_text(F.col(value)), RECORD_SCHEMA.simpleString(), {"timeZone": "UTC"})
-    parsed = messages.select(*keep, doc.alias("_sl_doc"))
+    text = F.col("_sl_text")
+    doc = parse_wrapped_document(text, RECORD_SCHEMA.simpleString(), {"timeZone": "UTC"})
+    texts = messages.select(*keep, _one_object(message_text(F.col(value))).alias("_sl_text"))
+    parsed = texts.select(*keep, "_sl_text", doc.alias("_sl_doc"))
     rec = document_value("_sl_doc")
-    fields = [rec[f.name].alias(f.name) for f in RECORD_SCHEMA.fields]
-    return parsed.select(*keep, *fields, rec.isNull().alias("malformed"))
+    fields = {f.name: rec[f.name] for f in RECORD_SCHEMA.fields}
+    for name in ("temperature", "humidity"):
+        fields[name] = _unquoted(fields[name], name, text)
+    if millis:
+        number = F.from_json(text, "struct<timestamp: bigint>", STRICT_JSON)["timestamp"]
+        instant = F.when(number.isNull(), fields["timestamp"]).otherwise(epoch_millis_to_instant(number))
+        fields["timestamp"] = F.when(rec.isNotNull(), instant)
+    return parsed.select(*keep, *(c.alias(name) for name, c in fields.items()), rec.isNull().alias("malformed"))
 
 
 def with_validity(messages: DataFrame, value: str = "value", out: str = "valid") -> DataFrame:

@@ -10,6 +10,7 @@ Spark's own file commit.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.sources.tables import read_if_exists
@@ -37,13 +38,22 @@ def write_snapshot(df: DataFrame, root: str, name: str | None = None) -> int:
     """Write ``df`` as the next version of the table at ``root``; return its number.
 
     The rows are written as snappy-compressed Parquet into a new version
-    folder; older versions stay untouched. With ``name``, the table is
+    folder; older versions stay untouched. A folder left by a stopped write is
+    passed over, so its number is never used. With ``name``, the table is
     registered (or refreshed) in the session catalog for SQL.
     """
     spark = df.sparkSession
     versions = snapshot_versions(spark, root)
     version = versions[-1] + 1 if versions else 0
-    df.write.mode("errorifexists").option("compression", "snappy").parquet(version_path(root, version))
+    writer = df.write.mode("errorifexists").option("compression", "snappy")
+    while True:
+        try:
+            writer.parquet(version_path(root, version))
+            break
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
+            version += 1
     spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(_log(root))
     if name:
         register_snapshots(spark, name, root, version)

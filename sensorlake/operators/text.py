@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.text import tokens
@@ -14,6 +14,13 @@ def word_count(lines: DataFrame, value: str = "value") -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def file_word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts of each text file under ``root``, where the folder ``path=<name>`` holds the file ``name``."""
+    lines = spark.read.schema("value string, path string").text(root)
+    words = lines.select("path", F.explode(tokens("value")).alias("word"))
+    return words.groupBy("path", "word").agg(F.count(F.lit(1)).alias("count"))
+
+
 def filtered_word_count(lines: DataFrame, phrase: str, value: str = "value") -> DataFrame:
     """Word counts over only the lines containing ``phrase`` (a literal, case-sensitive substring)."""
     return word_count(lines.where(F.col(value).contains(phrase)), value)

@@ -8,14 +8,18 @@ carbon) and saves the model. Evaluation and scoring read what training wrote.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.operators import regression as reg
 from sensorlake.operators.readings import clean_readings
-from sensorlake.schemas import FEATURES, READING_COLUMNS
+from sensorlake.schemas import FEATURES, LABEL, READING_COLUMNS
 from sensorlake.session import fresh_dir
 from sensorlake.sources.files import parse_libsvm
 from sensorlake.sources.tables import read_table, spread_narrow
@@ -81,3 +85,40 @@ def score_libsvm_file(spark: SparkSession, data_dir: str, model_path: str | None
     model = reg.load_model(path)
     vectors = parse_libsvm(read_table(spark, data_dir, "libsvm_lines").select("value"), len(FEATURES), names=FEATURES)
     return reg.score(model, vectors).select("label", "prediction")
+
+
+def train_prepared_day(spark: SparkSession, data_dir: str, day: dt.date | str | None = None) -> DataFrame:
+    """Train and save the model on one prepared day only, and report its coefficients.
+
+    The default is the day with most rows, the latest of several. Raises when
+    the day has no row or no clean one.
+    """
+    rows = read_table(spark, data_dir, "prepared_rows")
+    if day is None:
+        fullest = rows.groupBy("day").agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("rows"), F.desc("day")).first()
+        if fullest is None:
+            raise ValueError("no prepared day to train on")
+        day = fullest.day
+    chosen = rows.where(F.col("day") == F.lit(str(day)).cast("date"))
+    return reg.coefficients(spark, train_from_rows(spread_narrow(chosen), fresh_dir(spark, "air-quality-day-model")).model)
+
+
+def train_grade_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a decision tree that predicts the grade as a class, and count its predictions on validation rows.
+
+    Cleaning and split are those of the regression; both sides and the model are
+    written to a fresh folder. One row per pair of true and predicted grade.
+    """
+    work = fresh_dir(spark, "grade-classifier")
+    split = reg.split_sides(clean_readings(spread_narrow(read_table(spark, data_dir, "prepared_rows"))))
+    split.write.partitionBy("side").parquet(f"{work}/split")
+    train = spark.read.parquet(f"{work}/split/side=train")
+    grades = StringIndexer(inputCol=LABEL, outputCol="grade_class").fit(train)
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=FEATURES, outputCol="features"),
+        DecisionTreeClassifier(labelCol="grade_class", featuresCol="features", predictionCol="class", maxDepth=10, maxBins=128, seed=reg.SPLIT_SEED),
+        IndexToString(inputCol="class", outputCol="grade", labels=grades.labels),
+    ]).fit(grades.transform(train))
+    reg.save_model(model, f"{work}/model")
+    scored = model.transform(spark.read.parquet(f"{work}/split/side=validation"))
+    return scored.groupBy(LABEL, F.col("grade").cast("int").alias("prediction")).agg(F.count(F.lit(1)).alias("rows"))

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.functions.parsing import utc_day, wall_clock_utc
 from sensorlake.operators import sets
 from sensorlake.operators.snapshots import read_snapshot, sql_snapshot_count, write_snapshot
 from sensorlake.session import fresh_dir
@@ -123,3 +124,45 @@ def order_snapshot(spark: SparkSession, data_dir: str, version: int | None = 0)
 
 
 ORDER_SNAPSHOT_SQL = "SELECT " + ", ".join(COLUMNS) + " FROM order_rows"
+
+
+def order_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per purchase month: orders, canceled, delivered and late ones, and the mean days from purchase to delivery.
+
+    Rows of one order are combined first: its earliest valid times count, and one
+    canceled row cancels it. Orders without a valid purchase time form a null month.
+    Late means delivered on a later date than promised.
+    """
+
+    def earliest(name: str) -> Column:
+        return F.min(F.when(F.length(name) == 19, wall_clock_utc(name))).alias(name)
+
+    canceled = F.coalesce(F.col("status").rlike(r"(?iU)^\s*canceled\s*$"), F.lit(False))
+    each = orders(spark, data_dir).groupBy("order_id").agg(
+        F.max(canceled).alias("canceled"), earliest("purchased_at"), earliest("delivered_at"), earliest("promised_at")
+    )
+    delivered = ~F.col("canceled") & F.col("delivered_at").isNotNull()
+    days = (F.unix_micros("delivered_at") - F.unix_micros("purchased_at")) / 86_400_000_000
+    return each.groupBy(F.trunc(utc_day("purchased_at"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if("canceled").alias("canceled"),
+        F.count_if(delivered).alias("delivered"),
+        F.count_if(delivered & (utc_day("delivered_at") > utc_day("promised_at"))).alias("late"),
+        F.avg(F.when(delivered, days)).alias("mean_days"),
+    )
+
+
+ORDER_DELIVERY_REPORT_SQL = """
+WITH t AS (
+  SELECT order_id, regexp_full_match(status, '\\s*canceled\\s*', 'i') AS c,
+         CASE WHEN length(purchased_at) = 19 THEN try_strptime(purchased_at, '%Y-%m-%d %H:%M:%S') END AS p,
+         CASE WHEN length(delivered_at) = 19 THEN try_strptime(delivered_at, '%Y-%m-%d %H:%M:%S') END AS d,
+         CASE WHEN length(promised_at) = 19 THEN try_strptime(promised_at, '%Y-%m-%d %H:%M:%S') END AS e
+  FROM order_rows),
+o AS (SELECT order_id, COALESCE(bool_or(c), FALSE) AS c, MIN(p) AS p, MIN(d) AS d, MIN(e) AS e FROM t GROUP BY order_id)
+SELECT CAST(date_trunc('month', p) AS DATE) AS month, COUNT(*) AS orders, COUNT(*) FILTER (WHERE c) AS canceled,
+       COUNT(*) FILTER (WHERE NOT c AND d IS NOT NULL) AS delivered,
+       COUNT(*) FILTER (WHERE NOT c AND CAST(d AS DATE) > CAST(e AS DATE)) AS late,
+       AVG((epoch_us(d) - epoch_us(p)) / 86400000000.0) FILTER (WHERE NOT c) AS mean_days
+FROM o GROUP BY 1
+"""

@@ -134,9 +134,16 @@ def prepare_day_from_messages(messages: DataFrame, day: dt.date | str, root: str
     )
 
 
-def prepare_day(spark: SparkSession, data_dir: str, day: str = "2026-02-10", root: str | None = None) -> DataFrame:
-    """Prepared CSV rows of one arrival day of the batch topic, written under a fresh folder."""
+def prepare_day(spark: SparkSession, data_dir: str, day: str | None = None, root: str | None = None) -> DataFrame:
+    """Prepared CSV rows of one arrival day of the batch topic, written under a fresh folder.
+
+    The default is the latest UTC day on which a message arrived.
+    """
     messages = read_table(spark, data_dir, BATCHES)
+    if day is None:
+        day = messages.agg(utc_day(F.max("timestamp"))).first()[0]
+        if day is None:
+            raise ValueError("the batch topic holds no message")
     return prepare_day_from_messages(messages, day, root or fresh_dir(spark, "prepared"))
 
 
@@ -268,3 +275,29 @@ def message_latency(spark: SparkSession, data_dir: str, accuracy: int = 10_000)
             F.col("_sl_q")[0].alias("median_delay_s"), F.col("_sl_q")[1].alias("p95_delay_s"), "max_delay_s",
         )
     )
+
+
+def archive_records(messages: DataFrame, archive: str, quarantine: str) -> DataFrame:
+    """File each real reading of the record topic once, under the UTC day on which it was measured.
+
+    Messages without a sensor or a reading time after decoding go unchanged to
+    the ``quarantine`` folder. Redelivered messages and retries give the same
+    four values, so one copy of each distinct reading stays. Readings are spread
+    by day, sensor and time before the write: a busy day or sensor becomes
+    several files, a quiet day one. Both folders are replaced by a rerun.
+    """
+    kept = messages.columns
+    decoded = parse_records(messages.select(F.struct(*kept).alias("_sl_message"), "value"), millis=True)
+    usable = F.col("sensor_id").isNotNull() & F.col("timestamp").isNotNull()
+    decoded.where(~usable).select("_sl_message.*").write.mode("overwrite").parquet(quarantine)
+    fields = ["sensor_id", "timestamp", "temperature", "humidity"]
+    readings = decoded.where(usable).select(utc_day("timestamp").alias("day"), *fields).distinct()
+    readings.repartitionByRange("day", "sensor_id", "timestamp").write.mode("overwrite").partitionBy("day").parquet(archive)
+    schema = "sensor_id int, timestamp timestamp, temperature double, humidity double, day date"
+    return messages.sparkSession.read.schema(schema).parquet(archive).select("day", *fields)
+
+
+def clean_record_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record topic as an archive fit for analysis, written by day under a fresh folder."""
+    work = fresh_dir(spark, "record-archive")
+    return archive_records(spread_narrow(read_table(spark, data_dir, "record_messages")), f"{work}/archive", f"{work}/quarantine")

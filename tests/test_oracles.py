@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same, data_dir, duck
-from sensorlake.plans import archive, orders, prepared, text, topics
+from sensorlake.plans import archive, orders, prepared, probes, text, topics
 
 CASES = [
     (topics.daily_grade_counts, topics.DAILY_GRADE_COUNTS_SQL),
@@ -40,6 +40,8 @@ CASES = [
     (archive.sensor_gap_report, archive.SENSOR_GAP_REPORT_SQL),
     (topics.grade_trend, topics.GRADE_TREND_SQL),
     (archive.sensor_drift, archive.SENSOR_DRIFT_SQL),
+    (orders.order_delivery_report, orders.ORDER_DELIVERY_REPORT_SQL),
+    (probes.stuck_sensors, probes.STUCK_SENSORS_SQL),
 ]
 
 

@@ -36,6 +36,15 @@ def test_snapshot_versions(spark):
     assert "PartitionFilters" in plan and "snapshot_version" in plan
 
 
+def test_snapshot_after_a_stopped_write(spark):
+    root = os.path.join(tempfile.mkdtemp(), "t")
+    df = spark.range(3)
+    assert write_snapshot(df, root) == 0
+    os.makedirs(os.path.join(root, "snapshot_version=1", "_temporary"))
+    assert write_snapshot(df.limit(1), root) == 2
+    assert snapshot_versions(spark, root) == [0, 2] and read_snapshot(spark, root).count() == 1
+
+
 def test_save_table_and_scan_by_name(spark):
     path = os.path.join(tempfile.mkdtemp(), "orders")
     df = spark.createDataFrame([("1", "x")], "a string, b string")
