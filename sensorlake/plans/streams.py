@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlake.plans.model import train_model
 from sensorlake.schemas import RECORD_SCHEMA
 from sensorlake.session import fresh_dir
 from sensorlake.sources.tables import read_if_exists, read_table, table_path
@@ -69,3 +70,13 @@ def records_to_parquet(spark: SparkSession, data_dir: str, work: str | None = No
     _run(landing.archive_records(spark, source, f"{work}/archive", f"{work}/checkpoint"))
     archived = "partition int, offset bigint, " + RECORD_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " ")
     return _read_sink(spark, f"{work}/archive", archived).select("sensor_id", "temperature", "humidity", "timestamp")
+
+
+def scored_messages(spark: SparkSession, data_dir: str, model_path: str | None = None, work: str | None = None) -> DataFrame:
+    """Every complete reading of the batch topic with the saved model's prediction (trained first when no path is given)."""
+    work = work or fresh_dir(spark, "scored-messages")
+    path = model_path or train_model(spark, data_dir).model_path
+    source = topic_source(spark, data_dir, "batch_messages")
+    _run(landing.score_messages(spark, source, path, f"{work}/predictions", f"{work}/checkpoint"))
+    columns = "partition int, offset bigint, row_index int, air_quality int, prediction double"
+    return _read_sink(spark, f"{work}/predictions", f"{columns}, day date").drop("day")

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions.json_checks import is_json_document, message_text
-from sensorlake.functions.parsing import utc_day
-from sensorlake.operators.messages import parse_records
+from sensorlake.functions.parsing import utc_day, wall_clock_to_epoch_millis
+from sensorlake.operators.messages import parse_records, unpack_column_json
+from sensorlake.operators.regression import load_model, score
+from sensorlake.schemas import FEATURES
 from sensorlake.sources.tables import spread_narrow
 from sensorlake.sources.topics import stream_topic
 from sensorlake.streaming.sinks import append_new_rows
@@ -130,3 +132,34 @@ def archive_records(
         append_new_rows(parsed, sink, ["partition", "offset"])
 
     return _start(stream_topic(spark, source, glob, max_files_per_trigger), checkpoint, write_batch, once)
+
+
+def score_messages(
+    spark: SparkSession,
+    source: str,
+    model_path: str,
+    sink: str,
+    checkpoint: str,
+    glob: str | None = None,
+    once: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Predict the air quality of every reading in a stream of batch messages and append the predictions.
+
+    Readings lacking one of the model's features are left out. The sink (``day,
+    partition, offset, row_index, air_quality, prediction``) is partitioned by
+    arrival day and holds each reading once, also after a restart. Raises
+    ``FileNotFoundError`` before the stream starts when no model is at ``model_path``.
+    """
+    model = load_model(model_path)
+    ids = ["day", "partition", "offset"]
+
+    def write_batch(batch: DataFrame, _epoch: int) -> None:
+        messages = batch.select(utc_day("timestamp").alias("day"), "partition", "offset", "value")
+        readings = unpack_column_json(spread_narrow(messages), id_cols=ids)
+        seconds = F.floor(wall_clock_to_epoch_millis("ts") / 1000)
+        scored = score(model, readings.withColumn("ts", seconds).dropna(subset=FEATURES))
+        keys = ["partition", "offset", "row_index"]
+        append_new_rows(scored.select("day", *keys, "air_quality", "prediction"), sink, keys, partition_by=["day"])
+
+    return _start(stream_topic(spark, source, glob, max_files_per_trigger), checkpoint, write_batch, once)

@@ -7,9 +7,15 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.schemas import TOPIC_SCHEMA
+from sensorlake.functions.parsing import wall_clock_to_epoch_millis
+from sensorlake.operators.messages import unpack_column_json
+from sensorlake.operators.regression import coefficients, load_model
+from sensorlake.plans import streams
+from sensorlake.plans.model import train_model
+from sensorlake.schemas import FEATURES, TOPIC_SCHEMA
 from sensorlake.streaming import landing
 
 UTC = dt.timezone.utc
@@ -109,3 +115,22 @@ def test_land_raw_resumes_across_micro_batches(spark):
     raw = spark.read.parquet(f"{work}/raw")
     assert first == 12 and raw.count() == 13
     assert raw.select("partition", "offset").distinct().count() == 13
+
+
+def test_scored_stream_equals_the_batch_formula_and_restarts(spark, sf001):
+    work = tempfile.mkdtemp()
+    path = train_model(spark, sf001).model_path
+    first = streams.scored_messages(spark, sf001, path, work)
+    count = first.count()
+    again = streams.scored_messages(spark, sf001, path, work)
+    assert again.columns == ["partition", "offset", "row_index", "air_quality", "prediction"]
+    assert again.count() == count > 0
+    terms = {r.term: r.coefficient for r in coefficients(spark, load_model(path)).collect()}
+    readings = unpack_column_json(spark.read.parquet(f"{sf001}/batch_messages.parquet"))
+    seconds = F.floor(wall_clock_to_epoch_millis("ts") / 1000)
+    whole = readings.withColumn("ts", seconds).dropna(subset=FEATURES)
+    formula = sum((F.col(f) * terms[f] for f in FEATURES), F.lit(terms["intercept"]))
+    both = whole.select("partition", "offset", "row_index", formula.alias("want")).join(again, ["partition", "offset", "row_index"])
+    assert whole.count() == count == both.where(F.abs(F.col("want") - F.col("prediction")) < 1e-4).count()
+    with pytest.raises(FileNotFoundError):
+        streams.scored_messages(spark, sf001, f"{work}/no-model")
