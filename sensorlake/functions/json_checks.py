@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorlake.functions.util import as_col
 
@@ -16,6 +17,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "
 # of this project carries.
 _END_MARK = "\u0000sensorlake-end"
 _END_JSON = '"\\u0000sensorlake-end"'
+_END_FIELD = "_sl_end"
 
 
 def message_text(value) -> Column:
@@ -66,3 +68,21 @@ def document_value(parsed) -> Column:
     """The parsed document of ``parse_wrapped_document`` when it was exactly one complete document; else null."""
     parsed = as_col(parsed)
     return F.when(parsed["e"] == F.lit(_END_MARK), parsed["m"])
+
+
+def parse_single_object(text, schema: T.StructType, options: dict | None = None) -> Column:
+    """Parse ``text`` with ``schema`` as the first of two array elements; the second holds the end marker.
+
+    Text that holds more or less than one value gives more elements, or none.
+    Select this once as a column, then take ``single_object`` of it.
+    """
+    elements = T.ArrayType(T.StructType([*schema.fields, T.StructField(_END_FIELD, T.StringType())]))
+    listed = F.concat(F.lit("["), as_col(text), F.lit(f',{{"{_END_FIELD}":{_END_JSON}}}]'))
+    return F.from_json(listed, elements, {**STRICT_JSON, **(options or {})})
+
+
+def single_object(parsed) -> Column:
+    """The object of ``parse_single_object`` when the text was exactly one complete JSON object; else null."""
+    parsed = as_col(parsed)
+    ended = F.get(parsed, 1)[_END_FIELD] == F.lit(_END_MARK)
+    return F.when((F.size(parsed) == 2) & ended, F.get(parsed, 0))

@@ -14,7 +14,9 @@ from sensorlake.functions.json_checks import (
     document_value,
     is_json_document,
     message_text,
+    parse_single_object,
     parse_wrapped_document,
+    single_object,
 )
 from sensorlake.functions.parsing import epoch_millis_to_instant, epoch_millis_to_utc_wall_clock, iso_utc_micros
 from sensorlake.functions.util import as_col
@@ -111,12 +113,6 @@ def pack_column_json(rows: DataFrame, group_cols: list[str], index_col: str, col
     return packed.select(*group_cols, "rows", F.to_json(F.struct(*members)).alias("value"))
 
 
-def _one_object(text: Column) -> Column:
-    """``text`` when it can be read as one JSON object; null when it starts otherwise or more follows an object."""
-    followed = text.rlike(r"\}\s*,")
-    return F.when(text.rlike(r"^\s*\{") & (~followed | is_json_document(text)), text)
-
-
 def _unquoted(number: Column, name: str, text: Column) -> Column:
     """``number`` unless it is a NaN or infinity that the message holds as quoted text."""
     special = F.isnan(number) | (F.abs(number) == float("inf"))
@@ -134,13 +130,12 @@ def parse_records(messages: DataFrame, value: str = "value", millis: bool = Fals
     columns of ``messages`` are kept in front.
     """
     keep = [c for c in messages.columns if c != value]
-    # One parse, selected once: a struct schema only matches an object, and a
-    # partial match nulls just the mistyped members.
+    # One parse, selected once: a mistyped member is null and leaves the others.
     text = F.col("_sl_text")
-    doc = parse_wrapped_document(text, RECORD_SCHEMA.simpleString(), {"timeZone": "UTC"})
-    texts = messages.select(*keep, _one_object(message_text(F.col(value))).alias("_sl_text"))
+    doc = parse_single_object(text, RECORD_SCHEMA, {"timeZone": "UTC"})
+    texts = messages.select(*keep, message_text(F.col(value)).alias("_sl_text"))
     parsed = texts.select(*keep, "_sl_text", doc.alias("_sl_doc"))
-    rec = document_value("_sl_doc")
+    rec = single_object("_sl_doc")
     fields = {f.name: rec[f.name] for f in RECORD_SCHEMA.fields}
     for name in ("temperature", "humidity"):
         fields[name] = _unquoted(fields[name], name, text)
