@@ -1,7 +1,8 @@
 """Find licence notices and identifier tags in documents.
 
 An Aho-Corasick automaton finds all notice phrases and tags in one pass over a
-text's words. Expressions behind an identifier tag are parsed by precedence and
+text's words. Where one phrase is part of a longer one, the longer one decides the
+label. Expressions behind an identifier tag are parsed by precedence and
 weighed by how freely they let the text be used.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import product
 
 import ahocorasick
 import pyarrow as pa
@@ -29,18 +31,34 @@ NOTICES = {
     "mozilla public license": "mpl",
     "lesser general public license": "lgpl",
     "affero general public license": "agpl",
-    "cc by nc": "cc-by-nc",
-    "cc by sa": "cc-by-sa",
-    "cc by nd": "cc-by-nd",
     "cc0": "cc0",
     "public domain": "public-domain",
     "creative commons attribution": "cc-by",
+    # Fixed phrases of licence texts, which often stand without the licence's name.
+    "permission is hereby granted free of charge": "mit",
+    "permission is hereby granted free of charge to any person or organization obtaining a copy of the software": "bsl-1.0",
+    "redistribution and use in source and binary forms": "bsd",
+    "redistribution and use of this software in source and binary forms": "bsd",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "permission to use copy modify and distribute this software for any purpose": "isc",
+    "permission to use copy modify and distribute this software and its documentation for any purpose": "hpnd",
+    "this software is provided as is without any express or implied warranty": "zlib",
 }
+# Further terms of the Creative Commons licences in the ways they are written out.
+_TERMS = {
+    "nc": ["nc", "noncommercial", "non commercial"],
+    "nd": ["nd", "noderivs", "no derivs", "noderivatives", "no derivatives", "no derivative works"],
+    "sa": ["sa", "sharealike", "share alike"],
+}
+for _terms in (["nc"], ["nd"], ["sa"], ["nc", "nd"], ["nd", "nc"], ["nc", "sa"]):
+    for _start, _words in product(["cc by", "creative commons by", "creative commons attribution"], product(*(_TERMS[t] for t in _terms))):
+        NOTICES[" ".join([_start, *_words])] = "-".join(["cc-by", *sorted(_terms)])
 TAG = "spdx license identifier"
 # How freely a licence lets its text be used, from 0 (not at all) to 1; others count 0.5.
 FREEDOM = {
     "reserved": 0.0, "cc-by-nd": 0.2, "cc-by-nc": 0.2, "agpl": 0.3, "gpl": 0.4, "lgpl": 0.6, "mpl": 0.6, "cc-by-sa": 0.6,
     "cc-by": 0.9, "bsd": 1.0, "mit": 1.0, "apache-2.0": 1.0, "cc0": 1.0, "public-domain": 1.0,
+    "bsl-1.0": 1.0, "isc": 1.0, "hpnd": 1.0, "zlib": 1.0,
 }
 _UNKNOWN = 0.5
 _WORDS = bytes(int(LOWER[b]) if ALPHANUMERIC[b] else 0x20 for b in range(256))
@@ -111,16 +129,21 @@ def scan_text(text: bytes) -> tuple[int, int, int | None, int | None, str, str,
     """Words, places of base phrases, their first and last word, base labels, all labels, freedom."""
     parts = text.translate(_WORDS).split()
     line = f" {b' '.join(parts).decode('latin-1')} "
-    places, base, labels, tagged = [], set(), set(), False
+    places, base, found, tagged = [], set(), [], False
     for end, phrase in _automaton().iter(line):
         if phrase == TAG:
             tagged = True
-        elif phrase in BASE_PHRASES:
+            continue
+        if phrase in BASE_PHRASES:
             places.append(end - len(phrase) - 1)
             base.add(BASE_PHRASES[phrase])
-        else:
-            labels.add(NOTICES[phrase])
-    grades = [freedom(x) for x in base | labels]
+        found.append((end - len(phrase), -end, phrase))
+    labels, reached = set(), 0
+    for _, end, phrase in sorted(found):
+        if -end > reached:
+            labels.add(BASE_PHRASES.get(phrase) or NOTICES[phrase])
+            reached = -end
+    grades = [freedom(x) for x in labels]
     if tagged:
         for expression in _EXPRESSION.findall(text.decode("utf-8", "replace")):
             if known := evaluate(expression):
@@ -128,7 +151,7 @@ def scan_text(text: bytes) -> tuple[int, int, int | None, int | None, str, str,
                 grades.append(known[1])
     first, last = (line.count(" ", 0, p) for p in (min(places), max(places))) if places else (None, None)
     score = min(grades) if grades else _UNKNOWN
-    return len(parts), len(places), first, last, ",".join(sorted(base)), ",".join(sorted(base | labels)), score
+    return len(parts), len(places), first, last, ",".join(sorted(base)), ",".join(sorted(labels)), score
 
 
 def scan_licenses(docs: DataFrame, column: str = "text") -> DataFrame:

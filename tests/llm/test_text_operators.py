@@ -109,6 +109,29 @@ def test_license_expressions_and_notices():
     assert license_scan.scan_text(b"")[:6] == (0, 0, None, None, "", "")
 
 
+@pytest.mark.parametrize(
+    ("text", "labels", "score"),
+    [
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy", "mit", 1.0),
+        ("Permission is hereby granted, free of charge, to any person or organization\n * obtaining a copy of the software", "bsl-1.0", 1.0),
+        ("Redistribution and use in source and binary forms, with or without modification", "bsd", 1.0),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose", "isc", 1.0),
+        ("under Creative Commons Attribution 4.0", "cc-by", 0.9),
+        ("under Creative Commons Attribution-NonCommercial 4.0", "cc-by-nc", 0.2),
+        ("under Creative Commons Attribution-NoDerivs 3.0", "cc-by-nd", 0.2),
+        ("under Creative Commons Attribution-ShareAlike 4.0", "cc-by-sa", 0.6),
+        ("under Creative Commons Attribution-Non-Commercial-No Derivatives", "cc-by-nc-nd", 0.2),
+        ("GNU Lesser General Public License; CC BY", "cc-by,lgpl", 0.6),
+    ],
+)
+def test_longest_license_phrase_decides(text, labels, score):
+    assert license_scan.scan_text(text.encode())[5:] == (labels, score)
+
+
+def test_license_base_columns_count_phrases_within_longer_ones():
+    assert license_scan.scan_text(b"GNU Lesser General Public License; CC BY-NC")[1:5] == (2, 2, 5, "cc-by,gpl")
+
+
 def test_rule_counts():
     column = pa.array([r[1] for r in ROWS])
     counts, _ = quality_rules.rule_counts(quality_rules.texts(column))
