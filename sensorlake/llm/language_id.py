@@ -3,6 +3,11 @@
 The script of a word narrows its candidate languages, letter trigrams score the
 word under each of them, and a Viterbi path over all words, in which changing
 the language costs a fixed penalty, cuts mixed texts into spans.
+
+The path always names a learned language. Whether a text really is in it shows
+in how likely its trigrams are there, compared with labelled texts of that
+language that were not learned from, and in how much of it is in a script that
+a learned language uses.
 """
 
 from __future__ import annotations
@@ -24,6 +29,9 @@ from sensorlake.sources.tables import read_table
 UNKNOWN = "und"
 PENALTY = 12.0  # a change of language must gain this much log-likelihood
 BITS = 17
+ROOM = 800  # texts of fewer trigrams may stray further from what is usual
+MARGIN = 3  # times as far as all but the strangest labelled texts do
+FEWEST = 20  # unseen labelled texts that it takes to say how far texts stray
 GROUP_BYTES = 16_000_000
 SPAN_TYPE = "array<struct<first:int,end:int,lang:string>>"
 # First characters of Unicode's larger script ranges; a script reaches to the next one.
@@ -40,11 +48,28 @@ _SAME = {"latin extended": "latin", "greek extended": "greek", "compatibility ja
 
 
 class Languages(NamedTuple):
-    """Learned languages: scripts each is written in and log-likelihoods of hashed trigrams."""
+    """Learned languages: scripts each is written in and log-likelihoods of hashed trigrams.
+
+    The last column of ``grams`` is the mean over the languages, the others are
+    relative to it. ``usual`` is the mean log-likelihood of a trigram in labelled
+    texts of each language, and ``strays`` how far below it a text may be.
+    """
 
     names: list[str]
     written: np.ndarray
     grams: np.ndarray
+    usual: np.ndarray
+    strays: np.ndarray
+
+
+class Scores(NamedTuple):
+    """Words of a block: log-likelihood in every language and its mean, trigrams, whether a learned language uses the script."""
+
+    relative: np.ndarray
+    mean: np.ndarray
+    size: np.ndarray
+    readable: np.ndarray
+    bounds: np.ndarray
 
 
 class Letters(NamedTuple):
@@ -87,31 +112,87 @@ def letters(block: Texts) -> Letters:
     return Letters((mixed >> np.uint32(32 - BITS))[held], begin, _script(char[first]), np.searchsorted(first, cuts + np.arange(len(cuts))))
 
 
-def fit_languages(sample: pa.Table) -> Languages:
-    """Learn every value of ``lang`` from the texts of a table with columns ``text`` and ``lang``."""
-    names = sorted(set(sample.column("lang").to_pylist()))
-    counts = np.zeros((len(names), 1 << BITS))
-    scripts = np.zeros((len(names), len(SCRIPTS)))
-    for k, name in enumerate(names):
-        rows = sample.filter(pa.compute.equal(sample.column("lang"), name)).combine_chunks()
-        for batch in blocks(iter(rows.to_batches())):
-            found = letters(texts(batch.column("text")))
-            counts[k] += np.bincount(found.grams, minlength=1 << BITS)
-            scripts[k] += np.bincount(found.script, minlength=len(SCRIPTS))
+def _learned(names: list[str], counts: np.ndarray, scripts: np.ndarray) -> Languages:
     written = scripts >= 0.01 * np.maximum(scripts.sum(axis=1, keepdims=True), 1)
     chance = np.log((counts + 0.1) / (counts.sum(axis=1, keepdims=True) + 0.1 * (1 << BITS)))
-    return Languages(names, written.T, (chance - chance.mean(axis=0) if names else chance).T.astype(np.float32))
+    mean = chance.mean(axis=0, keepdims=True) if names else np.zeros((1, 1 << BITS))
+    grams = np.concatenate([chance - mean, mean]).T.astype(np.float32)
+    return Languages(names, written.T, grams, np.zeros(len(names)), np.full(len(names), np.inf))
+
 
+def fit_languages(sample: pa.Table) -> Languages:
+    """Learn every value of ``lang`` from the texts of a table with columns ``text`` and ``lang``.
 
-def word_scores(block: Texts, known: Languages) -> tuple[np.ndarray, np.ndarray]:
-    """Log-likelihood of every word in every language, and the rows' word ranges."""
+    Each half of the texts is also read with what the other half teaches, which
+    shows how far unseen texts of a language stray from what is usual in it.
+    """
+    names = sorted(set(sample.column("lang").to_pylist()))
+    counts = np.zeros((2, len(names), 1 << BITS))
+    scripts = np.zeros((2, len(names), len(SCRIPTS)))
+
+    def part(half: int, k: int) -> Iterator[pa.RecordBatch]:
+        rows = sample.filter(pa.compute.equal(sample.column("lang"), names[k]))
+        return blocks(iter(rows.take(pa.array(np.arange(half, len(rows), 2))).combine_chunks().to_batches()))
+
+    for half, k in np.ndindex(2, len(names)):
+        for batch in part(half, k):
+            found = letters(texts(batch.column("text")))
+            counts[half, k] += np.bincount(found.grams, minlength=1 << BITS)
+            scripts[half, k] += np.bincount(found.script, minlength=len(SCRIPTS))
+    known = _learned(names, counts.sum(axis=0), scripts.sum(axis=0))
+    others = [_learned(names, counts[1 - half], scripts[1 - half]) for half in (0, 1)]
+    for k in range(len(names)):
+        seen = [np.zeros((0, 2))]
+        for half in (0, 1):
+            for batch in part(half, k):
+                words = word_scores(texts(batch.column("text")), others[half])
+                path = best_path(words.relative, words.bounds, PENALTY)
+                seen.append(np.stack(likelihood(words, path, np.full(len(batch), k)), axis=1))
+        mean, size = np.concatenate(seen).T
+        mean, size = mean[size > 0], size[size > 0]
+        if len(size) >= FEWEST:
+            known.usual[k] = np.median(mean)
+            known.strays[k] = MARGIN * np.quantile(strayed(mean, size, known.usual[k]), 0.995)
+    return known
+
+
+def word_scores(block: Texts, known: Languages) -> Scores:
+    """How well every word fits every language."""
     found = letters(block)
     if not len(found.begin):
-        return np.zeros((0, len(known.names)), np.float32), found.bounds
+        nothing = np.zeros(0, np.float32)
+        return Scores(np.zeros((0, len(known.names)), np.float32), nothing, nothing, nothing > 0, found.bounds)
     scores = np.add.reduceat(known.grams[found.grams], found.begin, axis=0)
     candidates = known.written[found.script]
-    ruled_out = ~candidates & candidates.any(axis=1, keepdims=True)
-    return scores - np.float32(1e3) * ruled_out, found.bounds
+    readable = candidates.any(axis=1)
+    ruled_out = ~candidates & readable[:, None]
+    size = np.diff(np.append(found.begin, len(found.grams))).astype(np.float32)
+    return Scores(scores[:, :-1] - np.float32(1e3) * ruled_out, scores[:, -1], size, readable, found.bounds)
+
+
+def likelihood(words: Scores, path: np.ndarray, main: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean log-likelihood of a trigram in those words of each row that are in its language ``main``, and their trigrams."""
+    row = np.repeat(np.arange(len(main)), np.diff(words.bounds))
+    own = np.flatnonzero((path == main[row]) & words.readable)
+    size = np.bincount(row[own], words.size[own], len(main))
+    total = np.bincount(row[own], words.relative[own, path[own]] + words.mean[own], len(main))
+    return total / np.maximum(size, 1), size
+
+
+def strayed(mean: np.ndarray, size: np.ndarray, usual: np.ndarray | float) -> np.ndarray:
+    """How far a likelihood is below the usual one, in a measure that allows for the chance in short texts."""
+    return (usual - mean) / np.sqrt(1 + ROOM / np.maximum(size, 1))
+
+
+def known_share(words: Scores, path: np.ndarray, main: np.ndarray, known: Languages) -> np.ndarray:
+    """The part of each row that is in its language ``main``, 0 where that is unlikely to be its language at all."""
+    count = np.diff(words.bounds)
+    row = np.repeat(np.arange(len(main)), count)
+    own = np.bincount(row[(path == main[row]) & words.readable], minlength=len(main)) / np.maximum(count, 1)
+    readable = np.bincount(row, words.size * words.readable, len(main)) / np.maximum(np.bincount(row, words.size, len(main)), 1)
+    usual, strays = np.append(known.usual, 0), np.append(known.strays, np.inf)  # the last is for rows without words
+    likely = strayed(*likelihood(words, path, main), usual[main]) <= strays[main]
+    return np.where(likely, np.minimum(own, readable), 0)
 
 
 def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
@@ -139,30 +220,35 @@ def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndar
 
 
 def identify_languages(docs: DataFrame, known: Languages, penalty: float = PENALTY, column: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` and ``lang_spans`` (first word, end, language).
+    """``docs`` with ``lang_pred``, ``score``, ``known_share`` and ``lang_spans`` (first word, end, language).
 
     Words are runs of letters. ``lang_pred`` is the language of most of them and
-    ``score`` its share. Texts without a letter, null and empty ones included,
-    get ``und``, 0 and no spans, as do all texts if no language was learned.
+    ``score`` its share. ``known_share`` is the part of the text that really is in
+    that language: 0 if its words are far less likely there than those of
+    labelled texts, else their share without words in scripts that no learned
+    language uses, and at most the share of letters in the other scripts. Texts without a letter, null and empty ones included,
+    get ``und``, 0, 0 and no spans, as do all texts if no language was learned.
     Columns of ``docs`` named like the results are replaced.
     """
-    added = T.StructType.fromDDL(f"lang_pred string, score double, lang_spans {SPAN_TYPE}")
+    added = T.StructType.fromDDL(f"lang_pred string, score double, known_share double, lang_spans {SPAN_TYPE}")
     kept = [c for c in docs.columns if c not in added.names]
     labels = pa.array([*known.names, UNKNOWN])
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, column, GROUP_BYTES):
             parts = [word_scores(texts(b.column(column)), known) for b in blocks(iter([batch]), column)]
-            scores = np.concatenate([p[0] for p in parts])
-            bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[1]) for p in parts]))])
+            bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p.bounds) for p in parts]))])
+            words = Scores(*(np.concatenate(p) for p in list(zip(*parts, strict=True))[:-1]), bounds)
             if not known.names:
-                scores, bounds = np.zeros((0, 1), np.float32), np.zeros(len(batch) + 1, np.int64)
-            path = best_path(scores, bounds, penalty)
+                bounds = np.zeros(len(batch) + 1, np.int64)
+                words = Scores(np.zeros((0, 1), np.float32), *(x[:0] for x in words[1:-1]), bounds)
+            path = best_path(words.relative, bounds, penalty)
             row = np.repeat(np.arange(len(batch)), np.diff(bounds))
             votes = np.bincount(row * (len(known.names) + 1) + path, minlength=len(batch) * (len(known.names) + 1))
             votes = votes.reshape(len(batch), -1)
             main = np.where(np.diff(bounds) > 0, votes.argmax(axis=1), len(known.names))
             share = votes.max(axis=1) / np.maximum(np.diff(bounds), 1)
+            share_known = known_share(words, path, main, known)
             new = np.flatnonzero(np.concatenate([[True], (path[1:] != path[:-1]) | (row[1:] != row[:-1])])[: len(path)])
             end = np.append(new[1:], len(path))[: len(new)]
             base = bounds[:-1][row[new]]
@@ -172,7 +258,7 @@ def identify_languages(docs: DataFrame, known: Languages, penalty: float = PENAL
             )
             lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(new, bounds).astype(np.int32)), spans)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), labels.take(pa.array(main)), pa.array(share), lists], names=[*kept, *added.names]
+                [*(batch.column(c) for c in kept), labels.take(pa.array(main)), pa.array(share), pa.array(share_known), lists], names=[*kept, *added.names]
             )
 
     return docs.mapInArrow(identify, T.StructType([docs.schema[c] for c in kept] + added.fields))
@@ -205,7 +291,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, known: Languages, least: float = 0.5) -> DataFrame:
-    """The documents with at least a share ``least`` of their words in one language, with their own columns."""
+    """The documents that are to a share ``least`` in one learned language, with their own columns."""
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
     found = identify_languages(docs.select(row, F.col("text").alias("text")), known)
-    return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("row.*")
+    return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("known_share") >= least)).select("row.*")

@@ -100,6 +100,21 @@ def test_languages(spark, none):
     assert language_id.identify_languages(none, known).count() == 0
 
 
+def test_only_texts_in_learned_languages_stay(spark):
+    # Made-up languages: each strings together its own syllables.
+    draw = np.random.default_rng(5)
+    syllables = {"a": "the and ing ton wer sho", "b": "der ung sch ein lich zu", "c": "gli zzo che amo ndi qua", "d": "про ста ени ого ров кла"}
+
+    def text(lang: str, words: int = 60) -> str:
+        return " ".join("".join(draw.choice(syllables[lang].split(), draw.integers(1, 4))) for _ in range(words))
+
+    known = language_id.fit_languages(pa.table({"text": [text(k) for k in "ab" * 50], "lang": [*"ab" * 50]}))
+    rows = [("a", text("a")), ("b", text("b")), ("short", text("a", 3)), ("mixed", f"{text('a', 50)} {text('d', 20)}")]
+    rows += [("c", text("c")), ("d", text("d")), ("mostly d", f"{text('a', 20)} {text('d', 50)}"), ("unspaced d", f"{text('a', 9)} {'про' * 200}")]
+    docs = spark.createDataFrame([*rows, ("none", None), ("blank", " 1")], "name string, text string").coalesce(1)
+    assert [r.name for r in language_id.in_known_language(docs, known).collect()] == ["a", "b", "short", "mixed"]
+
+
 def test_license_expressions_and_notices():
     assert license_scan.evaluate("(MIT OR GPL-3.0-only) AND BSD-3-Clause */") == (["mit", "gpl-3.0-only", "bsd-3-clause"], 1.0)
     assert license_scan.evaluate("GPL-2.0 WITH Classpath-exception-2.0")[0] == ["gpl-2.0"]
