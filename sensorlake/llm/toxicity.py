@@ -22,7 +22,8 @@ from sensorlake.llm.language_id import held_out
 from sensorlake.llm.samples import labelled_sample
 from sensorlake.sources.tables import read_table
 
-WINDOW, STRIDE = 32, 16
+WINDOW = 32
+LEARNED_STRIDE = 16  # learning chooses its examples from windows that start so many words apart
 HIDDEN = 6
 BITS = 17
 INPUTS = 4
@@ -96,12 +97,12 @@ def inputs(block: Texts, found: Words, word: np.ndarray, letters: np.ndarray) ->
     return table, which
 
 
-def text_windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def text_windows(bounds: np.ndarray, stride: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Row and first word of overlapping windows that cover every word of every row."""
     size = np.diff(bounds)
-    count = np.where(size > 0, 1 + np.maximum(0, -(-(size - WINDOW) // STRIDE)), 0)
+    count = np.where(size > 0, 1 + np.maximum(0, -(-(size - WINDOW) // stride)), 0)
     row = np.repeat(np.arange(len(size)), count)
-    return row, bounds[:-1][row] + (np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)) * STRIDE
+    return row, bounds[:-1][row] + (np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)) * stride
 
 
 def window_words(first: np.ndarray, row: np.ndarray, bounds: np.ndarray, which: np.ndarray, padding: int) -> np.ndarray:
@@ -215,7 +216,7 @@ def fit_toxicity(sample: pa.Table) -> Toxicity:
             block, label = texts(batch.column("text")), batch.column("label").to_numpy()
             found = words(block, ALPHANUMERIC)
             table, which = inputs(block, found, *evidence)
-            row, first = text_windows(found.bounds)
+            row, first = text_windows(found.bounds, LEARNED_STRIDE)
             if not len(row):
                 continue
             ids = window_words(first, row, found.bounds, which, len(table) - 1)

@@ -165,6 +165,12 @@ def test_toxicity_learns_an_insult():
     assert (odds > 0).tolist() == [True, False, False, False, True]
 
 
+def test_toxicity_reads_a_window_at_every_word():
+    row, first = toxicity.text_windows(np.array([0, toxicity.WINDOW + 3, toxicity.WINDOW + 3, toxicity.WINDOW + 5]))
+    assert row.tolist() == [0, 0, 0, 0, 2]
+    assert first.tolist() == [0, 1, 2, 3, toxicity.WINDOW + 3]
+
+
 @pytest.mark.parametrize("remembered", [100, 6_000_000])
 def test_encoding_over_many_blocks_of_one_task(spark, monkeypatch, remembered):
     monkeypatch.setattr(byte_bpe, "REMEMBERED_BYTES", remembered)
