@@ -1,8 +1,10 @@
 """Join documents whose sets of word n-grams are nearly equal.
 
 Two sets that overlap enough share an n-gram among their rarest few, so only
-those prefixes are joined. Length, position and suffix bounds drop most of the
-remaining pairs, and each pair left is verified once on the whole texts. Links
+those prefixes are joined. Length and position bounds drop most of the remaining
+pairs. In place of a suffix filter, profiles of the whole sets, their n-grams
+counted in a few groups, bound how much two sets can share. Each pair left is
+verified once on the whole texts. Links
 found between neighbours come first: documents they already connect need no
 further comparison, which keeps large groups of copies from being paired out.
 """
