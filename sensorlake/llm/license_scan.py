@@ -151,7 +151,8 @@ def scan_text(text: bytes) -> tuple[int, int, int | None, int | None, str, str,
                 grades.append(known[1])
     first, last = (line.count(" ", 0, p) for p in (min(places), max(places))) if places else (None, None)
     score = min(grades) if grades else _UNKNOWN
-    return len(parts), len(places), first, last, ",".join(sorted(base)), ",".join(sorted(labels)), score
+    # A longer phrase decides the score, but the base phrases within it keep their labels.
+    return len(parts), len(places), first, last, ",".join(sorted(base)), ",".join(sorted(labels | base)), score
 
 
 def scan_licenses(docs: DataFrame, column: str = "text") -> DataFrame:

@@ -136,7 +136,8 @@ def test_license_expressions_and_notices():
         ("under Creative Commons Attribution-NoDerivs 3.0", "cc-by-nd", 0.2),
         ("under Creative Commons Attribution-ShareAlike 4.0", "cc-by-sa", 0.6),
         ("under Creative Commons Attribution-Non-Commercial-No Derivatives", "cc-by-nc-nd", 0.2),
-        ("GNU Lesser General Public License; CC BY", "cc-by,lgpl", 0.6),
+        ("GNU Lesser General Public License; CC BY", "cc-by,gpl,lgpl", 0.6),
+        ("under CC BY-NC 4.0", "cc-by,cc-by-nc", 0.2),
     ],
 )
 def test_longest_license_phrase_decides(text, labels, score):
