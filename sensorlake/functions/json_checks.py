@@ -18,6 +18,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "
 _END_MARK = "\u0000sensorlake-end"
 _END_JSON = '"\\u0000sensorlake-end"'
 _END_FIELD = "_sl_end"
+_QUOTED = r'(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def message_text(value) -> Column:
@@ -26,19 +27,25 @@ def message_text(value) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def _common_numbers(text: Column) -> Column:
+    """``text``, or null when it holds an infinity as only Spark's parser reads it: ``+INF``, ``-INF`` or ``+Infinity``."""
+    outside = F.regexp_replace(text, _QUOTED, "")
+    return F.when(~((text.contains("INF") | text.contains("+Inf")) & outside.rlike(r"[+-]INF|\+Infinity")), text)
+
+
 def _wrapped(text: Column) -> Column:
-    return F.concat(F.lit('{"m":'), text, F.lit(',"e":' + _END_JSON + "}"))
+    return F.concat(F.lit('{"m":'), _common_numbers(text), F.lit(',"e":' + _END_JSON + "}"))
 
 
 def is_json_document(text) -> Column:
     """True when ``text`` is exactly one complete JSON value, white space around it allowed.
 
     Any JSON type counts (object, array, string, number, true, false, null);
-    NaN and Infinity count as numbers. Empty text, bare words, truncated or
+    NaN, Infinity and -Infinity count as numbers. Empty text, bare words, truncated or
     trailing text are false, and so is a null. The text is read as the first of
     two array elements, so text that holds more than one value gives more.
     """
-    probe = F.from_json(F.concat(F.lit("["), as_col(text), F.lit("," + _END_JSON + "]")), "array<string>", STRICT_JSON)
+    probe = F.from_json(F.concat(F.lit("["), _common_numbers(as_col(text)), F.lit("," + _END_JSON + "]")), "array<string>", STRICT_JSON)
     return F.coalesce((F.size(probe) == 2) & (F.get(probe, 1) == F.lit(_END_MARK)), F.lit(False))
 
 
@@ -77,7 +84,7 @@ def parse_single_object(text, schema: T.StructType, options: dict | None = None)
     Select this once as a column, then take ``single_object`` of it.
     """
     elements = T.ArrayType(T.StructType([*schema.fields, T.StructField(_END_FIELD, T.StringType())]))
-    listed = F.concat(F.lit("["), as_col(text), F.lit(f',{{"{_END_FIELD}":{_END_JSON}}}]'))
+    listed = F.concat(F.lit("["), _common_numbers(as_col(text)), F.lit(f',{{"{_END_FIELD}":{_END_JSON}}}]'))
     return F.from_json(listed, elements, {**STRICT_JSON, **(options or {})})
 
 

@@ -13,6 +13,7 @@ _INTEGER_TEXT = r"^\s*(-?[0-9]+)\s*$"
 _DECIMAL_TEXT = r"^\s*(-?[0-9]+)(?:\.[0-9]+)?\s*$"
 # The wall-clock text layout of prepared readings: seconds, optionally milliseconds.
 _WALL_CLOCK_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?$"
+_DATE_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 _WALL_CLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSS]X"
 # Timestamps count microseconds in 64 bits.
 _MOST_MILLIS = (2**63 - 1) // 1000
@@ -54,6 +55,15 @@ def wall_clock_epoch_seconds(c) -> Column:
     return F.unix_seconds(wall_clock_utc(c))
 
 
+def strict_wall_clock(c) -> Column:
+    """A real date and time written ``yyyy-MM-dd`` and ``HH:mm:ss``, joined by a space or ``T``, as ``timestamp_ntz``; else null.
+
+    A fraction of up to six digits may follow; a zone may not.
+    """
+    c = as_col(c)
+    return F.when(c.rlike(_DATE_TIME_TEXT), c.try_cast("timestamp_ntz"))
+
+
 def utc_day(c) -> Column:
     """The UTC calendar date of an instant (``timestamp``), whatever the session time zone."""
     micros = F.unix_micros(as_col(c))

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.operators.indexing import index_within_groups
-
 
 # Names a row of a file for good, however the file is split into tasks.
 FILE_ROW = ["_metadata.file_name", "_metadata.row_index"]
 
 
+# Random keys are whole numbers below the first value; a round of an exact sample counts them in this many parts.
+_KEYS, _PARTS = 1 << 52, 1 << 13
+
+
 def sample_fraction(
     df: DataFrame, fraction: float, seed: int, with_replacement: bool = False, identity: list[str] | None = None
 ) -> DataFrame:
@@ -31,23 +31,37 @@ def sample_fraction(
 def sample_exact(df: DataFrame, n: int, seed: int, identity: list[str] | None = None) -> DataFrame:
     """Exactly ``min(n, rows)`` rows drawn uniformly without replacement.
 
-    Every row draws a seeded uniform key, from ``identity`` as in
-    ``sample_fraction``, and the ``n`` smallest keys win. A key threshold chosen
-    from the row count keeps slightly more than ``n`` candidates (widened until
-    enough survive), which are ranked by the range-partitioned numbering, so no
-    task gathers ``n`` rows.
+    Every row draws a seeded random key, from ``identity`` as in
+    ``sample_fraction``, and the ``n`` smallest keys win. Where they end is found by
+    counting: each round counts the keys in equal parts of the range in which
+    the last one lies, and goes on in the part that holds it. Rows are neither
+    written, sorted nor moved. Rows that draw the same key draw again among themselves.
     """
-    total = df.count()
-    if total <= n:
-        return df
-    keyed = df.withColumn("_sl_key", hash_unit(identity, seed) if identity else F.rand(seed))
-    cut = min(1.0, (n + 10.0 * math.sqrt(n) + 100.0) / total)
-    candidates = keyed.where(F.col("_sl_key") < cut)
-    while cut < 1.0 and candidates.count() < n:
-        cut = min(1.0, cut * 2)
-        candidates = keyed.where(F.col("_sl_key") < cut)
-    ranked = index_within_groups(candidates.withColumn("_sl_all", F.lit(0)), ["_sl_all"], ["_sl_key"], "_sl_rank")
-    return ranked.where(F.col("_sl_rank") < n).drop("_sl_key", "_sl_all", "_sl_rank")
+    return _smallest(df, n, seed, identity, draws=3) if n > 0 else df.limit(0)
+
+
+def _smallest(df: DataFrame, n: int, seed: int, identity: list[str] | None, draws: int) -> DataFrame:
+    key = (hash_unit(identity, seed) if identity else F.rand(seed)) * float(_KEYS)
+    keyed = df.withColumn("_sl_key", key.cast("bigint"))
+    low, width, wanted = 0, _KEYS, n
+    while True:
+        width //= _PARTS
+        part = F.floor((F.col("_sl_key") - low) / width).cast("int")
+        inside = keyed.where(F.col("_sl_key").between(low, low + _PARTS * width - 1))
+        counts = dict(map(tuple, inside.groupBy(part.alias("part")).agg(F.count(F.lit(1))).collect()))
+        if low == 0 and width * _PARTS == _KEYS and sum(counts.values()) <= n:
+            return df
+        for part in sorted(counts):
+            if counts[part] >= wanted:
+                break
+            wanted -= counts[part]
+        low += part * width
+        below = keyed.where(F.col("_sl_key") < low).drop("_sl_key")
+        if counts[part] == wanted:
+            return keyed.where(F.col("_sl_key") < low + width).drop("_sl_key")
+        if width == 1:
+            tied = keyed.where(F.col("_sl_key") == low).drop("_sl_key")
+            return below.union(_smallest(tied, wanted, seed + 1, identity, draws - 1) if draws else tied.limit(wanted))
 
 
 def hash_unit(columns: list[str], seed: int):

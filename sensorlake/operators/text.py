@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.text import tokens
+from sensorlake.sources.files import read_text_lines
 
 
 def word_count(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -16,8 +17,7 @@ def word_count(lines: DataFrame, value: str = "value") -> DataFrame:
 
 def file_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Word counts of each text file under ``root``, where the folder ``path=<name>`` holds the file ``name``."""
-    lines = spark.read.schema("value string, path string").text(root)
-    words = lines.select("path", F.explode(tokens("value")).alias("word"))
+    words = read_text_lines(spark, root).select("path", F.explode(tokens("value")).alias("word"))
     return words.groupBy("path", "word").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import regression as reg
 from sensorlake.operators.readings import clean_readings
-from sensorlake.schemas import FEATURES, LABEL, READING_COLUMNS
+from sensorlake.schemas import FEATURES, LABEL, PREPARED_TEXT_SCHEMA, READING_COLUMNS
 from sensorlake.session import fresh_dir
-from sensorlake.sources.files import parse_libsvm
+from sensorlake.sources.files import parse_libsvm, read_csv_strings, read_day
 from sensorlake.sources.tables import read_table, spread_narrow
 
 
@@ -87,13 +87,19 @@ def score_libsvm_file(spark: SparkSession, data_dir: str, model_path: str | None
     return reg.score(model, vectors).select("label", "prediction")
 
 
-def train_prepared_day(spark: SparkSession, data_dir: str, day: dt.date | str | None = None) -> DataFrame:
+def train_prepared_day(
+    spark: SparkSession, data_dir: str, day: dt.date | str | None = None, root: str | None = None
+) -> DataFrame:
     """Train and save the model on one prepared day only, and report its coefficients.
 
-    The default is the day with most rows, the latest of several. Raises when
+    The default is the day with most rows, the latest of several. With ``root``, the rows come
+    from the prepared CSV folders there; a given day's folder is then the only one read. Raises when
     the day has no row or no clean one.
     """
-    rows = read_table(spark, data_dir, "prepared_rows")
+    if root is not None and day is not None:
+        chosen = read_day(spark, root, day, schema=PREPARED_TEXT_SCHEMA, header=True, escape='"')
+        return reg.coefficients(spark, train_from_rows(chosen, fresh_dir(spark, "air-quality-day-model")).model)
+    rows = read_table(spark, data_dir, "prepared_rows") if root is None else read_csv_strings(spark, root)
     if day is None:
         fullest = rows.groupBy("day").agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("rows"), F.desc("day")).first()
         if fullest is None:

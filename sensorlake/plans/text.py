@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import text as text_ops
 from sensorlake.operators.relational import repartition_rows
+from sensorlake.session import fresh_dir
 from sensorlake.sources.tables import read_table, spread_narrow
 
 LINES = "text_lines"
@@ -78,3 +79,22 @@ PHRASE_LINE_WORD_COUNTS_SQL = (
     "SELECT word, COUNT(*) AS count FROM (SELECT unnest(regexp_extract_all(value, '"
     + _TOKEN_RE2 + "')) AS word FROM text_lines WHERE contains(value, 'There are')) GROUP BY word"
 )
+
+
+def write_text_files(lines: DataFrame, root: str) -> None:
+    """Write text lines (``path``, ``value``) as plain text, in a folder ``path=<name>`` for each file."""
+    lines.select("path", "value").write.partitionBy("path").text(root)
+
+
+def file_word_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """How often each word occurs in each text file under ``root`` (default: the text lines, written as files first)."""
+    if root is None:
+        root = fresh_dir(spark, "text-files")
+        write_text_files(lines(spark, data_dir), root)
+    return text_ops.file_word_count(spark, root)
+
+
+FILE_WORD_COUNTS_SQL = (
+    "SELECT path, word, COUNT(*) AS count FROM (SELECT path, unnest(regexp_extract_all(value, '"
+    + _TOKEN_RE2 + "')) AS word FROM text_lines) GROUP BY path, word"
+)

@@ -18,6 +18,7 @@ from sensorlake.operators.messages import parse_records, unpack_column_json, wit
 from sensorlake.session import fresh_dir
 from sensorlake.sinks import write_day_csv
 from sensorlake.schemas import PREPARED_CSV_SCHEMA, READING_COLUMNS
+from sensorlake.sources.files import read_json_inferred
 from sensorlake.sources.tables import read_table, spread_narrow
 
 BATCHES = "batch_messages"
@@ -301,3 +302,14 @@ def clean_record_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record topic as an archive fit for analysis, written by day under a fresh folder."""
     work = fresh_dir(spark, "record-archive")
     return archive_records(spread_narrow(read_table(spark, data_dir, "record_messages")), f"{work}/archive", f"{work}/quarantine")
+
+
+def record_values_inferred(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Record messages as JSON lines with an inferred schema, nested objects as structs.
+
+    Reads the JSON-lines files under ``root``; by default the values of the record topic are written there first.
+    """
+    if root is None:
+        root = fresh_dir(spark, "record-json-lines")
+        read_table(spark, data_dir, "record_messages").select(F.col("value").cast("string")).dropna().write.text(root)
+    return read_json_inferred(spark, root)

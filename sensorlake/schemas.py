@@ -53,3 +53,6 @@ PREPARED_CSV_SCHEMA = T.StructType(
     [T.StructField("ts", T.TimestampNTZType(), True)]
     + [T.StructField(c, T.IntegerType(), True) for c in MEASUREMENTS + [LABEL]]
 )
+
+# The same rows as written, every value text.
+PREPARED_TEXT_SCHEMA = T.StructType([T.StructField(f.name, T.StringType(), True) for f in PREPARED_CSV_SCHEMA])

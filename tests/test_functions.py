@@ -87,6 +87,7 @@ def test_json_document_and_object(spark):
         '{"a":1}': (True, True), ' {"a": NaN} ': (True, True), "null": (True, False), "1": (True, False),
         '"x"': (True, False), '{"a":1} xyz': (False, False), '{"a":1': (False, False), "": (False, False),
         "ping": (False, False), "[1,2]": (True, False), "{}": (True, True), '{"a":-Infinity}': (True, True),
+        '{"a":+INF}': (False, False), '{"a":-INF}': (False, False), '{"a":"x","b":+Infinity}': (False, False), '{"INF":"+INF \\" -INF"}': (True, True),
         '{"a":1}{"b":2}': (False, False), "\t{}\n": (True, True), "{'a':1}": (False, False), "1,2": (False, False),
     }
     df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "v string")

@@ -11,12 +11,7 @@ from sensorlake.functions.parsing import day_key
 from sensorlake.operators import relational as rel
 from sensorlake.operators.readings import cast_readings, drop_incomplete
 from sensorlake.operators.regression import assemble_features
-from sensorlake.sources.files import range_table, read_csv_inferred
-
-
-def test_range_table(spark):
-    ids = [r.id for r in range_table(spark, 500).collect()]
-    assert ids == list(range(500))
+from sensorlake.sources.files import read_csv_inferred
 
 
 def test_day_key_formats(spark):

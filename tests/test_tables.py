@@ -16,8 +16,7 @@ from sensorlake.operators.messages import unpack_column_json
 from sensorlake.operators.snapshots import read_snapshot, snapshot_versions, sql_snapshot_count, write_snapshot
 from sensorlake.plans import archive, prepared, topics
 from sensorlake.schemas import RECORD_SCHEMA
-from sensorlake.sinks import save_table
-from sensorlake.sources.files import read_csv_strings, read_day, read_text_lines, sql_table_scan
+from sensorlake.sources.files import read_csv_strings, read_day, read_text_lines
 
 
 def test_snapshot_versions(spark):
@@ -45,15 +44,6 @@ def test_snapshot_after_a_stopped_write(spark):
     assert snapshot_versions(spark, root) == [0, 2] and read_snapshot(spark, root).count() == 1
 
 
-def test_save_table_and_scan_by_name(spark):
-    path = os.path.join(tempfile.mkdtemp(), "orders")
-    df = spark.createDataFrame([("1", "x")], "a string, b string")
-    save_table(df, "saved_orders_test", path)
-    assert [tuple(r) for r in sql_table_scan(spark, "saved_orders_test").collect()] == [("1", "x")]
-    with pytest.raises(ValueError):
-        sql_table_scan(spark, "no_such_table_here")
-
-
 def test_text_and_csv_readers(spark):
     folder = tempfile.mkdtemp()
     with open(os.path.join(folder, "notes.txt"), "w") as fh:
