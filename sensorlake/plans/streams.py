@@ -78,5 +78,5 @@ def scored_messages(spark: SparkSession, data_dir: str, model_path: str | None =
     path = model_path or train_model(spark, data_dir).model_path
     source = topic_source(spark, data_dir, "batch_messages")
     _run(landing.score_messages(spark, source, path, f"{work}/predictions", f"{work}/checkpoint"))
-    columns = "partition int, offset bigint, row_index int, air_quality int, prediction double"
-    return _read_sink(spark, f"{work}/predictions", f"{columns}, day date").drop("day")
+    columns = "day date, partition int, offset bigint, row_index int, air_quality int, prediction double"
+    return _read_sink(spark, f"{work}/predictions", columns).select("partition", "offset", "row_index", "air_quality", "prediction")

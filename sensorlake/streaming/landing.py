@@ -1,9 +1,10 @@
-"""Streams over message topic folders.
+"""Streams over message topics.
 
-Each job returns its ``StreamingQuery``. Bounded runs use
-``trigger(availableNow=True)``: they process what is in the topic and stop.
-A checkpoint records which files were processed, and every write is
-idempotent, so a restart neither loses nor duplicates a message.
+A job's ``source`` is a topic folder or a streaming DataFrame with Kafka's record
+columns, such as ``stream_kafka_topic`` gives. Each job returns its
+``StreamingQuery``. Bounded runs use ``trigger(availableNow=True)``: they process what
+is in the topic and stop. A checkpoint records what was processed, and every
+write is idempotent, so a restart neither loses nor duplicates a message.
 """
 
 from __future__ import annotations
@@ -19,19 +20,23 @@ from sensorlake.operators.regression import load_model, score
 from sensorlake.schemas import FEATURES
 from sensorlake.sources.tables import spread_narrow
 from sensorlake.sources.topics import stream_topic
-from sensorlake.streaming.sinks import append_new_rows
+from sensorlake.streaming.sinks import append_batch, offset_log, run_name, write_new_messages
 
 TOPIC_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
 
-def record_stream(spark: SparkSession, source: str, glob: str | None = None) -> DataFrame:
-    """Record messages of a topic folder as a stream of typed readings, from the earliest file.
+def _stream(spark: SparkSession, source: str | DataFrame, glob: str | None = None, max_files: int | None = None) -> DataFrame:
+    return source if isinstance(source, DataFrame) else stream_topic(spark, source, glob, max_files)
+
+
+def record_stream(spark: SparkSession, source: str | DataFrame, glob: str | None = None) -> DataFrame:
+    """Record messages of a topic as a stream of typed readings, from the earliest one.
 
     Columns: the message identity (``topic, partition, offset, timestamp``)
     and ``sensor_id, temperature, humidity, timestamp`` decoded with the
     record schema, plus ``malformed``; the broker time is kept as ``broker_time``.
     """
-    stream = stream_topic(spark, source, glob).withColumnRenamed("timestamp", "broker_time")
+    stream = _stream(spark, source, glob).withColumnRenamed("timestamp", "broker_time")
     return parse_records(stream.select("topic", "partition", "offset", "broker_time", "value"))
 
 
@@ -43,7 +48,7 @@ def _start(df: DataFrame, checkpoint: str, write_batch, once: bool, output_mode:
 
 def land_raw_messages(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     sink: str,
     quarantine: str,
     checkpoint: str,
@@ -56,28 +61,27 @@ def land_raw_messages(
     Valid means UTF-8 text holding one complete JSON document. The day is
     the UTC date of the message's broker time, so a late message lands
     under the later day. The sink (``day, partition, offset, value``) is
-    partitioned by day; every message of a day is kept, each once.
+    partitioned by day; every message of a day is kept, each once. The
+    quarantine is partitioned in the same way.
     """
+    run = run_name(spark, checkpoint)
 
-    def write_batch(batch: DataFrame, _epoch: int) -> None:
-        text = message_text(F.col("value"))
-        flagged = spread_narrow(batch).withColumn("_sl_valid", is_json_document(text)).persist()
-        try:
-            valid = flagged.where("_sl_valid").select(
-                utc_day("timestamp").alias("day"), "partition", "offset", text.alias("value")
-            )
-            append_new_rows(valid, sink, ["partition", "offset"], partition_by=["day"])
-            invalid = flagged.where(~F.col("_sl_valid")).select(*TOPIC_COLUMNS)
-            append_new_rows(invalid, quarantine, ["topic", "partition", "offset"])
-        finally:
-            flagged.unpersist()
+    def write(rows: DataFrame, name: str) -> None:
+        valid = rows.where("_sl_valid").select("day", "partition", "offset", message_text(F.col("value")).alias("value"))
+        append_batch(valid, sink, name, by_day=True)
+        append_batch(rows.where("not _sl_valid").select("day", *TOPIC_COLUMNS), quarantine, name, by_day=True)
 
-    return _start(stream_topic(spark, source, glob, max_files_per_trigger), checkpoint, write_batch, once)
+    def write_batch(batch: DataFrame, epoch: int) -> None:
+        checked = {"day": utc_day("timestamp"), "_sl_valid": is_json_document(message_text(F.col("value")))}
+        rows = spread_narrow(batch.select(*TOPIC_COLUMNS)).withColumns(checked)
+        write_new_messages(rows, run, epoch, offset_log(sink), write)
+
+    return _start(_stream(spark, source, glob, max_files_per_trigger), checkpoint, write_batch, once)
 
 
 def keep_latest_per_day(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     sink: str,
     checkpoint: str,
     glob: str | None = None,
@@ -91,7 +95,7 @@ def keep_latest_per_day(
     folders are overwritten, the others stay. Out-of-order input and
     restarts give the same final result.
     """
-    stream = stream_topic(spark, source, glob, max_files_per_trigger)
+    stream = _stream(spark, source, glob, max_files_per_trigger)
     text = message_text(F.col("value"))
     valid = stream.where(is_json_document(text)).select(
         utc_day("timestamp").alias("day"),
@@ -113,7 +117,7 @@ def keep_latest_per_day(
 
 def archive_records(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     sink: str,
     checkpoint: str,
     glob: str | None = None,
@@ -127,16 +131,21 @@ def archive_records(
     retries at other offsets stay.
     """
 
-    def write_batch(batch: DataFrame, _epoch: int) -> None:
-        parsed = parse_records(spread_narrow(batch.select("partition", "offset", "value"))).drop("malformed")
-        append_new_rows(parsed, sink, ["partition", "offset"])
+    run = run_name(spark, checkpoint)
 
-    return _start(stream_topic(spark, source, glob, max_files_per_trigger), checkpoint, write_batch, once)
+    def write(rows: DataFrame, name: str) -> None:
+        append_batch(rows.drop("topic", "malformed"), sink, name)
+
+    def write_batch(batch: DataFrame, epoch: int) -> None:
+        parsed = parse_records(spread_narrow(batch.select("topic", "partition", "offset", "value")))
+        write_new_messages(parsed, run, epoch, offset_log(sink), write)
+
+    return _start(_stream(spark, source, glob, max_files_per_trigger), checkpoint, write_batch, once)
 
 
 def score_messages(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     model_path: str,
     sink: str,
     checkpoint: str,
@@ -152,14 +161,16 @@ def score_messages(
     ``FileNotFoundError`` before the stream starts when no model is at ``model_path``.
     """
     model = load_model(model_path)
-    ids = ["day", "partition", "offset"]
+    run = run_name(spark, checkpoint)
 
-    def write_batch(batch: DataFrame, _epoch: int) -> None:
-        messages = batch.select(utc_day("timestamp").alias("day"), "partition", "offset", "value")
-        readings = unpack_column_json(spread_narrow(messages), id_cols=ids)
+    def write(messages: DataFrame, name: str) -> None:
+        readings = unpack_column_json(spread_narrow(messages), id_cols=["day", "partition", "offset"])
         seconds = F.floor(wall_clock_to_epoch_millis("ts") / 1000)
         scored = score(model, readings.withColumn("ts", seconds).dropna(subset=FEATURES))
-        keys = ["partition", "offset", "row_index"]
-        append_new_rows(scored.select("day", *keys, "air_quality", "prediction"), sink, keys, partition_by=["day"])
+        append_batch(scored.select("day", "partition", "offset", "row_index", "air_quality", "prediction"), sink, name, by_day=True)
+
+    def write_batch(batch: DataFrame, epoch: int) -> None:
+        messages = batch.select(utc_day("timestamp").alias("day"), "topic", "partition", "offset", "value")
+        write_new_messages(messages, run, epoch, offset_log(sink), write)
 
-    return _start(stream_topic(spark, source, glob, max_files_per_trigger), checkpoint, write_batch, once)
+    return _start(_stream(spark, source, glob, max_files_per_trigger), checkpoint, write_batch, once)

@@ -10,13 +10,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.functions.parsing import wall_clock_to_epoch_millis
+from sensorlake.functions.parsing import utc_day, wall_clock_to_epoch_millis
 from sensorlake.operators.messages import unpack_column_json
 from sensorlake.operators.regression import coefficients, load_model
 from sensorlake.plans import streams
 from sensorlake.plans.model import train_model
 from sensorlake.schemas import FEATURES, TOPIC_SCHEMA
-from sensorlake.streaming import landing
+from sensorlake.streaming import landing, sinks
 
 UTC = dt.timezone.utc
 
@@ -134,3 +134,47 @@ def test_scored_stream_equals_the_batch_formula_and_restarts(spark, sf001):
     assert whole.count() == count == both.where(F.abs(F.col("want") - F.col("prediction")) < 1e-4).count()
     with pytest.raises(FileNotFoundError):
         streams.scored_messages(spark, sf001, f"{work}/no-model")
+
+
+def test_a_stream_passed_in_lands_like_a_folder(spark, sf0001):
+    work = tempfile.mkdtemp()
+    stream = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", "record_messages.parquet").parquet(sf0001)
+    _run(landing.land_raw_messages(spark, stream, f"{work}/a/raw", f"{work}/a/bad", f"{work}/a/ck"))
+    _run(landing.land_raw_messages(spark, sf0001, f"{work}/b/raw", f"{work}/b/bad", f"{work}/b/ck", glob="record_messages.parquet"))
+    for part in ("raw", "bad"):
+        one, other = (spark.read.parquet(f"{work}/{k}/{part}").drop("batch_id") for k in "ab")
+        assert one.count() == other.count() > 0 and one.exceptAll(other).count() == 0
+    assert one.where(utc_day("timestamp") != F.col("day")).count() == 0
+
+
+def test_a_new_checkpoint_adds_no_copies(spark):
+    work = tempfile.mkdtemp()
+    far = 3 * 32_768 + 5
+    _write_topic(spark, f"{work}/topic", [_msg(o, '{"sensor_id":1}', 1, partition=p) for p in (0, 1) for o in (0, 7, 8, 32_767, 32_768, far)], "a")
+    for checkpoint in ("first", "second"):
+        _run(landing.archive_records(spark, f"{work}/topic", f"{work}/archive", f"{work}/{checkpoint}"))
+        _write_topic(spark, f"{work}/topic", [_msg(9, "{}", 1), _msg(7, "{}", 1, partition=1)], "b")
+    found = sorted((r.partition, r.offset) for r in spark.read.parquet(f"{work}/archive").collect())
+    assert found == [(0, 0), (0, 7), (0, 8), (0, 9), (0, 32_767), (0, 32_768), (0, far)] + [(1, o) for o in (0, 7, 8, 32_767, 32_768, far)]
+
+
+def test_a_stopped_batch_is_replaced_and_leaves_no_cache(spark):
+    work = tempfile.mkdtemp()
+    # Made-up messages: two micro-batches that share one message.
+    batches = [spark.createDataFrame([("t", 0, o) for o in offsets], "topic string, partition int, offset bigint") for offsets in ((1, 2, 2), (2, 3))]
+
+    def write(rows, name):
+        sinks.append_batch(rows, f"{work}/sink", name)
+
+    def stop(rows, name):
+        write(rows, name)
+        raise RuntimeError("stopped after its rows were written")
+
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    sinks.write_new_messages(batches[0], "run", 0, f"{work}/log", write)
+    with pytest.raises(RuntimeError):
+        sinks.write_new_messages(batches[1], "run", 1, f"{work}/log", stop)
+    for epoch in (1, 1, 0):
+        sinks.write_new_messages(batches[epoch], "run", epoch, f"{work}/log", write)
+    assert sorted(r.offset for r in spark.read.parquet(f"{work}/sink").collect()) == [1, 2, 3]
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
