@@ -27,6 +27,7 @@ def index_within_groups(
     order_cols: list,
     index_col: str = "index",
     partitions: int | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Add ``index_col``: 0, 1, 2, ... within each group, following ``order_cols``.
 
@@ -36,8 +37,8 @@ def index_within_groups(
     gives each task the count of earlier rows of the group. Ties in ``order_cols``
     are numbered in any order.
 
-    The numbered rows are written once as Parquet to a fresh folder under
-    the shared checkpoint root and read back: range bounds come from
+    The numbered rows are written once as Parquet to ``folder``, by default a fresh one under
+    the shared checkpoint root, and read back: range bounds come from
     sampling, so the offset table and the rows must come from one
     materialized numbering. The offset table then reads only three narrow
     columns, and a lost executor recomputes nothing upstream.
@@ -52,7 +53,7 @@ def index_within_groups(
         .drop("_sl_id")
     )
     spark = df.sparkSession
-    folder = fresh_dir(spark, "row-index")
+    folder = folder or fresh_dir(spark, "row-index")
     tagged.write.parquet(folder)
     tagged = spark.read.parquet(folder)
     runs = tagged.groupBy("_sl_task", *group_cols).agg(

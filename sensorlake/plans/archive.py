@@ -183,13 +183,15 @@ def publish_record_messages(spark: SparkSession, data_dir: str, topic_dir: str |
     """
     topic_dir = topic_dir or f"{fresh_dir(spark, 'publish-records')}/topic"
     published_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    readings = archive(spark, data_dir)
+    row = {"_sl_file": F.col(sampling.FILE_ROW[0]), "_sl_row": F.col(sampling.FILE_ROW[1])}
+    readings = archive(spark, data_dir).withColumns(row)
     topic = append_to_topic(
         readings,
         topic_dir,
         topic="sensor-records",
         partitions=partitions,
         value=record_json(),
+        identity=list(row),
         key=F.col("sensor_id").cast("string"),
         order_cols=["timestamp"],
         published_at=published_at,

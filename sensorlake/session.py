@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -64,3 +66,19 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     if path.startswith("/"):
         os.makedirs(os.path.dirname(path), exist_ok=True)
     return path
+
+
+@contextmanager
+def scratch_dir(spark: SparkSession, job: str) -> Iterator[str]:
+    """A fresh folder for tables that nothing needs after the ``with`` block, where it is removed.
+
+    A remote session can't remove files, so there the folder stays.
+    """
+    path = fresh_dir(spark, job)
+    try:
+        yield path
+    finally:
+        context = _context(spark)
+        if context is not None:
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)

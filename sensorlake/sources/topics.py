@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators.indexing import index_within_groups
+from sensorlake.session import scratch_dir
 from sensorlake.sources.tables import read_if_exists
 from sensorlake.schemas import TOPIC_SCHEMA
 
 
-
 def read_topic(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """All messages of a topic folder (batch). ``glob`` selects files inside the folder."""
     reader = spark.read.schema(TOPIC_SCHEMA)
@@ -79,61 +79,51 @@ def append_to_topic(
     topic: str,
     partitions: int,
     value: Column,
+    identity: list[str],
     key: Column | None = None,
-    order_cols: list | None = None,
+    order_cols: list[str] | None = None,
     published_at=None,
+    receipts: str | None = None,
 ) -> DataFrame:
     """Append messages to a topic folder, numbering offsets per partition after the existing ones.
 
     A keyed message goes to ``pmod(hash(key), partitions)``, so one sensor's
     messages stay in order in one partition; a keyless one is spread by a
-    hash of its value. ``order_cols`` fix the offset order within a
-    partition; ties follow a hash of the value, so sorting never samples message
-    text into the driver. The end offsets are logged before the messages are
-    written: a stopped publish leaves a gap, never an offset used twice. The broker time of every message is the publish time. Returns
-    the whole topic folder as a lazy read. ``published_at`` sets the broker
-    time (default: the query's current time).
+    hash of its ``identity``, the columns that tell messages apart. ``order_cols`` fix the
+    offset order within a partition; ties follow the identity.
+
+    Only identities, keys and order columns are sorted and numbered. The offsets then join the
+    messages, whose text is built and written once. End offsets are logged before that: a stopped publish
+    leaves a gap, never an offset used twice. With ``receipts``, a table of identities with their
+    ``partition`` and ``offset`` is left in that folder. Returns the whole topic folder as a lazy
+    read. ``published_at`` sets the broker time of every message (default: the query's current time).
     """
     spark = messages.sparkSession
-    key_bytes = key.cast("string").cast("binary") if key is not None else F.lit(None).cast("binary")
-    value_bytes = value.cast("string").cast("binary")
-    placed = messages.select(
-        key_bytes.alias("key"),
-        value_bytes.alias("value"),
-        *[F.col(c) for c in _order_names(order_cols)],
-    )
-    spread = F.coalesce(F.xxhash64("key"), F.xxhash64("value"))
-    if key is not None:
-        spread = F.when(F.col("key").isNotNull(), F.xxhash64("key")).otherwise(F.xxhash64("value"))
-    placed = placed.withColumn("partition", F.pmod(spread, F.lit(partitions)).cast("int"))
-    ordered = index_within_groups(placed, ["partition"], [*(order_cols or []), F.xxhash64("value")], "_sl_idx")
-    # One row per partition: fixed before writing, so the write and the end-offset log agree.
-    current = next_offsets(spark, topic_dir)
-    known = [(r.partition, r._sl_next) for r in current.collect()] if current is not None else []
-    nxt = spark.createDataFrame(known, "partition int, _sl_next bigint") if known else None
-    if nxt is not None:
-        ordered = ordered.join(F.broadcast(nxt), "partition", "left")
-        base = F.coalesce(F.col("_sl_next"), F.lit(0))
-    else:
-        base = F.lit(0)
-    out = ordered.select(
-        "key",
-        "value",
-        F.lit(topic).alias("topic"),
-        "partition",
-        (base + F.col("_sl_idx")).cast("bigint").alias("offset"),
-        (F.lit(published_at) if published_at is not None else F.current_timestamp()).alias("timestamp"),
-        F.lit(0).alias("timestampType"),
-    )
-    ends = out.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
-    if nxt is not None:
-        ends = ends.unionByName(nxt.withColumnRenamed("_sl_next", "next_offset"))
-    ends.groupBy("partition").agg(F.max("next_offset").alias("next_offset")).write.mode("append").parquet(
-        f"{topic_dir.rstrip('/')}/{LOG_END}"
-    )
-    out.write.mode("append").parquet(topic_dir)
+    key_text = key.cast("string") if key is not None else F.lit(None).cast("string")
+    by_identity = F.xxhash64(*identity)
+    spread = F.when(key_text.isNotNull(), F.xxhash64(key_text.cast("binary"))).otherwise(by_identity)
+    order = [c for c in order_cols or [] if c not in identity]
+    narrow = messages.select(*identity, *order, F.pmod(spread, F.lit(partitions)).cast("int").alias("partition"))
+    with scratch_dir(spark, "publish") as scratch:
+        numbered = index_within_groups(narrow, ["partition"], [*(order_cols or []), *identity], "_sl_idx", folder=f"{scratch}/rows")
+        # One row per partition: fixed before writing, so the offsets and the end-offset log agree.
+        current = next_offsets(spark, topic_dir)
+        known = [(r.partition, r._sl_next) for r in current.collect()] if current is not None else []
+        free = F.broadcast(spark.createDataFrame(known, "partition int, _sl_next bigint"))
+        offset = (F.coalesce("_sl_next", F.lit(0)) + F.col("_sl_idx")).cast("bigint").alias("offset")
+        placed_at = receipts or f"{scratch}/offsets"
+        numbered.join(free, "partition", "left").select(*identity, "partition", offset).write.parquet(placed_at)
+        placed = spark.read.parquet(placed_at)
+        ends = placed.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
+        ends.write.mode("append").parquet(f"{topic_dir.rstrip('/')}/{LOG_END}")
+        texts = messages.select(*identity, key_text.cast("binary").alias("key"), value.cast("string").cast("binary").alias("value"))
+        texts.join(placed, identity).select(
+            "key",
+            "value",
+            F.lit(topic).alias("topic"),
+            "partition",
+            "offset",
+            (F.lit(published_at) if published_at is not None else F.current_timestamp()).alias("timestamp"),
+            F.lit(0).alias("timestampType"),
+        ).write.mode("append").parquet(topic_dir)
     return read_topic(spark, topic_dir)
-
-
-def _order_names(order_cols) -> list[str]:
-    return [c for c in (order_cols or []) if isinstance(c, str)]

@@ -121,7 +121,7 @@ def test_topic_offsets_continue_per_partition(spark):
     # Made-up keyed messages: one hot key and a few others.
     rows = spark.createDataFrame([("hot" if i % 3 else f"k{i}", f"v{i}") for i in range(60)], "k string, v string")
     for _ in range(3):
-        append_to_topic(rows, topic, "t", 4, value=F.col("v"), key=F.col("k"))
+        append_to_topic(rows, topic, "t", 4, value=F.col("v"), identity=["v"], key=F.col("k"))
     msgs = read_topic(spark, topic).collect()
     assert len(msgs) == 180
     by_part: dict = {}
@@ -133,3 +133,14 @@ def test_topic_offsets_continue_per_partition(spark):
     assert ends == {p: len(o) for p, o in by_part.items()}
     hot = {m.partition for m in msgs if m.key == b"hot"}
     assert len(hot) == 1
+
+
+def test_publishing_writes_text_once_and_leaves_no_numbering(spark, sf001):
+    work = tempfile.mkdtemp()
+    root = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    sent = prepared.publish_batch_messages(spark, sf001, f"{work}/topic")
+    assert sent.count() == spark.read.parquet(f"{work}/topic").count() > 0
+    new = [os.path.join(root, d, part) for d in set(os.listdir(root)) - before for part in os.listdir(os.path.join(root, d))]
+    assert [os.path.basename(p) for p in new] == ["receipts"]
+    assert spark.read.parquet(new[0]).columns == ["day", "batch", "rows", "partition", "offset"]
