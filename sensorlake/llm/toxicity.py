@@ -27,6 +27,7 @@ LEARNED_STRIDE = 16  # learning chooses its examples from windows that start so
 HIDDEN = 6
 BITS = 17
 INPUTS = 4
+RUN = 4096  # neighbouring windows that are read at once
 PRIOR = 2.0  # documents that a word must outweigh before it says anything
 
 Weights = dict[str, np.ndarray]
@@ -45,6 +46,11 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _gate(x: np.ndarray) -> np.ndarray:
+    """A sigmoid of straight lines, many times cheaper than the smooth one."""
+    return np.clip(x / 4 + 0.5, 0, 1)
+
+
 def _letter_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sequences of four bytes of each word, its beginning counted as one, and where each word's start."""
     size = end - start
@@ -120,7 +126,7 @@ def read(net: Weights, table: np.ndarray, ids: np.ndarray, trace: list | None =
         state = np.zeros((len(ids), HIDDEN), np.float32)
         for t in range(WINDOW) if way == 0 else range(WINDOW - 1, -1, -1):
             given = fed[ids[:, t]]
-            gates = _sigmoid(given[:, : 2 * HIDDEN] + state @ back[:, : 2 * HIDDEN])
+            gates = _gate(given[:, : 2 * HIDDEN] + state @ back[:, : 2 * HIDDEN])
             update, reset = gates[:, :HIDDEN] * held[:, t, None], gates[:, HIDDEN:]
             new = np.tanh(given[:, 2 * HIDDEN :] + (reset * state) @ back[:, 2 * HIDDEN :])
             if trace is not None:
@@ -157,7 +163,7 @@ def gradient(net: Weights, table: np.ndarray, ids: np.ndarray, toxic: np.ndarray
         update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
         d_new = total * update * keep * (1 - new**2)
         d_reset_state = d_new @ back[:, 2 * HIDDEN :].T
-        d_gates = np.concatenate([total * keep * (new - state), d_reset_state * state], axis=1) * gates * (1 - gates)
+        d_gates = np.concatenate([total * keep * (new - state), d_reset_state * state], axis=1) * ((gates > 0) & (gates < 1)) / 4
         slope["back"][way][:, : 2 * HIDDEN] += state.T @ d_gates
         slope["back"][way][:, 2 * HIDDEN :] += (reset * state).T @ d_new
         slope["in"][way] += table[ids[:, t]].T @ np.concatenate([d_gates, d_new], axis=1)
@@ -183,17 +189,71 @@ def train(table: np.ndarray, ids: np.ndarray, toxic: np.ndarray, steps: int = 25
     return net
 
 
+def read_runs(net: Weights, fed: list[np.ndarray], size: int) -> np.ndarray:
+    """Log odds of the ``size`` windows that begin at consecutive words, all of them full.
+
+    The same as ``read``, but step t of neighbouring windows reads one slice of the words' inputs
+    ``fed``, which hold the gates' scale and offset already.
+    """
+    weight, said = np.zeros((2, WINDOW, size), np.float32)
+    gates, new, parts = (np.empty((k, size), np.float32) for k in (2 * HIDDEN, HIDDEN, 2))
+    update, reset = gates[:HIDDEN], gates[HIDDEN:]
+    for way in (0, 1):
+        back = net["back"][way].T
+        to_gates, to_new = back[: 2 * HIDDEN] / 4, np.ascontiguousarray(back[2 * HIDDEN :])
+        own = slice(way * HIDDEN, (way + 1) * HIDDEN)
+        pool = np.stack([net["attend"][own], net["out"][own]])
+        state = np.zeros((HIDDEN, size), np.float32)
+        for t in range(WINDOW) if way == 0 else range(WINDOW - 1, -1, -1):
+            given = fed[way][:, t : t + size]
+            np.matmul(to_gates, state, out=gates)
+            gates += given[: 2 * HIDDEN]
+            np.clip(gates, 0, 1, out=gates)
+            reset *= state
+            np.matmul(to_new, reset, out=new)
+            new += given[2 * HIDDEN :]
+            np.tanh(new, out=new)
+            new -= state
+            new *= update
+            state += new
+            np.matmul(pool, state, out=parts)
+            weight[t] += parts[0]
+            said[t] += parts[1]
+    weight -= weight.max(axis=0)
+    np.exp(weight, out=weight)
+    said *= weight
+    return said.sum(axis=0) / weight.sum(axis=0) + net["out"][-1]
+
+
 def worst_windows(model: Toxicity, column: pa.Array) -> np.ndarray:
     """The highest log odds of any window of each text; -30 for texts without words."""
+    once = column.dictionary_encode()
+    if len(once.dictionary) + once.null_count < len(column):
+        # Equal texts are read once.
+        worst = worst_windows(model, once.dictionary)
+        return np.append(worst, -30.0)[once.indices.fill_null(len(worst)).to_numpy(zero_copy_only=False)]
     block = texts(column)
     found = words(block, ALPHANUMERIC)
     table, which = inputs(block, found, model.word, model.letters)
-    row, first = text_windows(found.bounds)
+    size = np.diff(found.bounds)
     worst = np.full(len(block), -30.0)
-    for part in range(0, len(row), 4096):
-        chosen = slice(part, part + 4096)
-        ids = window_words(first[chosen], row[chosen], found.bounds, which, len(table) - 1)
-        np.maximum.at(worst, row[chosen], read(model.weights, table, ids))
+    short = np.flatnonzero((size > 0) & (size < WINDOW))
+    for part in range(0, len(short), 4096):
+        row = short[part : part + 4096]
+        worst[row] = read(model.weights, table, window_words(found.bounds[row], row, found.bounds, which, len(table) - 1))
+    long = np.flatnonzero(size >= WINDOW)
+    if len(long):
+        # The words of long texts in a row; windows that reach into the next text are read along and left out.
+        which = which[np.repeat(size >= WINDOW, size)]
+        begin = np.cumsum(size[long]) - size[long]
+        scale, offset = (np.repeat(k, [2 * HIDDEN, HIDDEN]).astype(np.float32) for k in ([0.25, 1], [0.5, 0]))
+        fed = [np.take((table @ way * scale + offset).T, which, axis=1) for way in model.weights["in"]]
+        odds = np.full(len(which), -np.inf, np.float32)
+        for at in range(0, len(which) - WINDOW + 1, RUN):
+            run = min(RUN, len(which) - WINDOW + 1 - at)
+            odds[at : at + run] = read_runs(model.weights, [f[:, at : at + run + WINDOW - 1] for f in fed], run)
+        inside = np.arange(len(which)) <= np.repeat(begin + size[long] - WINDOW, size[long])
+        worst[long] = np.maximum.reduceat(np.where(inside, odds, -np.inf), begin)
     return worst
 
 
