@@ -173,7 +173,9 @@ def manifest(rows: DataFrame, columns: list[str], group: str, key: str, keep: tu
             "level", "tree", "at", F.concat("steps", F.coalesce("more", F.lit(b""))).alias("steps")
         )
         reach *= 2
-    subroots = tops.select(F.col("tree").alias("its_tree"), F.lower(F.hex("digest")).alias("subroot"))
+    # A table of its own, so that Spark sees how small it is where one group holds most rows.
+    tops.select(F.col("tree").alias("its_tree"), F.lower(F.hex("digest")).alias("subroot")).write.parquet(f"{path}/subroots")
+    subroots = spark.read.parquet(f"{path}/subroots")
     return Manifest(root, proofs.join(subroots, F.col("tree") == F.col("its_tree")).select("row.*", "leaf", "subroot", "proof"))
 
 
