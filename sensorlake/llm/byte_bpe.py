@@ -13,10 +13,10 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,11 +36,21 @@ FOLDED_BYTES = 400
 REMEMBERED_BYTES = 6_000_000
 
 
-class Ranks(NamedTuple):
-    """Identifiers by byte string, and the mergeable pairs."""
+class Pairs(dict):
+    """Rank and result of merging two identifiers, looked up in the vocabulary when first asked for."""
 
-    ids: dict[bytes, int]
-    pairs: dict[tuple[int, int], tuple[int, int]]
+    def __init__(self, vocabulary: str) -> None:
+        self.ids, self.pieces = read_ids(vocabulary), read_pieces(vocabulary)
+
+    def get(self, pair: tuple[int, int], default: object = None) -> object:
+        rank = self.ids.get(self.pieces[pair[0]] + self.pieces[pair[1]])
+        return default if rank is None else (rank, rank)
+
+    def __contains__(self, pair: object) -> bool:
+        return self.get(pair) is not None
+
+    def __getitem__(self, pair: tuple[int, int]) -> tuple[int, int]:
+        return self.get(pair)
 
 
 def _vocabulary_lines(vocabulary: str) -> Iterator[tuple[bytes, int]]:
@@ -48,16 +58,19 @@ def _vocabulary_lines(vocabulary: str) -> Iterator[tuple[bytes, int]]:
 
 
 @lru_cache(maxsize=1)
-def read_ranks(vocabulary: str) -> Ranks:
-    """The vocabulary of lines ``base64 rank``; any pair whose joined bytes have a rank merges at that rank."""
-    ids = dict(_vocabulary_lines(vocabulary))
-    pairs = {}
+def read_ids(vocabulary: str) -> dict[bytes, int]:
+    """The identifier of every byte string in a vocabulary of lines ``base64 rank``, where ranks are identifiers."""
+    return dict(_vocabulary_lines(vocabulary))
+
+
+def mergeable_pairs(vocabulary: str) -> Iterator[tuple[int, int, int]]:
+    """Left and right identifier and rank of every merge: any pair whose joined bytes have a rank merges at that rank."""
+    ids = read_ids(vocabulary)
     for piece, rank in ids.items():
         for cut in range(1, len(piece)):
             left, right = ids.get(piece[:cut]), ids.get(piece[cut:])
             if left is not None and right is not None:
-                pairs[left, right] = (rank, rank)
-    return Ranks(ids, pairs)
+                yield left, right, rank
 
 
 @lru_cache(maxsize=1)
@@ -70,18 +83,18 @@ def read_pieces(vocabulary: str) -> list[bytes]:
 @lru_cache(maxsize=1)
 def byte_ranks(vocabulary: str) -> tuple[np.ndarray, np.ndarray]:
     """The identifier of every single byte, and the rank of every pair of bytes (-1: they don't merge)."""
-    ids, pairs = read_ranks(vocabulary)
+    ids = read_ids(vocabulary)
     single = np.array([ids[bytes([i])] for i in range(256)])
-    return single, np.array([[pairs.get((a, b), (-1,))[0] for b in single.tolist()] for a in single.tolist()])
+    return single, np.array([[ids.get(bytes([a, b]), -1) for b in range(256)] for a in range(256)])
 
 
-def rank_table(pairs: dict[tuple[int, int], tuple[int, int]]) -> Column:
+def rank_table(vocabulary: str) -> Column:
     """The mergeable pairs as a literal: buckets of short maps, because Spark reads a map from end to end."""
     buckets: list[dict[int, int]] = [{} for _ in range(BUCKETS)]
-    for (left, right), (rank, _) in pairs.items():
+    for left, right, rank in mergeable_pairs(vocabulary):
         key = ((left + SYMBOL) << 21) + right + SYMBOL
         buckets[key % BUCKETS][key] = rank
-    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,bigint>>").cast("array<map<bigint,bigint>>")
+    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,bigint>>").cast("array<map<bigint,int>>")
 
 
 def chains(data: np.ndarray, start: np.ndarray, end: np.ndarray, single: np.ndarray, pair: np.ndarray) -> pa.Array:
@@ -90,7 +103,7 @@ def chains(data: np.ndarray, start: np.ndarray, end: np.ndarray, single: np.ndar
     first = np.cumsum(size) - size
     byte = data[np.repeat(start - first, size) + np.arange(size.sum())]
     place = 2 * np.arange(len(byte)) + np.repeat(np.arange(len(size)), size) + 1
-    value = np.full(2 * len(byte) + len(size), -1)
+    value = np.full(2 * len(byte) + len(size), -1, np.int32)
     value[place] = single[byte] + SYMBOL
     value[place[:-1] + 1] = pair[byte[:-1], byte[1:]]
     value[(place + 1)[first + size - 1]] = -1
@@ -107,7 +120,7 @@ def fold_merges(chain: Column, table: Column) -> Column:
     """
 
     def rank(left: Column, right: Column) -> Column:
-        key = F.shiftleft(left, 21) + right
+        key = F.shiftleft(left.cast("long"), 21) + right
         return F.try_element_at(F.get(table, (key % BUCKETS).cast("int")), key)
 
     def step(state: Column, _: Column) -> Column:
@@ -131,10 +144,21 @@ def _ragged(values: np.ndarray, ends: np.ndarray, chosen: np.ndarray) -> tuple[n
     return values[np.repeat(begin - to[:-1], size) + np.arange(to[-1])], to
 
 
-def _decoded(token_ids: pa.Array, pieces: list[bytes]) -> pa.Array:
+@lru_cache(maxsize=1)
+def _joined_pieces(vocabulary: str) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all identifiers end to end, and where each one's end, from 0."""
+    pieces = read_pieces(vocabulary)
+    return np.frombuffer(b"".join(pieces), np.uint8), np.cumsum([0, *map(len, pieces)])
+
+
+def _decoded(token_ids: pa.Array, vocabulary: str) -> pa.Array:
     """The pieces of each row's identifiers, end to end."""
-    ids = (np.frombuffer(x or b"", "<u4").tolist() for x in token_ids.to_pylist())
-    return pa.array([b"".join(map(pieces.__getitem__, x)) for x in ids], pa.binary())
+    token_ids = token_ids.cast(pa.binary()).fill_null(b"")
+    size = pa.compute.binary_length(token_ids).to_numpy().astype(np.int64) // 4
+    ids = np.frombuffer(b"".join(token_ids.to_pylist()), "<u4")
+    found, to = _ragged(*_joined_pieces(vocabulary), ids)
+    ends = to[np.concatenate([[0], np.cumsum(size)])].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(found)])
 
 
 def _packed(batch: pa.RecordBatch) -> bytes:
@@ -149,43 +173,48 @@ def _unpacked(value: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(value.as_buffer()).read_next_batch()
 
 
-def encode(docs: DataFrame, path: str, column: str = "text", back: bool = False, keep: list[str] | None = None) -> DataFrame:
+def encode(
+    docs: DataFrame, path: str, column: str = "text", back: bool = False, check: bool = False, keep: list[str] | None = None
+) -> DataFrame:
     """``docs`` with ``token_ids``: identifiers as little-endian unsigned 32-bit integers, without special tokens.
 
     With ``back``, ``decoded`` holds the bytes that the identifiers stand for, as
-    ``decode`` gives them. ``keep`` names the columns of ``docs`` to return
+    ``decode`` gives them; with ``check``, ``round_trip`` tells whether these are the text's. ``keep`` names the columns of ``docs`` to return
     (default: all). ``path`` names a vocabulary file that the driver can
     read. Null and empty texts give empty values. Columns of ``docs`` named like
     the results are replaced.
     """
     with open(path, encoding="ascii") as file:
         vocabulary = file.read()
-    added = ["token_ids", "decoded"][: 1 + back]
+    added = {"token_ids": T.BinaryType(), **({"decoded": T.BinaryType()} if back else {}), **({"round_trip": T.BooleanType()} if check else {})}
     fields = [docs.schema[c] for c in keep or docs.columns if c not in added]
     names = [f.name for f in fields]
+    checked = [column] if check and column not in names else []
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = read_ranks(vocabulary)
-        met: dict[int, int] = {}
-        held = 0
+        ids, pairs = read_ids(vocabulary), Pairs(vocabulary)
+        # Fingerprints of the pieces met, sorted, and the number of each.
+        met, number, held = np.zeros(0, np.uint64), np.zeros(0, np.int32), 0
         for batch in blocks(batches, column):
             if held > REMEMBERED_BYTES:
-                met.clear()
-                held = 0
+                met, number, held = met[:0], number[:0], 0
             block = texts(batch.column(column))
             raw, start = block.data.tobytes(), piece_starts(block)
             end = np.append(start[1:], len(raw))[: len(start)]
             code, example, which = np.unique(fingerprints(block.data, start, end), return_index=True, return_inverse=True)
-            place = np.fromiter((met.get(c, -1) for c in code.tolist()), np.int32, len(code))
+            at = np.searchsorted(met, code)
+            known = np.append(met, np.uint64(0))[at] == code if len(met) else np.zeros(len(code), bool)
+            known &= at < len(met)
+            place = np.where(known, np.append(number, -1)[at], -1).astype(np.int32)
             new = np.flatnonzero(place < 0)
             fixed, is_left = [], np.zeros(len(new), bool)
             for i, (a, b) in enumerate(zip(start[example[new]].tolist(), end[example[new]].tolist(), strict=True)):
-                known = ranks.ids.get(raw[a:b])
-                if known is not None:
-                    fixed.append([known])
+                whole = ids.get(raw[a:b])
+                if whole is not None:
+                    fixed.append([whole])
                 elif b - a > FOLDED_BYTES:
-                    symbols = [ranks.ids[raw[x : x + 1]] for x in range(a, b)]
-                    merge(symbols, ranks.pairs)
+                    symbols = [ids[raw[x : x + 1]] for x in range(a, b)]
+                    merge(symbols, pairs)
                     fixed.append([s for s in symbols if s is not None])
                 else:
                     is_left[i] = True
@@ -194,15 +223,15 @@ def encode(docs: DataFrame, path: str, column: str = "text", back: bool = False,
             ordered = np.concatenate([new[~is_left], new[is_left]])
             before = len(met)
             place[ordered] = np.arange(before, before + len(ordered))
-            met.update(zip(code[ordered].tolist(), place[ordered].tolist(), strict=True))
+            met, number = np.insert(met, at[new], code[new]), np.insert(number, at[new], place[new])
             held += int((end - start)[example[new]].sum())
             work = pa.RecordBatch.from_arrays(
                 [pa.array([before]), pa.array([place[which]], pa.list_(pa.int32())),
-                 pa.array([np.searchsorted(start, block.offsets)], pa.list_(pa.int32())), pa.array([fixed], pa.list_(pa.list_(pa.int64())))],
+                 pa.array([np.searchsorted(start, block.offsets)], pa.list_(pa.int32())), pa.array([fixed], pa.list_(pa.list_(pa.int32())))],
                 names=["before", "pieces", "ends", "fixed"],
             )
             yield pa.RecordBatch.from_arrays(
-                [pa.array([_packed(batch.select(names))], pa.binary()), pa.array([_packed(work)], pa.binary()), pa.ListArray.from_arrays([0, len(left)], left)],
+                [pa.array([_packed(batch.select([*names, *checked]))], pa.binary()), pa.array([_packed(work)], pa.binary()), pa.ListArray.from_arrays([0, len(left)], left)],
                 names=["rows", "work", "open"],
             )
 
@@ -221,14 +250,18 @@ def encode(docs: DataFrame, path: str, column: str = "text", back: bool = False,
                 found, to = _ragged(ids, ends, work.column("pieces")[0].values.to_numpy())
                 size = (to[work.column("ends")[0].values.to_numpy()] * 4).astype(np.int32)
                 tokens = pa.Array.from_buffers(pa.binary(), len(size) - 1, [None, pa.py_buffer(size), pa.py_buffer(found)])
-                values = [tokens, _decoded(tokens, read_pieces(vocabulary))] if back else [tokens]
-                yield pa.RecordBatch.from_arrays([*rows.columns, *values], names=[*names, *added])
-
-    table = rank_table(read_ranks(vocabulary).pairs)
+                values = {"token_ids": tokens}
+                if back or check:
+                    values["decoded"] = _decoded(tokens, vocabulary)
+                if check:
+                    values["round_trip"] = pa.compute.equal(values["decoded"], rows.column(column).cast(pa.binary()).fill_null(b""))
+                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in names), *(values[c] for c in added)], names=[*names, *added])
+
+    table = rank_table(vocabulary)
     # As a lambda's argument the table stands in the plan once, not at every use.
     folded = F.get(F.transform(F.array(table), lambda ranks: F.transform("open", lambda s: fold_merges(s, ranks))), 0)
-    merged = docs.mapInArrow(cut, "rows binary, work binary, open array<array<bigint>>").select("rows", "work", folded.alias("merged"))
-    return merged.mapInArrow(join, T.StructType([*fields, *(T.StructField(c, T.BinaryType()) for c in added)]))
+    merged = docs.mapInArrow(cut, "rows binary, work binary, open array<array<int>>").select("rows", "work", folded.alias("merged"))
+    return merged.mapInArrow(join, T.StructType([*fields, *(T.StructField(c, kind) for c, kind in added.items())]))
 
 
 def decode(docs: DataFrame, path: str) -> DataFrame:
@@ -241,9 +274,8 @@ def decode(docs: DataFrame, path: str) -> DataFrame:
     names = [c for c in docs.columns if c != "decoded"]
 
     def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = read_pieces(vocabulary)
         for batch in batches:
-            decoded = _decoded(batch.column("token_ids"), pieces)
+            decoded = _decoded(batch.column("token_ids"), vocabulary)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), decoded], names=[*names, "decoded"])
 
     return docs.mapInArrow(concatenate, T.StructType([*(docs.schema[c] for c in names), T.StructField("decoded", T.BinaryType())]))
