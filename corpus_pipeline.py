@@ -45,11 +45,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents with ``token_ids``, ``n_tokens`` and whether the identifiers give back the text."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    names = [c for c in docs.columns if c not in ("token_ids", "decoded", "n_tokens", "round_trip")]
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    return encode(docs.select(names), path, back=True).select(
-        *names, "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), (F.col("decoded") == text).alias("round_trip")
-    )
+    encoded = encode(docs, path, check=True)
+    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
 STAGES = [
