@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from sensorlake.llm.arrays import PLACES, SPACED, blocks, mixed, texts, windows, words
 from sensorlake.llm.components import connected_components
 from sensorlake.llm.counting import hashed_counts
+from sensorlake.llm.runs import earlier_in_run, in_tiles, whole_runs
 from sensorlake.session import fresh_dir
 from sensorlake.sources.tables import read_table
 
@@ -30,7 +31,10 @@ COUNT_BITS = 22
 ID_BITS = 22
 PROFILE = 64
 # How many neighbours each component is compared with before all remaining pairs are.
-REACHES = (8,)
+REACH = 8
+# Documents that share an n-gram are compared in blocks of about this many.
+BLOCK = 1024
+MOST_COUNTED = (1 << 16) - 1
 
 
 def ngram_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,6 +115,31 @@ def neighbours(entries: DataFrame, reach: int) -> DataFrame:
     return ordered.mapInArrow(follow, "token long, doc long, n long, pos long, doc_b long, n_b long, pos_b long")
 
 
+def apart(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of documents of different components that share an n-gram and may be similar.
+
+    ``entries`` also have their ``component`` and ``profile``. Length, position and profile bounds are applied where the
+    documents meet, so only pairs that pass them ever become rows.
+    """
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, place in whole_runs(batches, ["token"]):
+            doc, n, pos, component = (batch.column(c).to_numpy() for c in ("doc", "n", "pos", "component"))
+            profile = np.minimum(batch.column("profile").flatten().to_numpy(), MOST_COUNTED).astype(np.uint16).reshape(-1, PROFILE)
+            found = [np.zeros((2, 0), np.int64)]
+            for at, before in earlier_in_run(place):
+                need = percent * (n[at] + n[before])
+                near = (component[at] != component[before]) & ((100 + percent) * np.minimum(n[at] - pos[at], n[before] - pos[before]) >= need)
+                at, before, need = at[near], before[near], need[near]
+                shared = np.minimum(profile[at], profile[before]).sum(axis=1, dtype=np.int64)
+                near = ((100 + percent) * shared >= need) | (np.minimum(n[at], n[before]) >= MOST_COUNTED)
+                found.append(np.sort([doc[at[near]], doc[before[near]]], axis=0))
+            low, high = np.unique(np.concatenate(found, axis=1), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(high), pa.array(low)], names=["a", "b"])
+
+    return in_tiles(entries, ["token"], "doc", BLOCK).mapInArrow(meet, "a long, b long").distinct()
+
+
 def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``pairs`` (``a``, ``b``) with ``linked``: whether their whole sets are similar enough.
 
@@ -171,33 +200,41 @@ def near_duplicates(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -
     entries = sets.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("doc"), "n", F.posexplode("prefix").alias("pos", "token"))
     neighbours(entries, 1).write.parquet(f"{path}/shared")
     shared = spark.read.parquet(f"{path}/shared")
-    each = shared.select("token", "doc", "n", "pos").union(shared.select("token", "doc_b", "n_b", "pos_b")).distinct()
 
-    def verify(found: DataFrame, turn: int) -> DataFrame:
-        """All pairs verified so far, with those of ``found`` that may be similar and are new."""
-        rest = F.least(F.col("n") - F.col("pos"), F.col("n_b") - F.col("pos_b"))
-        found = found.filter((F.col("doc") != F.col("doc_b")) & _may_overlap(percent, "n", "n_b", rest))
-        pairs = found.select(F.greatest("doc", "doc_b").alias("a"), F.least("doc", "doc_b").alias("b")).distinct()
+    def verify(pairs: DataFrame, turn: int) -> DataFrame:
+        """All pairs verified so far, with those of ``pairs`` that are new."""
         if turn:
             pairs = pairs.join(spark.read.parquet(f"{path}/pairs"), ["a", "b"], "left_anti")
         verified(pairs, sets, named, size, percent).write.parquet(f"{path}/pairs/turn={turn}")
         return spark.read.parquet(f"{path}/pairs").drop("turn")
 
-    done = verify(shared, 0)
-    for turn, reach in enumerate([*REACHES, None], 1):
+    def hopeful(found: DataFrame) -> DataFrame:
+        """Pairs of neighbours that their sizes and positions allow to be similar."""
+        rest = F.least(F.col("n") - F.col("pos"), F.col("n_b") - F.col("pos_b"))
+        found = found.filter((F.col("doc") != F.col("doc_b")) & _may_overlap(percent, "n", "n_b", rest))
+        return found.select(F.greatest("doc", "doc_b").alias("a"), F.least("doc", "doc_b").alias("b")).distinct()
+
+    done = verify(hopeful(shared), 0)
+    # An n-gram whose neighbours are all linked lies in one component and can bring nothing new.
+    pair = F.greatest("doc", "doc_b").alias("a"), F.least("doc", "doc_b").alias("b")
+    unlinked = shared.select("token", *pair).filter("a != b").join(done.filter("linked"), ["a", "b"], "left_anti")
+    rest = shared.join(unlinked.select("token").distinct(), "token", "left_semi")
+    rest.select("token", "doc", "n", "pos").union(rest.select("token", "doc_b", "n_b", "pos_b")).distinct().write.parquet(f"{path}/rest")
+    each = spark.read.parquet(f"{path}/rest")
+
+    def left() -> DataFrame:
+        """Entries of the n-grams that still occur in several components."""
         joined = connected_components(done.filter("linked")).withColumnRenamed("node", "doc")
         known = each.join(joined, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-        # Only n-grams that still occur in several components can bring a new link between them.
         split = known.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        left = known.join(split.select("token"), "token")
-        if reach:
-            # Another document stands for a component at each n-gram, so that many different pairs get tried.
-            entry = F.struct(F.xxhash64("token", "doc"), "n", "doc", "pos")
-            one = left.groupBy("token", "component").agg(F.min(entry).alias("entry"))
-            done = verify(neighbours(one.select("token", "entry.n", "entry.doc", "entry.pos"), reach), turn)
-        else:
-            other = left.toDF("token", *(f"{c}_b" for c in left.columns[1:]))
-            done = verify(left.join(other, "token").filter(F.col("component") > F.col("component_b")), turn)
+        return known.join(split.select("token"), "token", "left_semi")
+
+    # Another document stands for a component at each n-gram, so that many different pairs get tried.
+    entry = F.struct(F.xxhash64("token", "doc"), "n", "doc", "pos")
+    one = left().groupBy("token", "component").agg(F.min(entry).alias("entry"))
+    done = verify(hopeful(neighbours(one.select("token", "entry.n", "entry.doc", "entry.pos"), REACH)), 1)
+    profile = sets.select(F.col("doc_id").alias("doc"), "profile").dropDuplicates(["doc"])
+    done = verify(apart(left().join(profile, "doc"), percent), 2)
     found = connected_components(done.filter("linked")).withColumnRenamed("node", "doc_id")
     return sets.select("doc_id", F.col("n").alias("n_shingles")).join(found, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")

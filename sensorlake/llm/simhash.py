@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.arrays import blocks
 from sensorlake.llm.components import connected_components
+from sensorlake.llm.runs import earlier_in_run, in_tiles, whole_runs
 from sensorlake.session import fresh_dir
 from sensorlake.sources.tables import read_table
 
@@ -108,23 +109,24 @@ def _linked(prints: np.ndarray, rule: np.ndarray, place: np.ndarray, rules: list
     limits = [
         (np.array([r.chain[k][0] for r in rules], np.uint64), rules[0].chain[k][1]) for k in range(1, len(rules[0].chain))
     ]
-    pairs, held, root = [], 0, np.arange(len(prints))
-    at, back = np.flatnonzero(place >= 1), 1
-    while len(at):
-        differing = prints[at] ^ prints[at - back]
+    items = np.arange(len(prints))
+    pairs, held, root = [(items[:0], items[:0])], 0, items
+
+    def joined() -> np.ndarray:
+        a, b = (np.concatenate(side) for side in zip(*pairs, (items, root), strict=True))
+        return forest(len(prints), a, b)
+
+    for at, before in earlier_in_run(place):
+        differing = prints[at] ^ prints[before]
         near = np.arange(len(at))
         for masks, most in limits:
             near = near[np.bitwise_count(differing[near] & masks[rule[at[near]]]) <= most]
         near = near[np.bitwise_count(differing[near]) <= differences]
-        pairs.append((at[near], at[near] - back))
+        pairs.append((at[near], before[near]))
         held += len(near)
-        back += 1
-        at = at[place[at] >= back]
-        if held > 1_000_000 or not len(at):
-            a, b = (np.concatenate(side) for side in zip(*pairs, strict=True))
-            root = forest(len(prints), np.concatenate([a, np.arange(len(prints))]), np.concatenate([b, root]))
-            pairs, held = [], 0
-    return root
+        if held > 1_000_000:
+            root, pairs, held = joined(), pairs[:1], 0
+    return joined()
 
 
 def links(prints: DataFrame, differences: int = DIFFERENCES, segments: int = SEGMENTS, chain: int = CHAIN) -> DataFrame:
@@ -140,42 +142,22 @@ def links(prints: DataFrame, differences: int = DIFFERENCES, segments: int = SEG
     signed = [r.equal - (1 << BITS) if r.equal >> (BITS - 1) else r.equal for r in rules]
     keys = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")) for mask in signed])
     entries = prints.select("first", "fingerprint", F.posexplode(keys).alias("rule", "part"))
-    number = F.count("*")
-    long_runs = entries.groupBy("rule", "part").agg(F.ceil(number / BLOCK).alias("parts")).filter("parts > 1")
-    parts = F.coalesce("parts", F.lit(1))
-    own = F.pmod(F.xxhash64("fingerprint"), parts)
-    tiles = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda k: F.least(k, own) * (1 << 31) + F.greatest(k, own))
-    dealt = entries.join(long_runs, ["rule", "part"], "left").select("rule", "part", "first", "fingerprint", F.explode(tiles).alias("tile"))
-    run = ["rule", "part", "tile"]
+    run = ["rule", "part"]
     schema = "a_first long, a long, b_first long, b long"
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = np.zeros((5, 0), np.int64)
-        for batch in _and_end(batches):
-            new = rest[:, :0] if batch is None else np.stack([batch.column(c).to_numpy().astype(np.int64) for c in (*run, "first", "fingerprint")])
-            rows = np.concatenate([rest, new], axis=1)
-            starts = np.ones(rows.shape[1], bool)
-            starts[1:] = (rows[:3, 1:] != rows[:3, :-1]).any(axis=0)
-            begin = np.flatnonzero(starts)
-            # The last run may go on in the next batch.
-            end = rows.shape[1] if batch is None or not len(begin) else begin[-1]
-            rest, rows, begin = rows[:, end:], rows[:, :end], begin[begin < end]
-            place = np.arange(end) - np.repeat(begin, np.diff(begin, append=end))
-            root = _linked(rows[4].view(np.uint64), rows[0], place, rules, differences)
-            at = np.flatnonzero(root != np.arange(end))
-            columns = rows[3][at], rows[4][at], rows[3][root[at]], rows[4][root[at]]
+        for batch, place in whole_runs(batches, run):
+            first, prints = (batch.column(c).to_numpy() for c in ("first", "fingerprint"))
+            root = _linked(prints.view(np.uint64), batch.column("rule").to_numpy(), place, rules, differences)
+            at = np.flatnonzero(root != np.arange(len(root)))
+            columns = first[at], prints[at], first[root[at]], prints[root[at]]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a_first", "a", "b_first", "b"])
 
-    found = dealt.repartition(*run).sortWithinPartitions(*run).mapInArrow(compare, schema)
+    found = in_tiles(entries, run, "fingerprint", BLOCK).mapInArrow(compare, schema)
     ends = [F.struct(F.col(f"{c}_first").alias("first"), F.col(c).alias("fingerprint")).alias(c) for c in "ab"]
     return found.distinct().select(*ends)
 
 
-def _and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
-
-
 def similar_fingerprints(docs: DataFrame, size: int = SIZE, differences: int = DIFFERENCES) -> DataFrame:
     """Per document (``doc_id``, ``text``): its ``fingerprint`` and ``component_id``.
 
