@@ -214,16 +214,15 @@ def check_proofs(rows: DataFrame, leaf: str = "leaf", proof: str = "proof") -> D
 
     Columns of these two names are replaced. A null leaf or proof gives nulls.
     """
-    kept = [c for c in rows.columns if c not in ("folded_root", "proof_sha256")]
-    schema = T.StructType([*(rows.schema[c] for c in kept), T.StructField("folded_root", T.StringType()), T.StructField("proof_sha256", T.StringType())])
+    kept = [F.col(f"`{c}`") for c in rows.columns if c not in ("folded_root", "proof_sha256")]
+    whole = rows.select(F.struct(*kept).alias("row"), F.col(leaf).alias("leaf"), F.col(proof).alias("proof"))
+    added = [T.StructField(c, T.StringType()) for c in ("folded_root", "proof_sha256")]
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = list(zip(batch.column(leaf).to_pylist(), batch.column(proof).to_pylist(), strict=True))
+            pairs = list(zip(batch.column("leaf").to_pylist(), batch.column("proof").to_pylist(), strict=True))
             roots = [None if a is None or b is None else fold(a, b) for a, b in pairs]
             digests = [None if b is None else hashlib.sha256(b"".join(d.hex().encode() for _, d in siblings(b))).hexdigest() for _, b in pairs]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(roots, pa.string()), pa.array(digests, pa.string())], names=[*kept, "folded_root", "proof_sha256"]
-            )
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(roots, pa.string()), pa.array(digests, pa.string())], names=["row", "folded_root", "proof_sha256"])
 
-    return rows.select(*[F.col(f"`{c}`") for c in kept]).mapInArrow(follow, schema)
+    return whole.mapInArrow(follow, T.StructType([whole.schema["row"], *added])).select("row.*", "folded_root", "proof_sha256")

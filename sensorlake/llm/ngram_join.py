@@ -250,4 +250,4 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The documents without near duplicates and the first of each group, with their own columns."""
     found = near_duplicates(docs.select("doc_id", "text"))
     copies = found.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select([F.col(f"`{c}`") for c in docs.columns])

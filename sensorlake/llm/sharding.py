@@ -8,6 +8,7 @@ boundary. Only then do rows move, once.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -79,11 +80,14 @@ def splitters(rows: DataFrame, parts: int, size: int, number: int, tolerance: fl
         gaps = {(low[k][0], high[k][0]) for k in left}
         each = max(1, PROBES // len(gaps))
         probes = sorted({a + (b - a) * i // (each + 1) for a, b in gaps for i in range(1, each + 1)} - {0})
-        for key, (size_below, rows_below) in zip(probes, below(rows, probes), strict=True):
-            for k in left:
-                if low[k][0] < key < high[k][0]:
-                    side = low if size_below <= wanted[k] else high
-                    side[k] = (key, size_below, rows_below)
+        counted = below(rows, probes)
+        found = [(key, *count) for key, count in zip(probes, counted, strict=True)]
+        sizes = [size_below for size_below, _ in counted]
+        for k in left:
+            # Bytes below a key grow with the key, so the wanted number lies between two neighbouring probes.
+            after = bisect_right(sizes, wanted[k])
+            low[k] = max(low[k], *found[max(after - 1, 0) : after])
+            high[k] = min(high[k], *found[after : after + 1])
 
 
 def assign_shards(rows: DataFrame, shards: int = SHARDS, tolerance: float = 0.05) -> DataFrame:
@@ -93,7 +97,7 @@ def assign_shards(rows: DataFrame, shards: int = SHARDS, tolerance: float = 0.05
     positive ``size``; it is read several times, so it should be a stored table.
     Rows of equal ``major`` stay together but where a boundary must cut them.
     Null places come as if 0. Rows of equal place can't be parted and get slots
-    in any order; an empty table has no shards.
+    in any order; an empty table has no shards. Columns named ``range``, ``shard`` or ``slot`` are replaced.
     """
     total = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     # Every shard is sorted as many ranges of its own, so no task holds a whole shard.

@@ -97,7 +97,7 @@ def combine_sites(judged: DataFrame) -> DataFrame:
 
     ``judged`` is read several times, so it should be a stored table. A document
     does not count towards its own site. Null hosts and paths are sites of their
-    own; an empty table gives an empty result.
+    own; an empty table gives an empty result. Columns named like the results are replaced.
     """
     key = [F.coalesce("host", F.lit("")).alias("host_key"), F.coalesce("path", F.lit("")).alias("path_key")]
     sums = [F.count("*").alias("n"), F.sum("evidence").alias("total"), F.sum(F.col("evidence") ** 2).alias("squares")]
@@ -108,12 +108,14 @@ def combine_sites(judged: DataFrame) -> DataFrame:
     of_host, of_path = _strength(hosts, mean), _strength(paths, mean)
     hosts = hosts.select("host_key", F.col("n").alias("host_n"), F.col("total").alias("host_total"))
     sites = paths.join(hosts, "host_key").drop("squares")
-    joined = judged.select("*", *key).join(sites, ["host_key", "path_key"])
+    # The rows travel as one value, so no name of theirs can clash.
+    row = F.struct(*[F.col(f"`{c}`") for c in judged.columns if c not in ("site_score", "score", "kept")]).alias("row")
+    joined = judged.select(row, "evidence", *key).join(sites, ["host_key", "path_key"])
     host = (F.col("host_total") - F.col("evidence") + of_host * mean) / (F.col("host_n") - 1 + of_host)
     path = (F.col("total") - F.col("evidence") + of_path * host) / (F.col("n") - 1 + of_path)
     odds = _log_odds(F.col("evidence")) + _log_odds(path) - _log_odds(F.lit(mean))
     score = 1 / (1 + F.exp(-odds))
-    return joined.select(*judged.columns, path.alias("site_score"), score.alias("score"), (score >= 0.5).alias("kept"))
+    return joined.select("row.*", path.alias("site_score"), score.alias("score"), (score >= 0.5).alias("kept"))
 
 
 def document_site_quality(spark: SparkSession, data_dir: str) -> DataFrame:

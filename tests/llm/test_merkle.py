@@ -53,9 +53,10 @@ def test_every_leaf_leads_to_the_root(spark, monkeypatch, levels, sizes):
 def test_nulls_repeats_and_changed_rows(spark):
     rows = [(1, None, "a"), (None, None, None), (1, "é", ""), (1, "é", ""), (1, "é", "other"), (2, "é", "x" * 100_000), (None, "z", "b")]
     docs = spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA)
-    root, found = merkle.manifest(docs, ["id", "part", "text"], "part", "id", keep=("text", "tree"))
+    root, found = merkle.manifest(docs, ["id", "part", "text"], "part", "id", keep=("text", "tree", "a.b"))
     assert root == plain_manifest(rows)[0] == merkle.manifest(docs.orderBy("text"), ["id", "part", "text"], "part", "id").root
-    assert found.columns == ["id", "part", "text", "tree", "leaf", "subroot", "proof"]
+    assert found.columns == ["id", "part", "text", "tree", "a.b", "leaf", "subroot", "proof"]
+    assert merkle.check_proofs(found).where(f"folded_root = '{root}'").count() == len(rows)
     for row in found.collect():
         assert merkle.fold(row.leaf, row.proof) == root
         assert merkle.fold(digest("changed"), row.proof) != root
