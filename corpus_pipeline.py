@@ -45,8 +45,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents with ``token_ids``, ``n_tokens`` and whether the identifiers give back the text."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    encoded = encode(docs, path, check=True)
-    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in ("token_ids", "n_tokens", "round_trip"))).alias("row")
+    encoded = encode(docs.select(row, F.col("text").alias("text")), path, check=True, keep=["row"])
+    return encoded.select("row.*", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "round_trip")
 
 
 STAGES = [
