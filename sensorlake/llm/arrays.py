@@ -50,7 +50,7 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 500_000) -> Iterator[pa.RecordBatch]:
     """Slices of the batches holding about ``most`` bytes of text each, one row at least."""
     for batch in batches:
         ends = texts(batch.column(column)).offsets[1:]
@@ -93,7 +93,7 @@ def fingerprints(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     """A 64-bit fingerprint of each byte span; equal spans have equal fingerprints."""
     if not len(start):
         return np.zeros(0, np.uint64)
-    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
+    up, down = _powers(1 << max(19, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * up[: len(data)], out=sums[1:])
     return mixed((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))

@@ -27,7 +27,7 @@ LEARNED_STRIDE = 16  # learning chooses its examples from windows that start so
 HIDDEN = 6
 BITS = 17
 INPUTS = 4
-RUN = 4096  # neighbouring windows that are read at once
+RUN = 3072  # neighbouring windows that are read at once
 PRIOR = 2.0  # documents that a word must outweigh before it says anything
 
 Weights = dict[str, np.ndarray]
@@ -47,7 +47,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _gate(x: np.ndarray) -> np.ndarray:
-    """A sigmoid of straight lines, many times cheaper than the smooth one."""
+    """A sigmoid of straight lines, many times cheaper than the smooth one; new states take the place of tanh in the same way."""
     return np.clip(x / 4 + 0.5, 0, 1)
 
 
@@ -128,7 +128,7 @@ def read(net: Weights, table: np.ndarray, ids: np.ndarray, trace: list | None =
             given = fed[ids[:, t]]
             gates = _gate(given[:, : 2 * HIDDEN] + state @ back[:, : 2 * HIDDEN])
             update, reset = gates[:, :HIDDEN] * held[:, t, None], gates[:, HIDDEN:]
-            new = np.tanh(given[:, 2 * HIDDEN :] + (reset * state) @ back[:, 2 * HIDDEN :])
+            new = np.clip(given[:, 2 * HIDDEN :] + (reset * state) @ back[:, 2 * HIDDEN :], -1, 1)
             if trace is not None:
                 trace.append((way, t, state, gates, new))
             state = state + update * (new - state)
@@ -161,7 +161,7 @@ def gradient(net: Weights, table: np.ndarray, ids: np.ndarray, toxic: np.ndarray
         back, keep = net["back"][way], held[:, t, None]
         total = carried + d_states[t, :, way * HIDDEN : (way + 1) * HIDDEN]
         update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        d_new = total * update * keep * (1 - new**2)
+        d_new = total * update * keep * (np.abs(new) < 1)
         d_reset_state = d_new @ back[:, 2 * HIDDEN :].T
         d_gates = np.concatenate([total * keep * (new - state), d_reset_state * state], axis=1) * ((gates > 0) & (gates < 1)) / 4
         slope["back"][way][:, : 2 * HIDDEN] += state.T @ d_gates
@@ -212,7 +212,7 @@ def read_runs(net: Weights, fed: list[np.ndarray], size: int) -> np.ndarray:
             reset *= state
             np.matmul(to_new, reset, out=new)
             new += given[2 * HIDDEN :]
-            np.tanh(new, out=new)
+            np.clip(new, -1, 1, out=new)
             new -= state
             new *= update
             state += new
@@ -247,11 +247,12 @@ def worst_windows(model: Toxicity, column: pa.Array) -> np.ndarray:
         which = which[np.repeat(size >= WINDOW, size)]
         begin = np.cumsum(size[long]) - size[long]
         scale, offset = (np.repeat(k, [2 * HIDDEN, HIDDEN]).astype(np.float32) for k in ([0.25, 1], [0.5, 0]))
-        fed = [np.take((table @ way * scale + offset).T, which, axis=1) for way in model.weights["in"]]
+        given = [np.ascontiguousarray((table @ way * scale + offset).T) for way in model.weights["in"]]
         odds = np.full(len(which), -np.inf, np.float32)
         for at in range(0, len(which) - WINDOW + 1, RUN):
             run = min(RUN, len(which) - WINDOW + 1 - at)
-            odds[at : at + run] = read_runs(model.weights, [f[:, at : at + run + WINDOW - 1] for f in fed], run)
+            fed = [np.take(g, which[at : at + run + WINDOW - 1], axis=1) for g in given]
+            odds[at : at + run] = read_runs(model.weights, fed, run)
         inside = np.arange(len(which)) <= np.repeat(begin + size[long] - WINDOW, size[long])
         worst[long] = np.maximum.reduceat(np.where(inside, odds, -np.inf), begin)
     return worst
