@@ -28,6 +28,7 @@ HIDDEN = 6
 BITS = 17
 INPUTS = 4
 RUN = 3072  # neighbouring windows that are read at once
+UNKNOWN = 0.25  # share of words that learning shows as unknown
 PRIOR = 2.0  # documents that a word must outweigh before it says anything
 
 Weights = dict[str, np.ndarray]
@@ -172,8 +173,13 @@ def gradient(net: Weights, table: np.ndarray, ids: np.ndarray, toxic: np.ndarray
 
 
 def train(table: np.ndarray, ids: np.ndarray, toxic: np.ndarray, steps: int = 250, batch: int = 256, seed: int = 3) -> Weights:
-    """Fit the network by Adam on windows of words."""
+    """Fit the network by Adam on windows of words.
+
+    Now and then a word is shown as if it were unknown, so the network also learns to judge by letters.
+    """
     draw = np.random.default_rng(seed)
+    known = len(table) - 1
+    table = np.concatenate([table[:-1], table[:-1] * np.float32([0, 1, 1, 1]), table[-1:]])
     net = {
         "in": draw.normal(0, 0.3, (2, INPUTS, 3 * HIDDEN)), "back": draw.normal(0, 0.2, (2, HIDDEN, 3 * HIDDEN)),
         "attend": draw.normal(0, 0.3, 2 * HIDDEN), "out": np.append(draw.normal(0, 0.3, 2 * HIDDEN), 0.0),
@@ -182,7 +188,9 @@ def train(table: np.ndarray, ids: np.ndarray, toxic: np.ndarray, steps: int = 25
     mean, square = ({k: np.zeros_like(v) for k, v in net.items()} for _ in range(2))
     for step in range(1, steps + 1 if len(ids) else 1):
         chosen = draw.integers(0, len(ids), min(batch, len(ids)))
-        for k, g in gradient(net, table, ids[chosen], toxic[chosen]).items():
+        seen = ids[chosen]
+        seen = seen + known * ((seen == known) | (draw.random(seen.shape) < UNKNOWN))
+        for k, g in gradient(net, table, seen, toxic[chosen]).items():
             mean[k] = 0.9 * mean[k] + 0.1 * g
             square[k] = 0.99 * square[k] + 0.01 * g**2
             net[k] = (net[k] - 0.02 * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-7)).astype(np.float32)
