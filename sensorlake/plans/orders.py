@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.parsing import utc_day, wall_clock_utc
@@ -166,3 +166,32 @@ SELECT CAST(date_trunc('month', p) AS DATE) AS month, COUNT(*) AS orders, COUNT(
        AVG((epoch_us(d) - epoch_us(p)) / 86400000000.0) FILTER (WHERE NOT c) AS mean_days
 FROM o GROUP BY 1
 """
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of first order (``cohort``) and months since: how many of its customers ordered, and their share.
+
+    Rows of one order are combined first: its earliest valid purchase time counts, for each
+    customer named in its rows. Orders without one are left out.
+    """
+    bought = F.when(F.length("purchased_at") == 19, wall_clock_utc("purchased_at"))
+    rows = orders(spark, data_dir).select("order_id", "customer_id", bought.alias("bought"))
+    when = rows.groupBy("order_id").agg(F.trunc(utc_day(F.min("bought")), "month").alias("month")).where("month is not null")
+    active = rows.select("order_id", "customer_id").distinct().join(when, "order_id").select("customer_id", "month").distinct()
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    months = ((F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")).cast("int")
+    counts = active.join(first, "customer_id").groupBy("cohort", months.alias("months")).agg(F.count(F.lit(1)).alias("customers"))
+    # Every customer of a cohort ordered in its first month; this table has a row for each pair of months.
+    whole = F.max(F.when(F.col("months") == 0, F.col("customers"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("share", F.col("customers") / whole)
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH o AS (SELECT order_id, MIN(CASE WHEN length(purchased_at) = 19 THEN try_strptime(purchased_at, '%Y-%m-%d %H:%M:%S') END) AS p
+           FROM order_rows GROUP BY order_id),
+a AS (SELECT DISTINCT r.customer_id, CAST(date_trunc('month', o.p) AS DATE) AS month
+      FROM order_rows r JOIN o ON r.order_id = o.order_id WHERE o.p IS NOT NULL),
+c AS (SELECT *, MIN(month) OVER (PARTITION BY customer_id) AS cohort FROM a),
+n AS (SELECT cohort, CAST(datediff('month', cohort, month) AS INTEGER) AS months, COUNT(*) AS customers FROM c GROUP BY 1, 2)
+SELECT cohort, months, customers, customers / MAX(customers) OVER (PARTITION BY cohort) AS share FROM n
+"""

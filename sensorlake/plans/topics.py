@@ -290,10 +290,15 @@ def archive_records(messages: DataFrame, archive: str, quarantine: str) -> DataF
     kept = messages.columns
     decoded = parse_records(messages.select(F.struct(*kept).alias("_sl_message"), "value"), millis=True)
     usable = F.col("sensor_id").isNotNull() & F.col("timestamp").isNotNull()
-    decoded.where(~usable).select("_sl_message.*").write.mode("overwrite").parquet(quarantine)
     fields = ["sensor_id", "timestamp", "temperature", "humidity"]
-    readings = decoded.where(usable).select(utc_day("timestamp").alias("day"), *fields).distinct()
-    readings.repartitionByRange("day", "sensor_id", "timestamp").write.mode("overwrite").partitionBy("day").parquet(archive)
+    # Decoded once for both folders; of usable messages only the reading is held.
+    held = decoded.select(*fields, F.when(~usable, F.col("_sl_message")).alias("_sl_message")).persist()
+    try:
+        held.where(~usable).select("_sl_message.*").write.mode("overwrite").parquet(quarantine)
+        readings = held.where(usable).select(utc_day("timestamp").alias("day"), *fields).distinct()
+        readings.repartitionByRange("day", "sensor_id", "timestamp").write.mode("overwrite").partitionBy("day").parquet(archive)
+    finally:
+        held.unpersist()
     schema = "sensor_id int, timestamp timestamp, temperature double, humidity double, day date"
     return messages.sparkSession.read.schema(schema).parquet(archive).select("day", *fields)
 

@@ -41,6 +41,7 @@ CASES = [
     (topics.grade_trend, topics.GRADE_TREND_SQL),
     (archive.sensor_drift, archive.SENSOR_DRIFT_SQL),
     (orders.order_delivery_report, orders.ORDER_DELIVERY_REPORT_SQL),
+    (orders.customer_retention, orders.CUSTOMER_RETENTION_SQL),
     (prepared.typed_prepared_days, prepared.TYPED_PREPARED_DAYS_SQL),
     (text.file_word_counts, text.FILE_WORD_COUNTS_SQL),
     (probes.stuck_sensors, probes.STUCK_SENSORS_SQL),
