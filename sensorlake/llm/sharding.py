@@ -86,8 +86,8 @@ def splitters(rows: DataFrame, parts: int, size: int, number: int, tolerance: fl
         for k in left:
             # Bytes below a key grow with the key, so the wanted number lies between two neighbouring probes.
             after = bisect_right(sizes, wanted[k])
-            low[k] = max(low[k], *found[max(after - 1, 0) : after])
-            high[k] = min(high[k], *found[after : after + 1])
+            low[k] = max([low[k], *found[max(after - 1, 0) : after]])
+            high[k] = min([high[k], *found[after : after + 1]])
 
 
 def assign_shards(rows: DataFrame, shards: int = SHARDS, tolerance: float = 0.05) -> DataFrame:
