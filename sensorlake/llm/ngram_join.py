@@ -4,9 +4,12 @@ Two sets that overlap enough share an n-gram among their rarest few, so only
 those prefixes are joined. Length and position bounds drop most of the remaining
 pairs. In place of a suffix filter, profiles of the whole sets, their n-grams
 counted in a few groups, bound how much two sets can share. Each pair left is
-verified once on the whole texts. Links
-found between neighbours come first: documents they already connect need no
-further comparison, which keeps large groups of copies from being paired out.
+verified once on the whole texts.
+
+Documents with the same set are one: only different sets are compared. Among
+those, neighbours come first, then every set beside the best linked ones that
+share an n-gram with it. What these links already connect needs no further
+comparison, which keeps large groups of near copies from being paired out.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from sensorlake.llm.arrays import PLACES, SPACED, blocks, mixed, texts, windows, words
 from sensorlake.llm.components import connected_components
 from sensorlake.llm.counting import hashed_counts
-from sensorlake.llm.runs import earlier_in_run, in_tiles, whole_runs
+from sensorlake.llm.runs import and_end, earlier_in_run, in_tiles, whole_runs
 from sensorlake.session import fresh_dir
 from sensorlake.sources.tables import read_table
 
@@ -30,8 +33,10 @@ PERCENT = 75
 COUNT_BITS = 22
 ID_BITS = 22
 PROFILE = 64
-# How many neighbours each component is compared with before all remaining pairs are.
-REACH = 8
+# N-grams put sets of equal size in one of so many orders, so that each set has different neighbours.
+ORDERS = 4
+# So many well linked sets of each n-gram are compared with all others of it.
+HUBS = 4
 # Documents that share an n-gram are compared in blocks of about this many.
 BLOCK = 1024
 MOST_COUNTED = (1 << 16) - 1
@@ -57,8 +62,25 @@ def _codes(size: int):
     return codes
 
 
+def set_names(code: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One fingerprint for each whole set of n-grams; equal sets have equal ones."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(code), dtype=np.uint64)])
+    return mixed(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
+
+
+def _packed(profile: np.ndarray) -> pa.Array:
+    """Rows of counts as binary values."""
+    held = np.minimum(profile, MOST_COUNTED).astype(np.uint16)
+    ends = np.arange(len(held) + 1, dtype=np.int32) * (2 * PROFILE)
+    return pa.Array.from_buffers(pa.binary(), len(held), [None, pa.py_buffer(ends), pa.py_buffer(held.tobytes())])
+
+
+def _unpacked(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, PROFILE)
+
+
 def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document its set size, the set's profile and its prefix of n-grams, rarest first.
+    """Per document the name ``node`` of its set, the set's size and profile, and its prefix of n-grams, rarest first.
 
     How often n-grams occur is counted over all documents in a table of fixed
     size; equal counts are ordered by fingerprint, so all documents agree.
@@ -77,12 +99,12 @@ def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
             profile = np.bincount(row * PROFILE + (code >> np.uint64(58)).astype(np.int64), minlength=len(n) * PROFILE)
             ends = np.searchsorted(row[held], np.arange(len(n) + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n), pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1, dtype=np.int32) * PROFILE), pa.array(profile.astype(np.int32))),
+                [batch.column("doc_id"), pa.array(set_names(code, bounds)), pa.array(n), _packed(profile.reshape(-1, PROFILE)),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(code[order][held].view(np.int64)))],
-                names=["doc_id", "n", "profile", "prefix"],
+                names=["doc_id", "node", "n", "profile", "prefix"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, n long, profile array<int>, prefix array<bigint>")
+    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, node long, n long, profile binary, prefix array<bigint>")
 
 
 def _may_overlap(percent: int, a: str, b: str, most: Column) -> Column:
@@ -90,75 +112,96 @@ def _may_overlap(percent: int, a: str, b: str, most: Column) -> Column:
     return (100 + percent) * most >= percent * (F.col(a) + F.col(b))
 
 
-def neighbours(entries: DataFrame, reach: int) -> DataFrame:
-    """Every entry beside each of the ``reach`` entries before it that have the same n-gram.
+def _profiles_near(percent: int, n_a: np.ndarray, n_b: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the profiles ``a`` and ``b`` of sets allow them to be similar enough."""
+    shared = np.minimum(a, b).sum(axis=1, dtype=np.int64)
+    return ((100 + percent) * shared >= percent * (n_a + n_b)) | (np.minimum(n_a, n_b) >= MOST_COUNTED)
+
+
+def neighbours(entries: DataFrame) -> DataFrame:
+    """Every set beside the one before it that has the same n-gram; the first of an n-gram is beside itself.
 
-    Entries are dealt by n-gram and sorted by set size and document. Only the
-    last few are remembered, however many documents share an n-gram.
+    Entries are dealt by n-gram and sorted by size. Equal sets count once, and n-grams of
+    one set are left out. ``more`` says that an n-gram has over two sets. Only the
+    last few entries are remembered, however many share an n-gram.
     """
-    names = ["token", "doc", "n", "pos"]
+    names = ["token", "node", "n", "pos"]
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.zeros((4, 0), np.int64)
-        for batch in batches:
-            rows = np.concatenate([last, np.stack([batch.column(c).to_numpy() for c in names])], axis=1)
-            for back in range(1, reach + 1):
-                at = np.arange(max(last.shape[1], back), rows.shape[1])
-                at = at[rows[0, at] == rows[0, at - back]]
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(x) for x in rows[:, at]), *(pa.array(x) for x in rows[1:, at - back])],
-                    names=[*names, "doc_b", "n_b", "pos_b"],
-                )
-            last = rows[:, -reach:]
+        last, told = np.zeros((4, 0), np.int64), 0
+        for batch in and_end(batches):
+            rows = last if batch is None else np.concatenate([last, np.stack([batch.column(c).to_numpy() for c in names])], axis=1)
+            if not rows.shape[1]:
+                continue
+            rows = rows[:, np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0))]
+            first = np.append(True, rows[0, 1:] != rows[0, :-1])
+            begin = np.flatnonzero(first)
+            length = np.diff(begin, append=len(first))
+            # The last n-gram waits until it has three sets or ends.
+            end = len(first) if batch is None or length[-1] > 2 else begin[-1]
+            length = np.repeat(length, length)
+            at = np.arange(told, end)
+            at = at[length[at] > 1]
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(x) for x in rows[:, at]), *(pa.array(x) for x in rows[1:, at - ~first[at]]), pa.array(length[at] > 2)],
+                names=[*names, "node_b", "n_b", "pos_b", "more"],
+            )
+            last, told = (rows[:, -3:], 3) if length[-1] > 2 else (rows[:, begin[-1] :], 0)
 
-    ordered = entries.select("token", "doc", "n", F.col("pos").cast("long")).repartition("token").sortWithinPartitions("token", "n", "doc")
-    return ordered.mapInArrow(follow, "token long, doc long, n long, pos long, doc_b long, n_b long, pos_b long")
+    order = F.xxhash64("node", F.pmod("token", F.lit(ORDERS)))
+    dealt = entries.select("token", "node", "n", F.col("pos").cast("long")).repartition("token").sortWithinPartitions("token", "n", order)
+    return dealt.mapInArrow(follow, "token long, node long, n long, pos long, node_b long, n_b long, pos_b long, more boolean")
 
 
 def apart(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of documents of different components that share an n-gram and may be similar.
+    """Pairs ``a``, ``b`` of sets of different components that share an n-gram and may be similar.
 
     ``entries`` also have their ``component`` and ``profile``. Length, position and profile bounds are applied where the
-    documents meet, so only pairs that pass them ever become rows.
+    sets meet, so only pairs that pass them ever become rows.
     """
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, place in whole_runs(batches, ["token"]):
-            doc, n, pos, component = (batch.column(c).to_numpy() for c in ("doc", "n", "pos", "component"))
-            profile = np.minimum(batch.column("profile").flatten().to_numpy(), MOST_COUNTED).astype(np.uint16).reshape(-1, PROFILE)
+            node, n, pos, component = (batch.column(c).to_numpy() for c in ("node", "n", "pos", "component"))
+            profile = _unpacked(batch.column("profile"))
             found = [np.zeros((2, 0), np.int64)]
             for at, before in earlier_in_run(place):
                 need = percent * (n[at] + n[before])
                 near = (component[at] != component[before]) & ((100 + percent) * np.minimum(n[at] - pos[at], n[before] - pos[before]) >= need)
-                at, before, need = at[near], before[near], need[near]
-                shared = np.minimum(profile[at], profile[before]).sum(axis=1, dtype=np.int64)
-                near = ((100 + percent) * shared >= need) | (np.minimum(n[at], n[before]) >= MOST_COUNTED)
-                found.append(np.sort([doc[at[near]], doc[before[near]]], axis=0))
+                at, before = at[near], before[near]
+                near = _profiles_near(percent, n[at], n[before], profile[at], profile[before])
+                found.append(np.sort([node[at[near]], node[before[near]]], axis=0))
             low, high = np.unique(np.concatenate(found, axis=1), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(high), pa.array(low)], names=["a", "b"])
 
-    return in_tiles(entries, ["token"], "doc", BLOCK).mapInArrow(meet, "a long, b long").distinct()
+    return in_tiles(entries, ["token"], "node", BLOCK).mapInArrow(meet, "a long, b long").distinct()
 
 
 def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``pairs`` (``a``, ``b``) with ``linked``: whether their whole sets are similar enough.
+    """``pairs`` (``a``, ``b``) of ``sets`` with ``linked``: whether the whole sets are similar enough.
 
     Pairs whose profiles already differ too much are settled without their
     texts. Before the texts move, a table of fixed size drops most documents
     that are in no pair.
     """
     spark = docs.sparkSession
-    profile = sets.select("doc_id", "n", "profile")
-    both = pairs.join(profile.toDF("a", "n_a", "profile_a"), "a").join(profile.toDF("b", "n_b", "profile_b"), "b")
-    shared = F.aggregate(F.zip_with("profile_a", "profile_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
+            found = _profiles_near(percent, n_a, n_b, *(_unpacked(batch.column(c)) for c in ("profile_a", "profile_b")))
+            yield batch.select(["a", "b", "doc_a", "doc_b"]).filter(pa.array(found))
+
+    known = sets.select("node", "doc_id", "n", "profile")
+    both = pairs.join(known.toDF("a", "doc_a", "n_a", "profile_a"), "a").join(known.toDF("b", "doc_b", "n_b", "profile_b"), "b")
     path = fresh_dir(spark, "candidate-pairs")
-    both.filter(_may_overlap(percent, "n_a", "n_b", shared)).select("a", "b").write.parquet(path)
+    both.mapInArrow(near, "a long, b long, doc_a long, doc_b long").write.parquet(path)
     close = spark.read.parquet(path)
 
     def ids(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield mixed(batch.column(0).to_numpy().view(np.uint64))
 
-    wanted = np.packbits(hashed_counts(close.select("a").union(close.select("b")), ids, ID_BITS) > 0)
+    wanted = np.packbits(hashed_counts(close.select("doc_a").union(close.select("doc_b")), ids, ID_BITS) > 0)
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,10 +217,13 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, perc
                 key_a, key_b = (mixed(c + r.astype(np.uint64) * PLACES[0]) for r, c in ((row_a, code_a), (row_b, code_b)))
                 common = np.bincount(row_a[np.isin(key_a, key_b, assume_unique=True)], minlength=len(batch))
                 linked = (100 + percent) * common >= percent * (np.diff(ends_a) + np.diff(ends_b))
-                yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(linked & (common > 0))], names=["a", "b", "linked"])
+                # An id that repeats also brings texts with other sets.
+                meant = (set_names(code_a, ends_a) == batch.column("a").to_numpy()) & (set_names(code_b, ends_b) == batch.column("b").to_numpy())
+                found = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(linked & (common > 0))], names=["a", "b", "linked"])
+                yield found.filter(pa.array(meant))
 
-    joined = close.join(held.toDF("a", "text_a"), "a").join(held.toDF("b", "text_b"), "b")
-    return joined.mapInArrow(compare, "a long, b long, linked boolean")
+    joined = close.join(held.toDF("doc_a", "text_a"), "doc_a").join(held.toDF("doc_b", "text_b"), "doc_b")
+    return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, linked boolean")
 
 
 def near_duplicates(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFrame:
@@ -195,10 +241,13 @@ def near_duplicates(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -
     spark = docs.sparkSession
     path = fresh_dir(spark, "near-duplicates")
     named = docs.filter(F.col("doc_id").isNotNull())
-    prefixes(docs, size, percent).write.parquet(f"{path}/sets")
+    prefixes(docs, size, percent).write.parquet(f"{path}/documents")
+    each = spark.read.parquet(f"{path}/documents")
+    full = each.filter(F.col("doc_id").isNotNull() & (F.col("n") > 0))
+    # The smallest document with a set stands for it.
+    full.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("profile").alias("profile")).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
-    entries = sets.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("doc"), "n", F.posexplode("prefix").alias("pos", "token"))
-    neighbours(entries, 1).write.parquet(f"{path}/shared")
+    neighbours(full.select("node", "n", F.posexplode("prefix").alias("pos", "token"))).write.parquet(f"{path}/shared")
     shared = spark.read.parquet(f"{path}/shared")
 
     def verify(pairs: DataFrame, turn: int) -> DataFrame:
@@ -209,34 +258,33 @@ def near_duplicates(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -
         return spark.read.parquet(f"{path}/pairs").drop("turn")
 
     def hopeful(found: DataFrame) -> DataFrame:
-        """Pairs of neighbours that their sizes and positions allow to be similar."""
+        """Pairs that their sizes and positions allow to be similar."""
         rest = F.least(F.col("n") - F.col("pos"), F.col("n_b") - F.col("pos_b"))
-        found = found.filter((F.col("doc") != F.col("doc_b")) & _may_overlap(percent, "n", "n_b", rest))
-        return found.select(F.greatest("doc", "doc_b").alias("a"), F.least("doc", "doc_b").alias("b")).distinct()
+        found = found.filter((F.col("node") != F.col("node_b")) & _may_overlap(percent, "n", "n_b", rest))
+        return found.select(F.greatest("node", "node_b").alias("a"), F.least("node", "node_b").alias("b")).distinct()
 
-    done = verify(hopeful(shared), 0)
-    # An n-gram whose neighbours are all linked lies in one component and can bring nothing new.
-    pair = F.greatest("doc", "doc_b").alias("a"), F.least("doc", "doc_b").alias("b")
-    unlinked = shared.select("token", *pair).filter("a != b").join(done.filter("linked"), ["a", "b"], "left_anti")
-    rest = shared.join(unlinked.select("token").distinct(), "token", "left_semi")
-    rest.select("token", "doc", "n", "pos").union(rest.select("token", "doc_b", "n_b", "pos_b")).distinct().write.parquet(f"{path}/rest")
-    each = spark.read.parquet(f"{path}/rest")
-
-    def left() -> DataFrame:
-        """Entries of the n-grams that still occur in several components."""
-        joined = connected_components(done.filter("linked")).withColumnRenamed("node", "doc")
-        known = each.join(joined, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    def left(done: DataFrame) -> DataFrame:
+        """Entries of the n-grams that still occur in several components. Those of two sets are settled by now."""
+        joined = connected_components(done.filter("linked"))
+        known = shared.filter("more").select("token", "node", "n", "pos").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
         split = known.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
         return known.join(split.select("token"), "token", "left_semi")
 
-    # Another document stands for a component at each n-gram, so that many different pairs get tried.
-    entry = F.struct(F.xxhash64("token", "doc"), "n", "doc", "pos")
-    one = left().groupBy("token", "component").agg(F.min(entry).alias("entry"))
-    done = verify(hopeful(neighbours(one.select("token", "entry.n", "entry.doc", "entry.pos"), REACH)), 1)
-    profile = sets.select(F.col("doc_id").alias("doc"), "profile").dropDuplicates(["doc"])
-    done = verify(apart(left().join(profile, "doc"), percent), 2)
-    found = connected_components(done.filter("linked")).withColumnRenamed("node", "doc_id")
-    return sets.select("doc_id", F.col("n").alias("n_shingles")).join(found, "doc_id", "left").select(
+    done = verify(hopeful(shared), 0)
+    links = done.filter("linked").select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    left(done).join(links, "node", "left").write.parquet(f"{path}/split")
+    split = spark.read.parquet(f"{path}/split")
+    # Equally well linked sets take turns, so that many different pairs get tried.
+    best = F.max(F.struct(F.coalesce("links", F.lit(0)), F.xxhash64("token", "node"), F.col("node").alias("node_b"), F.col("n").alias("n_b"), F.col("pos").alias("pos_b"), F.col("component").alias("component_b")))
+    beside = split.join(split.groupBy("token", F.pmod(F.xxhash64("node"), F.lit(HUBS))).agg(best.alias("best")).select("token", "best.*"), "token").filter("component != component_b")
+    done = verify(hopeful(beside), 1)
+    done = verify(apart(left(done).join(sets.select("node", "profile"), "node"), percent), 2)
+
+    first = sets.select("node", "doc_id")
+    linked = done.filter("linked").join(first.toDF("a", "doc_a"), "a").join(first.toDF("b", "doc_b"), "b").select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))
+    copies = full.select("node", F.col("doc_id").alias("a")).join(first.toDF("node", "b"), "node").filter("a != b").select("a", "b")
+    found = connected_components(linked.union(copies)).withColumnRenamed("node", "doc_id")
+    return each.select("doc_id", F.col("n").alias("n_shingles")).join(found, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
 

@@ -29,7 +29,7 @@ def in_tiles(rows: DataFrame, key: list[str], item: str, block: int) -> DataFram
 def whole_runs(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Batches that never end within a run, each with the place of every row in its run, counted from 0."""
     rest: pa.RecordBatch | None = None
-    for batch in _and_end(batches):
+    for batch in and_end(batches):
         rows = pa.concat_batches([b for b in (rest, batch) if b is not None]) if rest or batch else None
         if not rows:
             continue
@@ -42,7 +42,8 @@ def whole_runs(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[tu
             yield rows.slice(0, end), np.arange(end) - np.repeat(begin, np.diff(begin, append=end))
 
 
-def _and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+def and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    """The batches, then None."""
     yield from batches
     yield None
 
