@@ -17,6 +17,7 @@ from sensorlake.llm.byte_bpe import VOCABULARY, encode
 from sensorlake.llm.decontamination import without_benchmark_passages
 from sensorlake.llm.language_id import in_known_language, learn_languages
 from sensorlake.llm.ngram_join import one_of_each_group
+from sensorlake.llm.rows import packed, unpacked
 from sensorlake.llm.toxicity import learn_toxicity, not_toxic
 from sensorlake.session import fresh_dir
 from sensorlake.sources.tables import read_table
@@ -45,9 +46,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents with ``token_ids``, ``n_tokens`` and whether the identifiers give back the text."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in ("token_ids", "n_tokens", "round_trip"))).alias("row")
-    encoded = encode(docs.select(row, F.col("text").alias("text")), path, check=True, keep=["row"])
-    return encoded.select("row.*", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "round_trip")
+    kept = [c for c in docs.columns if c not in ("token_ids", "n_tokens", "round_trip")]
+    encoded = encode(packed(docs.select([F.col(f"`{c}`") for c in kept])), path, check=True, keep=["row", "text"])
+    return unpacked(encoded, kept, "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "round_trip")
 
 
 STAGES = [

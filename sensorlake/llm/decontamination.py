@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from sensorlake.llm.arrays import ALPHANUMERIC, Words, blocks, texts, windows, words
 from sensorlake.llm.counting import hashed_counts
+from sensorlake.llm.rows import packed, unpacked
 from sensorlake.sources.tables import read_table
 
 WINDOW = 10
@@ -181,6 +182,5 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark window occurs, with their own columns."""
-    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
-    found = find_benchmark_passages(docs.select(row, F.col("text").alias("text")), benchmark)
-    return found.filter(F.size(HITS) == 0).select("row.*")
+    found = find_benchmark_passages(packed(docs), benchmark)
+    return unpacked(found.filter(F.size(HITS) == 0), docs.columns)

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from sensorlake.llm.arrays import Texts, blocks, texts
 from sensorlake.llm.pieces import LETTER, character_kinds
+from sensorlake.llm.rows import packed, unpacked
 from sensorlake.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -292,6 +293,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def in_known_language(docs: DataFrame, known: Languages, least: float = 0.5) -> DataFrame:
     """The documents that are to a share ``least`` in one learned language, with their own columns."""
-    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
-    found = identify_languages(docs.select(row, F.col("text").alias("text")), known)
-    return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("known_share") >= least)).select("row.*")
+    found = identify_languages(packed(docs), known)
+    return unpacked(found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("known_share") >= least)), docs.columns)

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from sensorlake.llm.arrays import ALPHANUMERIC, LOWER, Texts, Words, blocks, mixed, texts, words
 from sensorlake.llm.language_id import held_out
+from sensorlake.llm.rows import packed, unpacked
 from sensorlake.llm.samples import labelled_sample
 from sensorlake.sources.tables import read_table
 
@@ -355,5 +356,4 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def not_toxic(docs: DataFrame, model: Toxicity) -> DataFrame:
     """The documents that are not predicted toxic, with their own columns."""
-    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
-    return score_toxicity(docs.select(row, F.col("text").alias("text")), model).filter("predicted = 0").select("row.*")
+    return unpacked(score_toxicity(packed(docs), model).filter("predicted = 0"), docs.columns)
